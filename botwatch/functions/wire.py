@@ -64,15 +64,22 @@ def parse_wire(df: DataFrame, text: str = "value_text") -> DataFrame:
         .when(type_type.isNotNull() & (type_type != "VOID") & (type_type != "STRING"),
               F.lit("type not a string"))
     )
-    parsed = parsed.withColumn("reject_reason", reason).withColumn(
-        "accepted", F.col("reject_reason").isNull())
-    ok = F.col("accepted")
-    return (parsed
-            .withColumn("unix_time", F.when(ok, unix_time))
-            .withColumn("category_id", F.when(ok, F.variant_get(v, "$.category_id", "int")))
-            .withColumn("ip", F.when(ok, F.variant_get(v, "$.ip", "string")))
-            .withColumn("event_type", F.when(ok, F.variant_get(v, "$.type", "string")))
-            .drop("_wire"))
+    # The checks and field reads are produced by a generator over a
+    # one-element array.  A filter on `accepted` then stops above the
+    # generator instead of being pushed below it with the parse inlined
+    # into every reference, so each record is parsed and checked once.
+    decoded = F.struct(reason.alias("reject_reason"), unix_time.alias("_ut"),
+                       F.try_variant_get(v, "$.category_id", "int").alias("_cat"),
+                       F.try_variant_get(v, "$.ip", "string").alias("_ip"),
+                       F.try_variant_get(v, "$.type", "string").alias("_type"))
+    parsed = parsed.select(*df.columns, F.inline(F.array(decoded)))
+    ok = F.col("reject_reason").isNull()
+    return (parsed.withColumn("accepted", ok)
+            .withColumn("unix_time", F.when(ok, F.col("_ut")))
+            .withColumn("category_id", F.when(ok, F.col("_cat")))
+            .withColumn("ip", F.when(ok, F.col("_ip")))
+            .withColumn("event_type", F.when(ok, F.col("_type")))
+            .drop("_ut", "_cat", "_ip", "_type"))
 
 
 def wire_json(unix_time: Column, category_id: Column, ip: Column, event_type: Column,
