@@ -93,3 +93,32 @@ def late_arrivals(decoded_topic: DataFrame, lateness_seconds: int = 600,
     return late.select("partition", "offset", "ip", "event_time",
                        F.col("timestamp").alias("send_time"),
                        (F.col("prior_max") - F.col("_t")).cast("bigint").alias("lag_seconds"))
+
+
+def late_drops(decoded_topic: DataFrame, lateness_seconds: int = 600, batch_seconds: int = 60,
+               window_seconds: int = 10) -> DataFrame:
+    """Records a watermarked detector drops when the topic is replayed in
+    send-time micro-batches of ``batch_seconds``.
+
+    Before batch ``k`` the watermark is the newest accepted event time of
+    the batches before ``k`` minus the lateness; an accepted record is
+    dropped when its window ends at or before that watermark.  Batch
+    maxima form a small table (one row per batch) whose prefix maximum is
+    attached to the records by a join on the batch number.
+
+    ``decoded_topic`` must keep ``timestamp``.  Output: ``ip, window_start,
+    dropped, dropped_requests``.
+    """
+    b_us = batch_seconds * MICROS
+    rows = (decoded_topic.where("accepted")
+            .withColumn("_k", F.floor(micros("timestamp") / b_us))
+            .withColumn("_t", F.unix_seconds("event_time")))
+    per_batch = rows.groupBy("_k").agg(F.max("_t").alias("_m"))
+    before = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("_k", (F.max("_m").over(before) - lateness_seconds).alias("_wm"))
+    start = F.col("_t") - F.pmod("_t", F.lit(window_seconds))
+    dropped = (rows.join(marks, "_k").where(start + window_seconds <= F.col("_wm"))
+               .groupBy("ip", start.alias("_s"))
+               .agg(F.count(F.lit(1)).alias("dropped"), F.count("event_type").alias("dropped_requests")))
+    return dropped.select("ip", F.timestamp_seconds("_s").alias("window_start"), "dropped",
+                          "dropped_requests")

@@ -199,3 +199,18 @@ SELECT ip, to_timestamp(t - t % 10) AS window_start, to_timestamp(t - t % 10 + 1
        count(event_type) AS events_count, to_timestamp(t - t % 10 + 10) AS detection_time
 FROM c GROUP BY ip, t - t % 10 HAVING count(event_type) > 20
 """
+
+
+def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Records a 10-minute watermark drops when the topic arrives in one-minute batches."""
+    return ingest.late_drops(decode.decode_topic(_topic(spark, folder), keep=("timestamp",)), 600, 60, 10)
+
+
+STREAM_LATE_DROPS_SQL = TOPIC_DECODED + """,
+b AS (SELECT *, epoch_us(date_trunc('minute', "timestamp")) AS k, epoch(event_time)::BIGINT AS t
+      FROM d WHERE accepted),
+m AS (SELECT k, max(t) AS mx FROM b GROUP BY k),
+w AS (SELECT k, max(mx) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS wm FROM m)
+SELECT ip, to_timestamp(t - t % 10) AS window_start, count(*) AS dropped, count(event_type) AS dropped_requests
+FROM b JOIN w USING (k) WHERE t - t % 10 + 10 <= wm GROUP BY ip, t - t % 10
+"""
