@@ -56,3 +56,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream every Parquet file of ``folder`` (a table of type ``name``) once."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
