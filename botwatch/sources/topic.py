@@ -71,13 +71,16 @@ def publish_stream(messages: DataFrame, target: TopicTarget, checkpoint: str):
 
     The checkpoint records which inputs were published, so each input is
     published once per successful batch; a batch is committed only after
-    all of its messages were written.
+    all of its messages were written.  A mirror folder is written through
+    the micro-batch sink, which replaces a retried batch's rows instead of
+    adding them again.
     """
     if target.servers:
         writer = (messages.select("key", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", target.servers)
                   .option("topic", target.topic))
-    else:
-        writer = (_as_messages(messages, target.topic).writeStream.format("parquet")
-                  .option("path", target.mirror_path))
-    return writer.option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", checkpoint).start()
+    from botwatch.streaming import sinks
+    sink = sinks.batch_sink(target.mirror_path,
+                            transform=lambda batch: _as_messages(batch, target.topic))
+    return sinks.start(messages, sink, checkpoint, "append")
