@@ -6,10 +6,12 @@ only as requests.  A *transition* is a pair of neighbouring events of one
 address, ordered by ``(event time, category)``, from the earlier category
 to the later one; same-category pairs count.
 
-Neighbours are found with ``lag`` inside ``(ip, time bucket)`` partitions;
-the one pair that crosses into each bucket is recovered from the first and
-last event of every bucket.  A busy address is thereby spread over many
-window partitions instead of forming one.
+Events are first totalled per address, second and category, which a
+map-side combine does before the shuffle; neighbours are then found among
+those cells with ``lag`` inside ``(ip, time bucket)`` partitions, and the
+one pair that crosses into each bucket is recovered from the first and
+last cell of every bucket.  A busy address is thereby reduced to a bounded
+number of cells per bucket and spread over many window partitions.
 """
 
 from __future__ import annotations
@@ -75,28 +77,63 @@ def rolling_click_rates(events: DataFrame, window_seconds: int = 600,
     return _rates(out, window_seconds / 60)
 
 
-def consecutive_pairs(events: DataFrame, key: str = "ip",
-                      bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
-    """Neighbouring category pairs per ``key``: ``key, from_category, to_category``.
+def category_cells(events: DataFrame, key: str = "ip") -> DataFrame:
+    """Events totalled per ``key``, second and category: ``key, event_seconds,
+    category_id, n``.
 
-    ``events`` needs ``event_seconds`` and a non-null ``category_id``.
-    Order is ``(event_seconds, category_id)``; ties are identical in both,
-    so the sequence of categories is fully determined.
+    Events of one key in one second are ordered by category, so a cell's
+    events sit next to each other in the key's sequence.  The totals are
+    hash-aggregated with a map-side combine, so a busy address is reduced
+    to at most one row per second and category before any shuffle.
+    """
+    return (events.where(F.col("category_id").isNotNull())
+            .groupBy(key, "event_seconds", "category_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def pairs_from_cells(cells: DataFrame, key: str = "ip",
+                     bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
+    """Weighted neighbouring category pairs from category cells.
+
+    A cell of ``n`` events gives ``n - 1`` same-category pairs; each cell
+    and the next cell of its key in ``(second, category)`` order give one
+    pair.  Neighbouring cells are found with ``lag`` inside ``(key, time
+    bucket)`` partitions; the pair that crosses into each bucket comes from
+    the last cell of the bucket before.  Output: ``key, from_category,
+    to_category, transitions`` (not yet totalled).
     """
     b = F.floor(F.col("event_seconds") / bucket_seconds)
-    ev = events.select(key, "event_seconds", "category_id", b.alias("_b"))
+    cells = cells.withColumn("_b", b)
+    same = (cells.where(F.col("n") > 1)
+            .select(key, F.col("category_id").alias("from_category"),
+                    F.col("category_id").alias("to_category"),
+                    (F.col("n") - 1).alias("transitions")))
     w = Window.partitionBy(key, "_b").orderBy("event_seconds", "category_id")
-    inner = (ev.withColumn("from_category", F.lag("category_id").over(w))
+    inner = (cells.withColumn("from_category", F.lag("category_id").over(w))
              .where(F.col("from_category").isNotNull())
-             .select(key, "from_category", F.col("category_id").alias("to_category")))
+             .select(key, "from_category", F.col("category_id").alias("to_category"),
+                     F.lit(1).cast("bigint").alias("transitions")))
     step = F.struct("event_seconds", "category_id")
-    ends = ev.groupBy(key, "_b").agg(F.min(step).alias("first"), F.max(step).alias("last"))
+    ends = cells.groupBy(key, "_b").agg(F.min(step).alias("first"), F.max(step).alias("last"))
     w2 = Window.partitionBy(key).orderBy("_b")
     edges = (ends.withColumn("prev_last", F.lag("last").over(w2))
              .where(F.col("prev_last").isNotNull())
              .select(key, F.col("prev_last.category_id").alias("from_category"),
-                     F.col("first.category_id").alias("to_category")))
-    return inner.unionByName(edges)
+                     F.col("first.category_id").alias("to_category"),
+                     F.lit(1).cast("bigint").alias("transitions")))
+    return same.unionByName(inner).unionByName(edges)
+
+
+def consecutive_pairs(events: DataFrame, key: str = "ip",
+                      bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
+    """Neighbouring category pairs per ``key``, weighted.
+
+    ``events`` needs ``event_seconds`` and ``category_id``; events without
+    a category are left out.  Order is ``(event_seconds, category_id)``;
+    ties are identical in both, so the sequence of categories is fully
+    determined.  Output: ``key, from_category, to_category, transitions``,
+    with a pair possibly spread over several rows.
+    """
+    return pairs_from_cells(category_cells(events, key), key, bucket_seconds)
 
 
 def transitions(events: DataFrame, as_of_seconds: int,
@@ -106,10 +143,9 @@ def transitions(events: DataFrame, as_of_seconds: int,
     Any event with a category counts, whatever its type.  Output: ``ip,
     from_category, to_category, transitions``.
     """
-    recent = in_lookback(events, as_of_seconds, lookback_seconds).where(
-        F.col("category_id").isNotNull())
+    recent = in_lookback(events, as_of_seconds, lookback_seconds)
     return (consecutive_pairs(recent).groupBy("ip", "from_category", "to_category")
-            .agg(F.count(F.lit(1)).alias("transitions")))
+            .agg(F.sum("transitions").cast("bigint").alias("transitions")))
 
 
 def transition_matrix(events: DataFrame) -> DataFrame:
@@ -118,8 +154,9 @@ def transition_matrix(events: DataFrame) -> DataFrame:
     Pairs are totalled per address first, so the distinct-address count is
     a plain count over that much smaller table.
     """
-    pairs = consecutive_pairs(events.where(F.col("category_id").isNotNull()))
-    per_ip = pairs.groupBy("from_category", "to_category", "ip").agg(F.count(F.lit(1)).alias("n"))
+    pairs = consecutive_pairs(events)
+    per_ip = (pairs.groupBy("from_category", "to_category", "ip")
+              .agg(F.sum("transitions").alias("n")))
     return per_ip.groupBy("from_category", "to_category").agg(
         F.sum("n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("ips"))
 
