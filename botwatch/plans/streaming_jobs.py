@@ -65,12 +65,13 @@ def start_quarantine(decoded: DataFrame, path: str, checkpoint: str,
     return sinks.start(decoded, sinks.batch_sink(path, transform=rejects), checkpoint, "append", trigger)
 
 
+LOG_SCHEMA = ("ip string, window_start timestamp, window_end timestamp, events_count bigint, "
+              "detection_time timestamp, batch_id bigint")
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    log = sinks.read_sink(spark, path)
-    if log is None:
-        return spark.createDataFrame([], "ip string, window_start timestamp, window_end timestamp, "
-                                         "events_count bigint, detection_time timestamp")
-    return log.select(*detector.LOG_COLUMNS)
+    """The detection log a detector wrote at ``path`` (empty before its first batch)."""
+    return sinks.read_sink(spark, path, LOG_SCHEMA).select(*detector.LOG_COLUMNS)
 
 
 def run_detection(spark: SparkSession, decoded: DataFrame, paths: RunPaths, emit: str,

@@ -69,12 +69,19 @@ def run(query) -> None:
 
 
 def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Read what a sink wrote, or None when it has written nothing yet."""
+    """Read what a sink wrote, or None when it has written nothing yet.
+
+    With a ``schema`` (including the ``batch_id`` partition column) a
+    folder that exists but holds no committed file yet, as when a
+    concurrent query has only just started writing, reads as empty.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return None if schema is None else spark.createDataFrame([], schema)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.parquet(path)
 
 
