@@ -90,27 +90,31 @@ def category_cells(events: DataFrame, key: str = "ip") -> DataFrame:
             .groupBy(key, "event_seconds", "category_id").agg(F.count(F.lit(1)).alias("n")))
 
 
-def pairs_from_cells(cells: DataFrame, key: str = "ip",
-                     bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
-    """Weighted neighbouring category pairs from category cells.
+def timed_pairs_from_cells(cells: DataFrame, key: str = "ip",
+                           bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
+    """Weighted neighbouring category pairs from category cells, with their times.
 
     A cell of ``n`` events gives ``n - 1`` same-category pairs; each cell
     and the next cell of its key in ``(second, category)`` order give one
     pair.  Neighbouring cells are found with ``lag`` inside ``(key, time
     bucket)`` partitions; the pair that crosses into each bucket comes from
     the last cell of the bucket before.  Output: ``key, from_category,
-    to_category, transitions`` (not yet totalled).
+    to_category, from_seconds, to_seconds, transitions`` (not yet totalled).
     """
     b = F.floor(F.col("event_seconds") / bucket_seconds)
     cells = cells.withColumn("_b", b)
     same = (cells.where(F.col("n") > 1)
             .select(key, F.col("category_id").alias("from_category"),
                     F.col("category_id").alias("to_category"),
+                    F.col("event_seconds").alias("from_seconds"),
+                    F.col("event_seconds").alias("to_seconds"),
                     (F.col("n") - 1).alias("transitions")))
     w = Window.partitionBy(key, "_b").orderBy("event_seconds", "category_id")
     inner = (cells.withColumn("from_category", F.lag("category_id").over(w))
+             .withColumn("from_seconds", F.lag("event_seconds").over(w))
              .where(F.col("from_category").isNotNull())
              .select(key, "from_category", F.col("category_id").alias("to_category"),
+                     "from_seconds", F.col("event_seconds").alias("to_seconds"),
                      F.lit(1).cast("bigint").alias("transitions")))
     step = F.struct("event_seconds", "category_id")
     ends = cells.groupBy(key, "_b").agg(F.min(step).alias("first"), F.max(step).alias("last"))
@@ -119,10 +123,44 @@ def pairs_from_cells(cells: DataFrame, key: str = "ip",
              .where(F.col("prev_last").isNotNull())
              .select(key, F.col("prev_last.category_id").alias("from_category"),
                      F.col("first.category_id").alias("to_category"),
+                     F.col("prev_last.event_seconds").alias("from_seconds"),
+                     F.col("first.event_seconds").alias("to_seconds"),
                      F.lit(1).cast("bigint").alias("transitions")))
     return same.unionByName(inner).unionByName(edges)
 
 
+def pairs_from_cells(cells: DataFrame, key: str = "ip",
+                     bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
+    """Weighted neighbouring category pairs: ``key, from_category, to_category,
+    transitions`` (not yet totalled); see :func:`timed_pairs_from_cells`."""
+    return timed_pairs_from_cells(cells, key, bucket_seconds).drop("from_seconds", "to_seconds")
+
+
+def windowed_transitions(cells: DataFrame, window_seconds: int = 600,
+                         slide_seconds: int = 60) -> DataFrame:
+    """Transitions per address in every sliding window, from category cells.
+
+    Windows are contiguous time ranges, so two events are neighbours inside
+    a window exactly when they are neighbours overall and both lie in it.
+    Each pair is therefore added to the windows ``[s, s + window)`` (``s`` a
+    multiple of the slide) holding both of its ends, at most ``window /
+    slide`` of them.  Output: ``ip, window_start, window_end,
+    from_category, to_category, transitions``.
+    """
+    pairs = timed_pairs_from_cells(cells)
+    lo = F.col("to_seconds") - window_seconds + 1
+    first = lo + F.pmod(-lo, F.lit(slide_seconds))
+    last = floor_to("from_seconds", slide_seconds)
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_seconds)))
+    per_window = pairs.select("ip", F.explode(starts).alias("s"), "from_category", "to_category",
+                              "transitions")
+    totals = (per_window.groupBy("ip", "s", "from_category", "to_category")
+              .agg(F.sum("transitions").cast("bigint").alias("transitions")))
+    return totals.select("ip", to_ts("s").alias("window_start"),
+                         to_ts(F.col("s") + window_seconds).alias("window_end"),
+                         "from_category", "to_category", "transitions")
+
+
 def consecutive_pairs(events: DataFrame, key: str = "ip",
                       bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
     """Neighbouring category pairs per ``key``, weighted.

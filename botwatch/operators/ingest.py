@@ -64,7 +64,7 @@ def event_type_profile(clicks: DataFrame) -> DataFrame:
 
 
 def late_arrivals(decoded_topic: DataFrame, lateness_seconds: int = 600,
-                  bucket_seconds: int = 60) -> DataFrame:
+                  bucket_seconds: int = 1) -> DataFrame:
     """Accepted records that arrived more than the lateness behind the newest
     event already delivered.
 

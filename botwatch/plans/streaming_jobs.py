@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botwatch.operators import decode
+from botwatch.operators import activity, decode
 from botwatch.plans.topic_reports import TOPIC_DECODED, TOPIC_DETECTIONS_SQL
 from botwatch.session import run_dir
 from botwatch.settings import DetectionRule
@@ -136,12 +136,15 @@ def stream_click_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Category transitions per address in 10-minute windows sliding every minute."""
-    out = _panel(spark, folder, "stream_transitions",
-                 lambda c: panels.category_steps(c, 600, 60, 600),
-                 ["ip", "window_start", "from_category", "to_category"],
-                 transform=panels.pairs_from_steps, latest_keys=["ip", "window_start"])
-    return out.select("ip", "window_start", "window_end", "from_category", "to_category", "transitions")
+    """Category transitions per address in 10-minute windows sliding every minute.
+
+    The stream keeps running counts per address, second and category; the
+    panel's pairs are derived from the latest counts.
+    """
+    cells = _panel(spark, folder, "stream_transitions",
+                   lambda c: panels.category_cells(c, 600),
+                   ["ip", "event_seconds", "category_id"])
+    return activity.windowed_transitions(cells, 600, 60)
 
 
 def stream_distinct_ips(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,33 +46,19 @@ def click_rates(clicks: DataFrame, window_seconds: int = 600, slide_seconds: int
                     (F.col("clicks") / F.col("requests")).alias("click_share")))
 
 
-def category_steps(clicks: DataFrame, window_seconds: int = 600, slide_seconds: int = 60,
-                   lateness_seconds: int = 600) -> DataFrame:
-    """Each address's category steps per sliding window, as a sorted array.
-
-    Output: ``ip, window_start, window_end, steps`` where ``steps`` holds
-    ``(event_time, category_id)`` of every event with a category, sorted.
-    Streams cannot use ``lag``, so the window keeps its steps in state and
-    :func:`pairs_from_steps` turns them into transitions per batch.
+def category_cells(clicks: DataFrame, lateness_seconds: int = 600) -> DataFrame:
+    """Running event counts per address, second and category on a click stream.
+
+    Output: ``ip, event_seconds, category_id, n``.  Streams cannot order
+    rows with ``lag``, so the stream keeps only these counts, one state row
+    per address, second and category however many events arrive, and
+    :func:`botwatch.operators.activity.windowed_transitions` turns the
+    latest counts into per-window transitions when the panel is read.
     """
     with_cat = _watermarked(clicks, lateness_seconds).where(F.col("category_id").isNotNull())
-    return (with_cat.groupBy(_window(window_seconds, slide_seconds).alias("w"), "ip")
-            .agg(F.sort_array(F.collect_list(F.struct("event_time", "category_id"))).alias("steps"))
-            .select("ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "steps"))
-
-
-def pairs_from_steps(steps: DataFrame) -> DataFrame:
-    """Transitions counted from sorted steps: ``ip, window_start, window_end,
-    from_category, to_category, transitions``."""
-    cats = F.transform("steps", lambda s: s["category_id"])
-    n = F.size("steps")
-    pairs = F.arrays_zip(F.slice(cats, 1, n - 1).alias("f"), F.slice(cats, 2, n - 1).alias("t"))
-    exploded = (steps.where(n >= 2)
-                .select("ip", "window_start", "window_end", F.explode(pairs).alias("p")))
-    return (exploded.groupBy("ip", "window_start", "window_end",
-                             F.col("p.f").alias("from_category"), F.col("p.t").alias("to_category"))
-            .agg(F.count(F.lit(1)).alias("transitions")))
+    return (with_cat.groupBy("ip", "event_time", "category_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("ip", F.unix_seconds("event_time").alias("event_seconds"), "category_id", "n"))
 
 
 def distinct_ips(clicks: DataFrame, window_seconds: int = 60, lateness_seconds: int = 600,

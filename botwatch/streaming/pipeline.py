@@ -54,10 +54,20 @@ def history_labeller(ban_rows: Callable[[SparkSession], DataFrame], ban_seconds:
 
     ``ban_rows`` returns the current ``ip, detection_time`` rows; it is
     called inside every micro-batch so the batch sees the bans committed
-    up to then.
+    up to then.  Only detections that can cover the batch's events, those
+    in ``(oldest event - ban, newest event]``, are read: the range filter
+    reaches the log's Parquet scan, so a batch never rereads the whole
+    history.
     """
     def label(events: DataFrame) -> DataFrame:
-        episodes = bans.ban_episodes(bans.detections_of(ban_rows(events.sparkSession)), ban_seconds)
+        span = events.agg(F.min("event_seconds").alias("lo"), F.max("event_seconds").alias("hi"))
+        lo, hi = span.collect()[0]
+        if lo is None:
+            return events.withColumn("is_bot", F.lit(False))
+        rows = bans.detections_of(ban_rows(events.sparkSession))
+        rows = rows.where((F.col("detection_time") > F.timestamp_seconds(F.lit(lo - ban_seconds)))
+                          & (F.col("detection_time") <= F.timestamp_seconds(F.lit(hi))))
+        episodes = bans.ban_episodes(rows, ban_seconds)
         return labels.flag_banned(events, episodes, "is_bot")
     return label
 
