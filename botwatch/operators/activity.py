@@ -97,36 +97,37 @@ def timed_pairs_from_cells(cells: DataFrame, key: str = "ip",
     A cell of ``n`` events gives ``n - 1`` same-category pairs; each cell
     and the next cell of its key in ``(second, category)`` order give one
     pair.  Neighbouring cells are found with ``lag`` inside ``(key, time
-    bucket)`` partitions; the pair that crosses into each bucket comes from
-    the last cell of the bucket before.  Output: ``key, from_category,
-    to_category, from_seconds, to_seconds, transitions`` (not yet totalled).
+    bucket)`` partitions, which also emit the same-category pairs; the pair
+    that crosses into each bucket comes from the last cell of the bucket
+    before.  Both branches read the cells through the same plan, so the
+    cells' shuffle is computed once and reused.  Output: ``key,
+    from_category, to_category, from_seconds, to_seconds, transitions``
+    (not yet totalled).
     """
-    b = F.floor(F.col("event_seconds") / bucket_seconds)
-    cells = cells.withColumn("_b", b)
-    same = (cells.where(F.col("n") > 1)
-            .select(key, F.col("category_id").alias("from_category"),
-                    F.col("category_id").alias("to_category"),
-                    F.col("event_seconds").alias("from_seconds"),
-                    F.col("event_seconds").alias("to_seconds"),
-                    (F.col("n") - 1).alias("transitions")))
+    cells = cells.withColumn("_b", F.floor(F.col("event_seconds") / bucket_seconds))
+    cell = F.struct(F.col("event_seconds").alias("t"), F.col("category_id").alias("c"),
+                    F.col("n").alias("n"))
+
+    def pair(frm, to, weight):
+        return F.struct(frm["c"].alias("from_category"), to["c"].alias("to_category"),
+                        frm["t"].alias("from_seconds"), to["t"].alias("to_seconds"),
+                        weight.cast("bigint").alias("transitions"))
+
     w = Window.partitionBy(key, "_b").orderBy("event_seconds", "category_id")
-    inner = (cells.withColumn("from_category", F.lag("category_id").over(w))
-             .withColumn("from_seconds", F.lag("event_seconds").over(w))
-             .where(F.col("from_category").isNotNull())
-             .select(key, "from_category", F.col("category_id").alias("to_category"),
-                     "from_seconds", F.col("event_seconds").alias("to_seconds"),
-                     F.lit(1).cast("bigint").alias("transitions")))
-    step = F.struct("event_seconds", "category_id")
-    ends = cells.groupBy(key, "_b").agg(F.min(step).alias("first"), F.max(step).alias("last"))
+    here, prev = F.col("_cell"), F.col("_prev")
+    within = (cells.withColumn("_cell", cell).withColumn("_prev", F.lag(cell).over(w))
+              .select(key, F.explode(F.filter(F.array(
+                  F.when(here["n"] > 1, pair(here, here, here["n"] - 1)),
+                  F.when(prev.isNotNull(), pair(prev, here, F.lit(1)))),
+                  lambda x: x.isNotNull())).alias("p"))
+              .select(key, "p.*"))
+    ends = cells.groupBy(key, "_b").agg(F.min(cell).alias("first"), F.max(cell).alias("last"))
     w2 = Window.partitionBy(key).orderBy("_b")
-    edges = (ends.withColumn("prev_last", F.lag("last").over(w2))
-             .where(F.col("prev_last").isNotNull())
-             .select(key, F.col("prev_last.category_id").alias("from_category"),
-                     F.col("first.category_id").alias("to_category"),
-                     F.col("prev_last.event_seconds").alias("from_seconds"),
-                     F.col("first.event_seconds").alias("to_seconds"),
-                     F.lit(1).cast("bigint").alias("transitions")))
-    return same.unionByName(inner).unionByName(edges)
+    edges = (ends.withColumn("_prev", F.lag("last").over(w2))
+             .where(F.col("_prev").isNotNull())
+             .select(key, pair(F.col("_prev"), F.col("first"), F.lit(1)).alias("p"))
+             .select(key, "p.*"))
+    return within.unionByName(edges)
 
 
 def pairs_from_cells(cells: DataFrame, key: str = "ip",
