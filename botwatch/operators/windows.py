@@ -125,21 +125,21 @@ def rule_sweep(events: DataFrame, window_seconds: list[int], limits: list[int])
 def describe_bursts(events: DataFrame, window_seconds: int, limit: int) -> DataFrame:
     """Detections with their request mix, for tumbling windows.
 
-    Output: ``ip, window_start, requests, clicks, views, click_share,
-    categories, seconds_active``.
+    One aggregation over all requests gives each window's counts and its
+    sets of categories and seconds; a window's second set holds at most
+    ``window_seconds`` values, so the sets stay small even for the busiest
+    address.  Windows over the limit are kept.  Output: ``ip,
+    window_start, requests, clicks, views, click_share, categories,
+    seconds_active``.
     """
-    requests = (events.where(F.col("event_type").isNotNull())
-                .withColumn("start", floor_to("event_seconds", window_seconds)))
-    counts = requests.groupBy("ip", "start").agg(F.count(F.lit(1)).alias("requests"))
-    hot = counts.where(F.col("requests") > limit)
-    in_bursts = requests.join(hot, ["ip", "start"], "left_semi")
-    described = in_bursts.groupBy("ip", "start").agg(
+    requests = events.where(F.col("event_type").isNotNull())
+    per_window = requests.groupBy("ip", floor_to("event_seconds", window_seconds).alias("start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("event_type") == "click").alias("clicks"),
         F.count_if(F.col("event_type") == "view").alias("views"),
-        F.count_distinct("category_id").alias("categories"),
-        F.count_distinct("event_seconds").alias("seconds_active"))
-    return described.select(
+        F.size(F.collect_set("category_id")).cast("bigint").alias("categories"),
+        F.size(F.collect_set("event_seconds")).cast("bigint").alias("seconds_active"))
+    return per_window.where(F.col("requests") > limit).select(
         "ip", to_ts("start").alias("window_start"), "requests", "clicks", "views",
         (F.col("clicks") / F.col("requests")).alias("click_share"), "categories",
         "seconds_active")
