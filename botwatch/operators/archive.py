@@ -39,11 +39,12 @@ def write_by_date(archive: DataFrame, path: str, extra_partitions: tuple[str, ..
 
     Dynamic partition overwrite replaces only the dates present in this
     write, so rewriting a day (or retrying a batch) never appends twice.
-    Rows are clustered by date before the write so each task writes few
-    files.
+    Rows are rebalanced by date before the write: each task writes few
+    files, and adaptive execution splits a large day over several tasks
+    instead of sending it to one.
     """
     parts = ["event_date", *extra_partitions]
-    (archive.repartition(*parts).write.mode("overwrite")
+    (archive.hint("rebalance", *parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 

@@ -33,12 +33,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str,
     Rows are stored partitioned by ``*partitions, batch_id``; dynamic
     partition overwrite replaces exactly the partitions this batch writes.
     A retried batch writes the same rows to the same partitions, so it
-    cannot duplicate them.  An empty batch writes nothing.
+    cannot duplicate them.  An empty batch writes nothing.  Rows are
+    rebalanced by the table partitions, which adaptive execution splits
+    when one of them is large.
     """
     cols = [*partitions, "batch_id"]
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if partitions:
-        out = out.repartition(*partitions)
+        out = out.hint("rebalance", *partitions)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
