@@ -118,6 +118,22 @@ def ban_episodes(detections: DataFrame, ban_seconds: int = BAN_SECONDS,
                     F.col("detections").cast("bigint").alias("detections")))
 
 
+def repeat_episodes(episodes: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """Episodes that start at most ``within_seconds`` after the address's previous episode ended.
+
+    Output: ``ip, ban_start, ban_end, previous_ban_end, gap_seconds``.  An
+    address has at most one episode per ban length of time, so ordering
+    its episodes stays small even for the busiest address.
+    """
+    w = Window.partitionBy("ip").orderBy("ban_start")
+    gap = (micros("ban_start") - micros("previous_ban_end")) / MICROS
+    return (episodes.withColumn("previous_ban_end", F.lag("ban_end").over(w))
+            .where(F.col("previous_ban_end").isNotNull())
+            .withColumn("gap_seconds", gap.cast("double"))
+            .where(F.col("gap_seconds") <= within_seconds)
+            .select("ip", "ban_start", "ban_end", "previous_ban_end", "gap_seconds"))
+
+
 def ban_time_per_ip(episodes: DataFrame) -> DataFrame:
     """Per address: episodes, total banned seconds and the span they cover."""
     length = (micros("ban_end") - micros("ban_start")) / MICROS

@@ -290,3 +290,23 @@ def archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     messages = arch.topic_messages(tables.click_archive(spark, folder))
     topic.publish(messages, topic.TopicTarget(mirror_path=out))
     return spark.read.parquet(out).select("key", "value")
+
+
+def sustained_rate_detections(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses over 120 requests in a 60-second window starting every 10 seconds.
+
+    A slow bot can stay under 20 requests per 10 seconds yet keep up two
+    requests a second for minutes; this longer rule catches it.  Counts
+    are totalled per 10-second bucket first and rolled up into the six
+    windows holding each bucket.
+    """
+    return windows.detect_bots(_events(spark, folder), DetectionRule(60, 10, limit=120))
+
+
+SUSTAINED_RATE_DETECTIONS_SQL = """
+WITH e AS (SELECT ip, time, type FROM click_archive WHERE ip IS NOT NULL AND time IS NOT NULL),
+w AS (SELECT ip, time - time % 10 - 10 * k AS s, type FROM e, range(6) r(k))
+SELECT ip, to_timestamp(s) AS window_start, to_timestamp(s + 60) AS window_end,
+       count(type) AS events_count, to_timestamp(s + 60) AS detection_time
+FROM w GROUP BY ip, s HAVING count(type) > 120
+"""

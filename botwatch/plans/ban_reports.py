@@ -319,3 +319,18 @@ FROM r WHERE ip NOT IN (SELECT ip FROM detection_log
          AND ip IS NOT NULL)
 GROUP BY ip HAVING count(type) > 0
 """
+
+
+def repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Ban episodes that start within an hour of the same address's previous release."""
+    return bans.repeat_episodes(_episodes(spark, folder), 3600)
+
+
+REPEAT_OFFENDERS_SQL = f"""
+WITH e AS ({_EPISODES}),
+p AS (SELECT *, lag(ban_end) OVER (PARTITION BY ip ORDER BY ban_start) AS previous_ban_end FROM e)
+SELECT ip, ban_start, ban_end, previous_ban_end,
+       (epoch_us(ban_start) - epoch_us(previous_ban_end)) / 1e6 AS gap_seconds
+FROM p WHERE previous_ban_end IS NOT NULL
+  AND ban_start <= previous_ban_end + INTERVAL 3600 SECOND
+"""
