@@ -87,6 +87,18 @@ def banned_ips(detections: DataFrame, as_of, ban_seconds: int = BAN_SECONDS) ->
             .select("ip").distinct())
 
 
+def is_banned(detections: DataFrame, ip: str, as_of, ban_seconds: int = BAN_SECONDS) -> bool:
+    """Whether the exact address ``ip`` is banned at ``as_of``.
+
+    The address and the time range are filters that reach the scan, so
+    one lookup reads only that address's recent detections.
+    """
+    since = plus_seconds(as_of, -ban_seconds)
+    hits = detections.where((F.col("ip") == F.lit(ip)) & (F.col("detection_time") <= as_of)
+                            & (F.col("detection_time") > since))
+    return not hits.isEmpty()
+
+
 def ban_episodes(detections: DataFrame, ban_seconds: int = BAN_SECONDS,
                  bucket_seconds: int = 3600) -> DataFrame:
     """Merge bans into episodes: ``ip, ban_start, ban_end, detections``.

@@ -1,0 +1,42 @@
+"""Optional live stores: a key-value ban list with expiry, and a wide-column archive.
+
+These writers and readers use the Redis and Cassandra Spark connectors
+when a deployment puts them on the classpath.  The Parquet tables in
+:mod:`botwatch.sources.tables` remain the tested path; the functions here
+shape rows and set connector options only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from botwatch.settings import BAN_SECONDS
+
+REDIS_FORMAT = "org.apache.spark.sql.redis"
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
+
+def write_bans_redis(bans: DataFrame, table: str = "bots", ttl_seconds: int = BAN_SECONDS) -> None:
+    """Upsert ``ip, detection_time`` rows as keys ``table:<ip>`` that expire after the ban.
+
+    Rows are first reduced to each address's latest detection, so one
+    write sets each key once; a later write replaces the key and restarts
+    its expiry.
+    """
+    latest = bans.groupBy("ip").agg(F.max("detection_time").alias("detection_time"))
+    (latest.write.format(REDIS_FORMAT).option("table", table).option("key.column", "ip")
+     .option("ttl", str(int(ttl_seconds))).mode("append").save())
+
+
+def read_bans_redis(spark: SparkSession, table: str = "bots") -> DataFrame:
+    """The unexpired bans in the store: ``ip, detection_time``."""
+    return (spark.read.format(REDIS_FORMAT).schema("ip string, detection_time timestamp")
+            .option("table", table).option("key.column", "ip").load())
+
+
+def write_archive_cassandra(rows: DataFrame, keyspace: str, table: str = "click_stream") -> None:
+    """Append archive rows (``id, type, ip, is_bot, time, category_id``) to a Cassandra table."""
+    (rows.select("id", "type", "ip", "is_bot", "time", "category_id")
+     .write.format(CASSANDRA_FORMAT).option("keyspace", keyspace).option("table", table)
+     .mode("append").save())

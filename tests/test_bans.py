@@ -131,3 +131,19 @@ def test_detection_delays(spark):
     r = bans.detection_delays(log).collect()[0]
     assert (r.detections, r.prompt, r.delayed, r.late_bans) == (2, 1, 1, 1)
     assert r.max_delay_seconds == 700.5
+
+
+def test_single_address_lookup(spark):
+    d = detections(spark, LIFECYCLE)
+    assert bans.is_banned(d, "B", at(900))
+    assert not bans.is_banned(d, "A", at(610))
+    assert not bans.is_banned(d, "b", at(100))
+
+
+def test_store_writers_name_their_connectors(spark):
+    from botwatch.sources import stores
+    d = detections(spark, LIFECYCLE)
+    # The connectors are not on this classpath, so the write must fail
+    # naming the missing data source rather than write anything else.
+    with pytest.raises(Exception, match="redis"):
+        stores.write_bans_redis(d)
