@@ -106,3 +106,20 @@ def test_stream_episodes_close_behind_the_watermark(spark):
     # The final watermark is 4000 - 600 = 3400: Z's ban from 2000 closed, the one from 4000 not.
     assert got == [("A", 10, 610, 1), ("B", 10, 910, 2), ("C", 10, 1210, 2),
                    ("D", 10, 610, 1), ("D", 620, 1220, 1), ("Z", 2000, 2600, 1)]
+
+
+def test_live_app_runs_detector_and_archiver(spark, small):
+    from botwatch import app
+    from botwatch.sources import tables
+    root = run_dir(spark, "app")
+    out = app.AppTables(root)
+    records = lambda: tables.stream_table(spark, small, "click_topic")
+    queries = app.start(records, out, trigger={"availableNow": True})
+    for q in queries:
+        sinks.run(q)
+    archived = spark.read.parquet(out.archive)
+    topic_rows = tables.click_topic(spark, small)
+    rejected = spark.read.parquet(out.quarantine).count()
+    assert archived.count() + rejected == topic_rows.count()
+    assert archived.select("id").distinct().count() == archived.count()
+    assert read_log(spark, out.detection_log).count() > 0
