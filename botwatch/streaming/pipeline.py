@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from botwatch.functions.ids import position_id
 from botwatch.operators import bans, labels
-from botwatch.operators.archive import ARCHIVE_COLUMNS, with_event_date
+from botwatch.operators.archive import archive_rows, with_event_date
 from botwatch.streaming import sinks
 
 
@@ -105,11 +105,10 @@ def start_archiver(decoded: DataFrame, labeller, archive: str, checkpoint: str,
         try:
             keep = [c for c in position if c != "topic"]
             events = _split(batch, tuple(keep), quarantine, batch_id, reject_text).select(
-                position_id(*[F.col(c) for c in position]).alias("id"),
-                F.col("event_type").alias("type"), "ip", F.col("unix_time").alias("time"),
-                "category_id", F.col("unix_time").alias("event_seconds"))
-            labelled = labeller(events).select(*ARCHIVE_COLUMNS)
-            sinks.write_batch(with_event_date(labelled), archive, batch_id, ("event_date",))
+                position_id(*[F.col(c) for c in position]).alias("id"), "event_time",
+                "event_type", "ip", "category_id", F.col("unix_time").alias("event_seconds"))
+            rows = archive_rows(labeller(events))
+            sinks.write_batch(with_event_date(rows), archive, batch_id, ("event_date",))
         finally:
             batch.unpersist()
     return sinks.start(decoded, sink, checkpoint, "append", trigger)
