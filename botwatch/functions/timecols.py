@@ -41,6 +41,21 @@ def plus_seconds(ts: str | Column, seconds: int) -> Column:
     return col_of(ts) + F.expr(f"INTERVAL {int(seconds)} SECONDS")
 
 
+def utc_date(seconds: str | Column) -> Column:
+    """The UTC calendar date of whole epoch seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(col_of(seconds) / 86400).cast("int"))
+
+
+def floor_ts(ts: str | Column, step_seconds: int) -> Column:
+    """``ts`` truncated to a UTC-aligned ``step_seconds`` grid (minute, hour, day).
+
+    Pure epoch arithmetic, so the buckets do not move with the session
+    time zone.
+    """
+    us = micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(step_seconds * MICROS)))
+
+
 def epoch_seconds(moment: str | datetime) -> int:
     """Epoch seconds of a UTC moment given as ISO text or a datetime."""
     if isinstance(moment, str):

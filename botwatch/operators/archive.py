@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.functions.timecols import utc_date
 from botwatch.functions.wire import wire_json
 from botwatch.schemas import ARCHIVE_ROW
 
@@ -31,7 +32,7 @@ def archive_rows(clicks: DataFrame, id_col: str = "id", flag_col: str = "is_bot"
 
 def with_event_date(archive: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date of ``time`` (null when ``time`` is)."""
-    return archive.withColumn("event_date", F.to_date(F.timestamp_seconds("time")))
+    return archive.withColumn("event_date", utc_date("time"))
 
 
 def write_by_date(archive: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:

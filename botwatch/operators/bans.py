@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.functions.timecols import MICROS, micros, plus_seconds
+from botwatch.functions.timecols import MICROS, floor_ts, micros, plus_seconds
 from botwatch.settings import BAN_SECONDS
 
 EPISODE_COLUMNS = ["ip", "ban_start", "ban_end", "detections"]
@@ -193,7 +193,7 @@ def detection_delays(log: DataFrame, ban_seconds: int = BAN_SECONDS) -> DataFram
     delay = (micros("detection_time") - micros("window_end")) / MICROS
     rows = log.where(F.col("window_end").isNotNull() & F.col("detection_time").isNotNull())
     return (rows.withColumn("delay", delay)
-            .groupBy(F.date_trunc("hour", "window_end").alias("hour_start"))
+            .groupBy(floor_ts("window_end", 3600).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("detections"),
                  F.count_if(F.col("delay") <= 0).alias("prompt"),
                  F.count_if(F.col("delay") > 0).alias("delayed"),

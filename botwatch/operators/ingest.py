@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.functions.timecols import MICROS, micros
+from botwatch.functions.timecols import MICROS, floor_ts, micros
 
 
 def ingest_rate(decoded_topic: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def ingest_rate(decoded_topic: DataFrame) -> DataFrame:
     ``decoded_topic`` is :func:`botwatch.operators.decode.decode_topic`
     output keeping ``timestamp`` and ``value``.
     """
-    return (decoded_topic.groupBy(F.date_trunc("minute", "timestamp").alias("minute_start"))
+    return (decoded_topic.groupBy(floor_ts("timestamp", 60).alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if("accepted").alias("accepted"),
                  F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint")

@@ -24,14 +24,14 @@ from botwatch.settings import BAN_SECONDS
 
 EPISODE_OUTPUT = ("ip string, ban_start timestamp, ban_end timestamp, "
                   "last_detection timestamp, detections long")
+# What the state function emits: times as epoch microseconds, so no value
+# passes through a time zone on its way in or out of Python.
+EPISODE_MICROS = ("ip string, ban_start_us long, ban_end_us long, last_detection_us long, "
+                  "detections long")
 EPISODE_STATE = ("starts array<long>, lasts array<long>, counts array<long>, "
                  "recent array<long>")
 
 
-def _to_micros(series: pd.Series) -> list[int]:
-    return series.values.astype("datetime64[us]").astype("int64").tolist()
-
-
 def _merge(intervals: list[list[int]], ban_us: int) -> list[list[int]]:
     merged: list[list[int]] = []
     for start, last, count in sorted(intervals):
@@ -59,7 +59,7 @@ def episode_tracker(ban_seconds: int = BAN_SECONDS):
         if not state.hasTimedOut:
             new: set[int] = set()
             for frame in frames:
-                new.update(_to_micros(frame["detection_time"]))
+                new.update(int(d) for d in frame["d_us"])
             new = {d for d in new if d not in seen and d >= watermark_us}
             seen |= new
             episodes = _merge(episodes + [[d, d, 1] for d in new], ban_us)
@@ -76,9 +76,9 @@ def episode_tracker(ban_seconds: int = BAN_SECONDS):
         if closed:
             yield pd.DataFrame({
                 "ip": [key[0]] * len(closed),
-                "ban_start": pd.to_datetime([e[0] for e in closed], unit="us"),
-                "ban_end": pd.to_datetime([e[1] + ban_us for e in closed], unit="us"),
-                "last_detection": pd.to_datetime([e[1] for e in closed], unit="us"),
+                "ban_start_us": [e[0] for e in closed],
+                "ban_end_us": [e[1] + ban_us for e in closed],
+                "last_detection_us": [e[1] for e in closed],
                 "detections": [e[2] for e in closed],
             })
 
@@ -96,8 +96,12 @@ def closed_episodes(detections: DataFrame, ban_seconds: int = BAN_SECONDS,
     # function without the package being installed on them.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = (detections.where(F.col("ip").isNotNull() & F.col("detection_time").isNotNull())
-            .select("ip", "detection_time")
+            .select("ip", "detection_time", F.unix_micros("detection_time").alias("d_us"))
             .withWatermark("detection_time", f"{lateness_seconds} seconds"))
-    return rows.groupBy("ip").applyInPandasWithState(
-        episode_tracker(ban_seconds), EPISODE_OUTPUT, EPISODE_STATE, "append",
+    closed = rows.groupBy("ip").applyInPandasWithState(
+        episode_tracker(ban_seconds), EPISODE_MICROS, EPISODE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
+    return closed.select("ip", F.timestamp_micros("ban_start_us").alias("ban_start"),
+                         F.timestamp_micros("ban_end_us").alias("ban_end"),
+                         F.timestamp_micros("last_detection_us").alias("last_detection"),
+                         "detections")

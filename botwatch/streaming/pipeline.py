@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.functions.ids import position_id
+from botwatch.functions.timecols import utc_date
 from botwatch.operators import bans, labels
 from botwatch.operators.archive import archive_rows, with_event_date
 from botwatch.streaming import sinks
@@ -42,7 +43,7 @@ def start_click_table(decoded: DataFrame, table: str, quarantine: str, checkpoin
         try:
             clicks = _split(batch, position, quarantine, batch_id, reject_text).select(
                 *position, "event_time", "category_id", "ip", "event_type",
-                F.to_date("event_time").alias("event_date"))
+                utc_date(F.unix_seconds("event_time")).alias("event_date"))
             sinks.write_batch(clicks, table, batch_id, ("event_date",))
         finally:
             batch.unpersist()

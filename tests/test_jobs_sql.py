@@ -42,3 +42,22 @@ def test_job_matches_sql(spark, request, tables, job, sql):
     expected = compare.duckdb_rows(sql, folder, df.columns)
     assert sum(expected.values()) > 0 or tables == "small"
     assert got == expected, compare.diff(got, expected)
+
+
+ZONED = ["archive_by_date", "ingest_rate_per_minute", "detection_delay_report",
+         "banned_traffic_share", "distinct_ips_hourly", "stream_ban_episodes", "topic_ingest_stream",
+         "active_ban_timeline"]
+
+
+@pytest.mark.parametrize("job, sql", [j for j in JOBS if j.id in ZONED])
+def test_jobs_do_not_depend_on_the_session_time_zone(spark, small, job, sql):
+    zone = "spark.sql.session.timeZone"
+    before = spark.conf.get(zone)
+    spark.conf.set(zone, "America/Los_Angeles")
+    try:
+        df = job(spark, small)
+        got = compare.spark_rows(df)
+    finally:
+        spark.conf.set(zone, before)
+    expected = compare.duckdb_rows(sql, small, df.columns)
+    assert got == expected, compare.diff(got, expected)
