@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.timecols import MICROS, floor_ts, micros
+from botwatch.session import shared_dir
 
 
 def ingest_rate(decoded_topic: DataFrame) -> DataFrame:
@@ -64,32 +65,42 @@ def event_type_profile(clicks: DataFrame) -> DataFrame:
 
 
 def late_arrivals(decoded_topic: DataFrame, lateness_seconds: int = 600,
-                  bucket_seconds: int = 1) -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Accepted records that arrived more than the lateness behind the newest
     event already delivered.
 
-    Records are ordered by ``(timestamp, partition, offset)``.  The running
-    maximum of event time over all earlier records is split in two: the
-    maximum over earlier send-time buckets (a small per-bucket table with
-    a prefix maximum) and the running maximum inside the record's own
-    bucket (a window partitioned by bucket).  No step orders the whole
-    topic in one task.
+    Records are ordered by ``(timestamp, partition, offset)``, which is
+    unique per record.  The order is cut into ``ranges`` contiguous ranges
+    by sampling (a range repartition), so the ranges hold similar numbers
+    of records even when many records share one send time.  The running
+    maximum of event time over all earlier records is then the running
+    maximum inside the record's range (a window over that range) combined
+    with the maximum over all earlier ranges (a prefix maximum over one
+    row per range).  No step orders more than one range in a task.  Only
+    accepted records carry an event time, so only they take part.
 
     ``decoded_topic`` must keep ``timestamp``.  Output: ``partition, offset,
     ip, event_time, send_time, lag_seconds``.
     """
-    b_us = bucket_seconds * MICROS
-    rows = decoded_topic.withColumn("_b", F.floor(micros("timestamp") / b_us)).withColumn(
-        "_t", F.when(F.col("accepted"), F.unix_seconds("event_time")))
-    per_bucket = rows.groupBy("_b").agg(F.max("_t").alias("_bmax"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_b", F.max("_bmax").over(before).alias("_earlier"))
-    inside = (Window.partitionBy("_b").orderBy("timestamp", "partition", "offset")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = rows.withColumn("_within", F.max("_t").over(inside))
-    prior = ranked.join(prefix, "_b", "left").withColumn(
+    spark = decoded_topic.sparkSession
+    shared_dir(spark)
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["timestamp", "partition", "offset"]
+    rows = (decoded_topic.where(F.col("accepted"))
+            .select(*order, "ip", "event_time", F.unix_seconds("event_time").alias("_t"))
+            .repartitionByRange(n, *order)
+            .withColumn("_r", F.spark_partition_id()))
+    inside = Window.partitionBy("_r").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Range bounds come from sampling, so the ranged rows are written once
+    # (a reliable checkpoint in the shared folder) and both branches below
+    # read the same assignment of records to ranges.
+    ranked = rows.withColumn("_within", F.max("_t").over(inside)).checkpoint()
+    per_range = ranked.groupBy("_r").agg(F.max("_t").alias("_rmax"))
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select("_r", F.max("_rmax").over(before).alias("_earlier"))
+    prior = ranked.join(prefix, "_r", "left").withColumn(
         "prior_max", F.greatest("_within", "_earlier"))
-    late = prior.where(F.col("accepted") & (F.col("prior_max") - F.col("_t") > lateness_seconds))
+    late = prior.where(F.col("prior_max") - F.col("_t") > lateness_seconds)
     return late.select("partition", "offset", "ip", "event_time",
                        F.col("timestamp").alias("send_time"),
                        (F.col("prior_max") - F.col("_t")).cast("bigint").alias("lag_seconds"))
