@@ -76,10 +76,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def run_detection(spark: SparkSession, decoded: DataFrame, paths: RunPaths, emit: str,
                   clock: str = "event", position: tuple[str, ...] = ("partition", "offset"),
-                  rule: DetectionRule = RULE) -> None:
-    """Detector and quarantine on one decoded stream, each to completion."""
-    sinks.run(start_quarantine(decoded, paths.table("quarantine"), paths.checkpoint("quarantine"),
-                               position))
+                  rule: DetectionRule = RULE, quarantine: bool = True) -> None:
+    """Detector (and, unless another query writes it, the quarantine) on one
+    decoded stream, each to completion."""
+    if quarantine:
+        sinks.run(start_quarantine(decoded, paths.table("quarantine"),
+                                   paths.checkpoint("quarantine"), position))
     clicks = decoded.where("accepted").select(*position, *decode.CLICK_COLUMNS)
     sinks.run(detector.start_detector(clicks, rule, paths.table("detection_log"),
                                       paths.checkpoint("detector"), emit, clock))
@@ -227,14 +229,16 @@ def detect_and_archive_app(spark: SparkSession, folder: str) -> DataFrame:
     """The whole detector: decode, detect, keep the log, archive labelled events.
 
     The detector runs first and commits its detections; the archiver then
-    labels each event against the log as committed.
+    labels each event against the log as committed and writes the rejected
+    records to the quarantine.
     """
     paths = new_run(spark, "detect_and_archive")
-    run_detection(spark, decoded_topic_stream(spark, folder), paths, "early")
+    run_detection(spark, decoded_topic_stream(spark, folder), paths, "early", quarantine=False)
     labeller = pipeline.history_labeller(
         _ban_rows(folder, paths.table("detection_log"), with_store=False), 600)
     sinks.run(pipeline.start_archiver(decoded_topic_stream(spark, folder), labeller,
-                                      paths.table("archive"), paths.checkpoint("archive")))
+                                      paths.table("archive"), paths.checkpoint("archive"),
+                                      paths.table("quarantine")))
     return _read_archive(spark, paths.table("archive"))
 
 

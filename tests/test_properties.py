@@ -134,3 +134,48 @@ def test_higher_limit_never_adds_detections(spark, rows, limit):
     high = {(r.ip, r.window_start) for r in
             windows.detect_bots(ev, DetectionRule(10, limit=limit + 1)).collect()}
     assert high <= low
+
+
+# Field values of every JSON type, including ones the rule rejects.
+JSON_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-2 ** 63, 2 ** 63 - 1),
+    st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=8),
+    st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=1))
+RECORDS = st.dictionaries(
+    st.sampled_from(["unix_time", "ip", "category_id", "type", "ua"]),
+    st.one_of(JSON_VALUES, st.integers(0, 2 ** 40), st.text(max_size=12)), max_size=5)
+
+
+def accepted_by_rule(record: dict) -> bool:
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool)
+    t, ip = record.get("unix_time"), record.get("ip")
+    cat, typ = record.get("category_id"), record.get("type")
+    return (is_int(t) and 0 <= t <= 253402300799 and isinstance(ip, str)
+            and (cat is None or (is_int(cat) and -2 ** 31 <= cat < 2 ** 31))
+            and (typ is None or isinstance(typ, str)))
+
+
+@SETTINGS
+@given(records=st.lists(RECORDS, min_size=1, max_size=25), spaced=st.booleans())
+def test_decoder_follows_the_acceptance_rule(spark, records, spaced):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from botwatch.operators import decode
+    from botwatch.schemas import SPOOL_LINE
+
+    texts = [json.dumps(r, ensure_ascii=False, separators=None if spaced else (",", ":"))
+             for r in records]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], SPOOL_LINE)
+    got = {r.line_no: r for r in decode.spool_clicks(lines).select(
+        "line_no", F.unix_seconds("event_time").alias("t"), "category_id", "ip",
+        "event_type").collect()}
+    for i, record in enumerate(records):
+        if accepted_by_rule(record):
+            row = got[i]
+            assert (row.t, row.category_id, row.ip, row.event_type) == (
+                record["unix_time"], record.get("category_id"), record["ip"], record.get("type"))
+        else:
+            assert i not in got, texts[i]
