@@ -103,17 +103,25 @@ GROUP BY ip, time - time % 10 HAVING count(*) > 20
 
 
 def bot_ip_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per detected address: detections, first and last, peak, requests, ban episodes."""
-    events = _events(spark, folder)
-    found = windows.detect_bots(events, DetectionRule(10, limit=20))
-    per_ip = found.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("detections"), F.min("window_end").alias("first_detection"),
-        F.max("window_end").alias("last_detection"), F.max("events_count").alias("peak_count"))
+    """Per detected address: detections, first and last, peak, requests, ban episodes.
+
+    The 10-second counts of every address are computed once.  An
+    address's requests are the sum of its window counts (each request lies
+    in exactly one tumbling window), so the archive is scanned once.
+    """
+    rule = DetectionRule(10, limit=20)
+    counts = windows.request_counts(_events(spark, folder), rule)
+    hit = F.col("events_count") > rule.limit
+    per_ip = counts.groupBy("ip").agg(
+        F.count_if(hit).alias("detections"),
+        F.min(F.when(hit, F.col("window_end"))).alias("first_detection"),
+        F.max(F.when(hit, F.col("window_end"))).alias("last_detection"),
+        F.max(F.when(hit, F.col("events_count"))).alias("peak_count"),
+        F.sum("events_count").cast("bigint").alias("requests"))
+    found = windows.detect(counts, rule.limit)
     episodes = (bans.ban_episodes(found.select("ip", "detection_time"))
                 .groupBy("ip").agg(F.count(F.lit(1)).alias("episodes")))
-    requests = (events.join(per_ip.select("ip"), "ip", "left_semi")
-                .groupBy("ip").agg(F.count("event_type").alias("requests")))
-    return (per_ip.join(requests, "ip").join(episodes, "ip")
+    return (per_ip.where(F.col("detections") > 0).join(episodes, "ip")
             .select("ip", "detections", "first_detection", "last_detection", "peak_count",
                     "requests", "episodes"))
 
