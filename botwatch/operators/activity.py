@@ -31,7 +31,7 @@ def in_lookback(events: DataFrame, as_of_seconds: int, lookback_seconds: int) ->
     return events.where((t >= as_of_seconds - lookback_seconds) & (t < as_of_seconds))
 
 
-def _rate_aggs(minutes: float):
+def _rate_aggs():
     return [F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("event_type") == CLICK).alias("clicks"),
             F.count_if(F.col("event_type") == VIEW).alias("views")]
@@ -48,7 +48,7 @@ def click_rates(events: DataFrame, as_of_seconds: int,
     clicks_per_minute, click_share``."""
     recent = in_lookback(events, as_of_seconds, lookback_seconds).where(
         F.col("event_type").isNotNull())
-    return _rates(recent.groupBy("ip").agg(*_rate_aggs(lookback_seconds / 60)),
+    return _rates(recent.groupBy("ip").agg(*_rate_aggs()),
                   lookback_seconds / 60)
 
 
@@ -66,7 +66,7 @@ def rolling_click_rates(events: DataFrame, window_seconds: int = 600,
     k = window_seconds // slide_seconds
     requests = events.where(F.col("event_type").isNotNull())
     per_slide = (requests.groupBy("ip", floor_to("event_seconds", slide_seconds).alias("b"))
-                 .agg(*_rate_aggs(window_seconds / 60)))
+                 .agg(*_rate_aggs()))
     starts = F.sequence(F.col("b") - (k - 1) * slide_seconds, F.col("b"), F.lit(slide_seconds))
     rolled = (per_slide.select("ip", F.explode(starts).alias("start"), "requests", "clicks", "views")
               .groupBy("ip", "start")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.operators import activity, decode
@@ -109,20 +109,17 @@ def processing_clock_detections(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, paths.table("detection_log"))
 
 
-def _panel(spark: SparkSession, folder: str, job: str, build, keys: list[str], transform=None,
-           latest_keys: list[str] | None = None) -> DataFrame:
+def _panel(spark: SparkSession, folder: str, job: str, build, keys: list[str]) -> DataFrame:
+    """Run an update-mode panel on the topic stream; returns each key's latest row."""
     paths = new_run(spark, job)
     sinks.use_rocksdb_state(spark)
     panel = build(accepted(decoded_topic_stream(spark, folder)))
-    sinks.run(sinks.start(panel, sinks.batch_sink(paths.table(job), transform=transform),
-                          paths.checkpoint(job), "update"))
+    sinks.run(sinks.start(panel, sinks.batch_sink(paths.table(job)), paths.checkpoint(job),
+                          "update"))
     written = sinks.read_sink(spark, paths.table(job))
     if written is None:
         return build(accepted(decode.decode_topic(tables.click_topic(spark, folder).limit(0))))
-    latest_keys = latest_keys or keys
-    newest = F.max("batch_id").over(Window.partitionBy(*latest_keys))
-    return written.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop(
-        "_newest", "batch_id")
+    return sinks.latest_per_key(written, keys).drop("batch_id")
 
 
 def stream_request_counts(spark: SparkSession, folder: str) -> DataFrame:

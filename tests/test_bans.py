@@ -147,3 +147,8 @@ def test_store_writers_name_their_connectors(spark):
     # naming the missing data source rather than write anything else.
     with pytest.raises(Exception, match="redis"):
         stores.write_bans_redis(d)
+    with pytest.raises(Exception, match="cassandra"):
+        stores.write_archive_cassandra(
+            spark.createDataFrame([("x", "click", "A", False, 1, 1)],
+                                  "id string, type string, ip string, is_bot boolean, "
+                                  "time bigint, category_id int"), "ks")

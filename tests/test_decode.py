@@ -104,3 +104,20 @@ def test_wire_round_trip(spark, keep_nulls):
     back = decode.spool_clicks(lines).select(
         F.unix_seconds("event_time").alias("t"), "category_id", "ip", "event_type")
     assert sorted(back.collect()) == sorted((t, c, ip, ty) for _, ty, ip, _, t, c in rows)
+
+
+def test_spool_folder_lines_keep_their_bytes(spark, tmp_path):
+    from botwatch.sources import spool
+    folder = tmp_path / "spool"
+    folder.mkdir()
+    # Made-up spool files: one with Windows line ends and a byte-order mark,
+    # one with a blank line and no final line feed.
+    (folder / "a.log").write_bytes(b"\xef\xbb\xbf" + GOOD.encode() + b"\r\n" + GOOD.encode() + b"\r\n")
+    (folder / "b.log").write_bytes(GOOD.encode() + b"\n\n" + b"tail")
+    lines = spool.read_spool(spark, str(folder)).collect()
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.value) for r in lines)
+    assert got == [("a.log", 1, "﻿" + GOOD + "\r"), ("a.log", 2, GOOD + "\r"),
+                   ("b.log", 1, GOOD), ("b.log", 2, ""), ("b.log", 3, "tail")]
+    accepted = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no)
+                      for r in decode.spool_clicks(spool.read_spool(spark, str(folder))).collect())
+    assert accepted == [("a.log", 2), ("b.log", 1)]
