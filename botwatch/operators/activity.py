@@ -220,3 +220,37 @@ def user_activity(events: DataFrame, banned: DataFrame, as_of_seconds: int,
                        "categories",
                        F.greatest(F.col("with_category") - 1, F.lit(0)).cast("bigint")
                        .alias("transitions"))
+
+
+def category_outliers(events: DataFrame, min_requests: int = 20, min_share: float = 0.5,
+                      min_lift: float = 3.0, bucket_seconds: int = 3600) -> DataFrame:
+    """Addresses that concentrate on one category far above the site-wide mix.
+
+    Per time bucket (an hour by default), an address with at least
+    ``min_requests`` requests is reported for a category when that category
+    holds at least ``min_share`` of its requests and at least ``min_lift``
+    times the category's share of all requests in the bucket.  Requests
+    are totalled per bucket, address and category first (a map-side
+    combine); the address totals come from a window over those few rows per
+    address, and the site-wide shares from a table of buckets by
+    categories.  Output: ``hour_start, category_id, ip, requests,
+    ip_requests, ip_share, site_share``.
+    """
+    requests = events.where(F.col("event_type").isNotNull() & F.col("category_id").isNotNull())
+    cells = (requests.groupBy(floor_to("event_seconds", bucket_seconds).alias("_h"), "ip",
+                              "category_id")
+             .agg(F.count(F.lit(1)).alias("requests")))
+    per_ip = cells.withColumn("ip_requests",
+                              F.sum("requests").over(Window.partitionBy("_h", "ip")))
+    site = cells.groupBy("_h", "category_id").agg(F.sum("requests").alias("_cat"))
+    site = site.withColumn("site_share",
+                           F.col("_cat") / F.sum("_cat").over(Window.partitionBy("_h")))
+    ip_share = F.col("requests") / F.col("ip_requests")
+    out = (per_ip.where(F.col("ip_requests") >= min_requests)
+           .join(site.select("_h", "category_id", "site_share"), ["_h", "category_id"])
+           .withColumn("ip_share", ip_share)
+           .where((F.col("ip_share") >= min_share)
+                  & (F.col("ip_share") >= F.col("site_share") * min_lift)))
+    return out.select(to_ts("_h").alias("hour_start"), "category_id", "ip",
+                      "requests", F.col("ip_requests").cast("bigint").alias("ip_requests"),
+                      "ip_share", "site_share")

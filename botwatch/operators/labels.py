@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.functions.timecols import MICROS, micros
+from botwatch.functions.timecols import MICROS, floor_to, micros, to_ts
 
 BUCKET_SECONDS = 600
 
@@ -108,3 +108,32 @@ def episode_traffic(events: DataFrame, episodes: DataFrame,
     return (episodes.select(*keys).join(totals, keys, "left")
             .select(*keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                              for c in ("requests", "clicks", "categories")]))
+
+
+def stale_list_traffic(events: DataFrame, detections: DataFrame, episodes: DataFrame,
+                       ban_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
+    """Per time bucket: requests a ban list read at the bucket start would block,
+    against requests from addresses banned when they were made.
+
+    The list read at bucket start ``h`` holds the addresses with a
+    detection in ``(h - ban, h]``; with a ban shorter than the bucket each
+    detection falls into at most one such list, so the lists are built by
+    placing every detection under the one bucket start it covers.
+    Output: ``hour_start, requests, listed_requests, banned_requests``.
+    """
+    if ban_seconds > bucket_seconds:
+        raise ValueError("the ban must not be longer than the bucket")
+    d = micros("detection_time")
+    start = d + F.pmod(-d, F.lit(bucket_seconds * MICROS))
+    listed = (detections.where(start < d + ban_seconds * MICROS)
+              .select("ip", (start / MICROS).cast("bigint").alias("_h")).distinct())
+    requests = events.where(F.col("event_type").isNotNull())
+    flagged = flag_banned(requests.withColumn("_h", floor_to("event_seconds", bucket_seconds)),
+                          episodes, "banned")
+    marked = flagged.join(listed.withColumn("listed", F.lit(True)), ["ip", "_h"], "left")
+    return (marked.groupBy("_h").agg(
+                F.count(F.lit(1)).alias("requests"),
+                F.count_if(F.col("listed").isNotNull()).alias("listed_requests"),
+                F.count_if("banned").alias("banned_requests"))
+            .select(to_ts("_h").alias("hour_start"), "requests", "listed_requests",
+                    "banned_requests"))

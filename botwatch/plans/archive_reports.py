@@ -318,3 +318,23 @@ SELECT ip, to_timestamp(s) AS window_start, to_timestamp(s + 60) AS window_end,
        count(type) AS events_count, to_timestamp(s + 60) AS detection_time
 FROM w GROUP BY ip, s HAVING count(type) > 120
 """
+
+
+def category_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, addresses with 20 or more requests that put at least half of them
+    into one category and at least three times that category's site-wide share."""
+    return activity.category_outliers(_events(spark, folder), 20, 0.5, 3.0, 3600)
+
+
+CATEGORY_RATE_OUTLIERS_SQL = """
+WITH c AS (SELECT time - time % 3600 AS h, ip, category_id, count(*) AS requests FROM click_archive
+           WHERE ip IS NOT NULL AND time IS NOT NULL AND type IS NOT NULL AND category_id IS NOT NULL
+           GROUP BY ALL),
+i AS (SELECT *, sum(requests) OVER (PARTITION BY h, ip) AS ip_requests FROM c),
+s AS (SELECT h, category_id, sum(requests) / sum(sum(requests)) OVER (PARTITION BY h) AS site_share
+      FROM c GROUP BY h, category_id)
+SELECT to_timestamp(i.h) AS hour_start, i.category_id, ip, requests, ip_requests::BIGINT AS ip_requests,
+       requests / ip_requests AS ip_share, site_share
+FROM i JOIN s USING (h, category_id)
+WHERE ip_requests >= 20 AND requests / ip_requests >= 0.5 AND requests / ip_requests >= site_share * 3.0
+"""

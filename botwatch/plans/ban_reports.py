@@ -334,3 +334,26 @@ SELECT ip, ban_start, ban_end, previous_ban_end,
 FROM p WHERE previous_ban_end IS NOT NULL
   AND ban_start <= previous_ban_end + INTERVAL 3600 SECOND
 """
+
+
+def ban_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour: requests a ban list read at the hour start would block, against
+    requests from addresses banned when they were made."""
+    events = decode.events_from_archive(tables.click_archive(spark, folder))
+    detections = _detections(spark, folder)
+    return labels.stale_list_traffic(events, detections, bans.ban_episodes(detections, BAN),
+                                     BAN, 3600)
+
+
+BAN_TRAFFIC_FORECAST_SQL = f"""
+WITH r AS (SELECT ip, time, time - time % 3600 AS h FROM click_archive a
+           WHERE ip IS NOT NULL AND time IS NOT NULL AND type IS NOT NULL)
+SELECT to_timestamp(h) AS hour_start, count(*) AS requests,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM detection_log d WHERE d.ip = r.ip
+           AND d.detection_time <= to_timestamp(r.h)
+           AND to_timestamp(r.h) < d.detection_time + INTERVAL 600 SECOND)) AS listed_requests,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM detection_log d WHERE d.ip = r.ip
+           AND d.detection_time <= to_timestamp(r.time)
+           AND to_timestamp(r.time) < d.detection_time + INTERVAL 600 SECOND)) AS banned_requests
+FROM r GROUP BY h
+"""
