@@ -16,15 +16,22 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a store.
 
     RocksDB keeps large state (many open windows per address) off the JVM
-    heap.  The choice is recorded in each new checkpoint.
+    heap.  Changelog checkpointing makes each micro-batch commit upload only
+    the changed keys rather than a snapshot of the whole store.  The choice
+    is recorded in each new checkpoint.
     """
     if not spark.conf.get(STATE_STORE, None) or spark.conf.get(STATE_STORE) == (
             "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE, ROCKSDB)
+    if spark.conf.get(CHANGELOG, None) is None or spark.conf.get(CHANGELOG) == "false":
+        spark.conf.set(CHANGELOG, "true")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
