@@ -20,6 +20,20 @@ from botwatch.operators.archive import archive_rows, with_event_date
 from botwatch.streaming import sinks
 
 
+DECODED_FIELDS = ["accepted", "reject_reason", "unix_time", "event_time", "category_id", "ip",
+                  "event_type"]
+
+
+def _slim(batch: DataFrame, position: tuple[str, ...], reject_text: str) -> DataFrame:
+    """The columns a sink uses, with the payload text kept only for rejects.
+
+    The batch is cached once and read for both outputs; the payload is the
+    widest column and only rejected records need it.
+    """
+    text = F.when(~F.col("accepted"), F.col(reject_text)).alias(reject_text)
+    return batch.select(*position, text, *DECODED_FIELDS)
+
+
 def _split(batch: DataFrame, position: tuple[str, ...], quarantine: str | None, batch_id: int,
            reject_text: str) -> DataFrame:
     """Write the batch's rejects (if wanted) and return its accepted rows."""
@@ -39,7 +53,7 @@ def start_click_table(decoded: DataFrame, table: str, quarantine: str, checkpoin
     event_date``.  Late records are kept (no watermark).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = _slim(batch, position, reject_text).persist()
         try:
             clicks = _split(batch, position, quarantine, batch_id, reject_text).select(
                 *position, "event_time", "category_id", "ip", "event_type",
@@ -102,7 +116,7 @@ def start_archiver(decoded: DataFrame, labeller, archive: str, checkpoint: str,
     event date.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = _slim(batch, position, reject_text).persist()
         try:
             keep = [c for c in position if c != "topic"]
             events = _split(batch, tuple(keep), quarantine, batch_id, reject_text).select(

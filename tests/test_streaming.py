@@ -77,6 +77,7 @@ def test_click_table_keeps_late_rows(spark):
         write_step(spark, source, rows)
         decoded = (spark.readStream.schema(CLICKS).parquet(source)
                    .withColumn("accepted", F.lit(True)).withColumn("reject_reason", F.lit(None))
+                   .withColumn("unix_time", F.unix_seconds("event_time"))
                    .withColumn("value_text", F.lit(None).cast("string"))
                    .withColumn("partition", F.lit(0))
                    .withColumn("offset", F.lit(0).cast("bigint")))
