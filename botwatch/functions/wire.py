@@ -67,7 +67,7 @@ def parse_wire(df: DataFrame, text: str = "value_text") -> DataFrame:
     # The checks and field reads are produced by a generator over a
     # one-element array.  A filter on `accepted` then stops above the
     # generator instead of being pushed below it with the parse inlined
-    # into every reference, so each record is parsed and checked once.
+    # into every use, so each record is parsed and checked once.
     decoded = F.struct(reason.alias("reject_reason"), unix_time.alias("_ut"),
                        F.try_variant_get(v, "$.category_id", "int").alias("_cat"),
                        F.try_variant_get(v, "$.ip", "string").alias("_ip"),

@@ -1,4 +1,4 @@
-"""Compare a job's result with its reference SQL run on DuckDB.
+"""Compare a job's result with the SQL statement of that result, run on DuckDB.
 
 Both sides are brought to plain Python values (timestamps as UTC
 microseconds, floats rounded) and compared as multisets of rows.

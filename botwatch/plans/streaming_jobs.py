@@ -299,7 +299,7 @@ def relay_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths,
     return spark.read.parquet(target.mirror_path).select("key", "value", "topic", "source_file")
 
 
-# Reference answers in SQL for the jobs whose output is fixed.  Streams read
+# SQL statements of the results of the jobs whose output is fixed.  Streams read
 # the whole topic in one micro-batch, so nothing is late; final emission
 # keeps windows that end at or before the final watermark.
 

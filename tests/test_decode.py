@@ -47,7 +47,7 @@ def topic_frame(spark, payloads):
     return spark.createDataFrame(rows, TOPIC_RECORD)
 
 
-def test_reference_record_keeps_seconds(spark):
+def test_sample_record_keeps_seconds(spark):
     row = decode.topic_clicks(topic_frame(spark, [GOOD])).collect()[0]
     assert (row.ip, row.category_id, row.event_type) == ("172.10.0.57", 1000, "click")
     assert row.event_time.replace(tzinfo=dt.timezone.utc) == dt.datetime(

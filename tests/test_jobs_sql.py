@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL on DuckDB.
+"""Every job with an SQL statement of its result gives the same rows as that SQL on DuckDB.
 
 Jobs and their SQL sit side by side in the job modules: job ``name`` has
 the constant ``NAME_SQL``.  Both run over the same Parquet tables, the
