@@ -176,7 +176,8 @@ def ban_timeline(detections: DataFrame, first_minute, minutes: int, step_seconds
     first = F.col("d") + F.pmod(-F.col("d"), F.lit(step_us))
     end = F.col("d") + ban_seconds * MICROS - 1
     last = end - F.pmod(end, F.lit(step_us))
-    covered = (d.select("ip", F.explode(F.sequence(first, last, F.lit(step_us))).alias("m"))
+    points = F.when(first <= last, F.sequence(first, last, F.lit(step_us)))
+    covered = (d.select("ip", F.explode(points).alias("m"))
                .groupBy("m").agg(F.count_distinct("ip").alias("banned_ips")))
     new = (d.groupBy((F.col("d") - F.pmod("d", F.lit(step_us))).alias("m"))
            .agg(F.count(F.lit(1)).alias("new_detections")))

@@ -31,8 +31,9 @@ def window_starts(events: DataFrame, window_seconds: int, slide_seconds: int,
     first = t - window_seconds + 1
     first = first + F.pmod(-first, F.lit(slide_seconds))
     last = floor_to(t, slide_seconds)
-    return events.select("ip", F.explode(F.sequence(first, last, F.lit(slide_seconds))).alias("start"),
-                         *value_cols)
+    # With a slide longer than the window some seconds lie in no window.
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_seconds)))
+    return events.select("ip", F.explode(starts).alias("start"), *value_cols)
 
 
 def request_counts(events: DataFrame, rule: DetectionRule = DetectionRule()) -> DataFrame:

@@ -110,7 +110,7 @@ def test_windowed_transitions_match_brute_force(spark, rows):
 
 
 @SETTINGS
-@given(rows=EVENTS, window=st.sampled_from([(10, 5), (7, 3), (10, 10), (60, 20)]))
+@given(rows=EVENTS, window=st.sampled_from([(10, 5), (7, 3), (10, 10), (60, 20), (5, 10)]))
 def test_window_counts_match_brute_force(spark, rows, window):
     size, slide = window
     got = {(r.ip, seconds(r.window_start)): r.events_count
