@@ -104,6 +104,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--label", choices=["history", "snapshot"], default="history")
     parser.add_argument("--trigger", default="10 seconds", help="processing-time trigger interval")
     parser.add_argument("--max-offsets", type=int, default=None, help="records per micro-batch cap")
+    parser.add_argument("--available-now", action="store_true",
+                        help="process what the source holds now, then stop (a backfill)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("botwatch-detector").getOrCreate()
@@ -114,9 +116,22 @@ def main(argv: list[str] | None = None) -> None:
     else:
         records = lambda: tables.stream_folder(spark, args.mirror, "click_topic")
     rule = DetectionRule(args.window, args.slide, args.limit, args.lateness)
+    trigger = {"availableNow": True} if args.available_now else {"processingTime": args.trigger}
     queries = start(records, AppTables(args.tables.rstrip("/")), rule, args.emit, args.clock,
-                    args.label, {"processingTime": args.trigger})
-    spark.streams.awaitAnyTermination()
+                    args.label, trigger)
+    if args.available_now:
+        for q in queries:
+            sinks.run(q)
+        return
+    # A live job runs until one of its queries stops; the others are then
+    # stopped too, so a failure ends the whole job instead of leaving half
+    # of it running.
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
     for q in queries:
         if q.exception() is not None:
             raise RuntimeError(f"streaming query {q.id} failed: {q.exception()}")

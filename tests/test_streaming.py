@@ -124,3 +124,16 @@ def test_live_app_runs_detector_and_archiver(spark, small):
     assert archived.count() + rejected == topic_rows.count()
     assert archived.select("id").distinct().count() == archived.count()
     assert read_log(spark, out.detection_log).count() > 0
+
+
+def test_live_app_command_line_backfill(spark, small):
+    from botwatch import app
+    from botwatch.sources import tables
+    root = run_dir(spark, "app-cli")
+    tables.click_topic(spark, small).write.parquet(f"{root}/mirror")
+    app.main(["--mirror", f"{root}/mirror", "--tables", f"{root}/out", "--available-now",
+              "--limit", "20", "--emit", "final"])
+    archived = spark.read.parquet(f"{root}/out/archive").count()
+    rejected = spark.read.parquet(f"{root}/out/quarantine").count()
+    assert archived + rejected == tables.click_topic(spark, small).count()
+    assert read_log(spark, f"{root}/out/detection_log").count() > 0
