@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from botwatch.functions.timecols import epoch_seconds
 from botwatch.operators import activity, decode, ingest, windows
