@@ -137,3 +137,35 @@ def stale_list_traffic(events: DataFrame, detections: DataFrame, episodes: DataF
                 F.count_if("banned").alias("banned_requests"))
             .select(to_ts("_h").alias("hour_start"), "requests", "listed_requests",
                     "banned_requests"))
+
+
+def episode_label_lag(archive: DataFrame, episodes: DataFrame,
+                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """How far stored live labels trail each ban episode.
+
+    For every episode: the address's archived requests inside it, how many
+    were stored as bot traffic and how many not (false or null), and the
+    seconds (fractions kept) from the episode start to the first request
+    stored as bot (null when none was).  Archive rows meet episodes in the bucketed
+    interval join of :func:`flag_banned`.  Output: ``ip, ban_start,
+    ban_end, requests, stored_bot, stored_not_bot, label_lag_seconds``.
+    """
+    keys = ["ip", "ban_start", "ban_end"]
+    eps = episode_buckets(episodes.select(*keys), bucket_seconds)
+    rows = _event_bucket(archive.where(F.col("type").isNotNull())
+                         .withColumn("event_seconds", F.col("time")), bucket_seconds)
+    cond = ((rows["ip"] == eps["ip"]) & (rows["bucket"] == eps["bucket"])
+            & (rows["_t_us"] >= eps["ban_start_us"]) & (rows["_t_us"] < eps["ban_end_us"]))
+    hits = rows.join(eps, cond, "inner").select(eps["ip"], "ban_start", "ban_end", "is_bot",
+                                                "event_seconds")
+    stored = F.col("is_bot") == F.lit(True)
+    totals = hits.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(stored).alias("stored_bot"),
+        F.min(F.when(stored, F.col("event_seconds"))).alias("_first"))
+    lag = F.col("_first") - micros("ban_start") / MICROS
+    return (episodes.select(*keys).join(totals, keys, "left")
+            .select(*keys, F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+                    F.coalesce("stored_bot", F.lit(0)).cast("bigint").alias("stored_bot"),
+                    (F.coalesce("requests", F.lit(0)) - F.coalesce("stored_bot", F.lit(0)))
+                    .cast("bigint").alias("stored_not_bot"),
+                    lag.cast("double").alias("label_lag_seconds")))

@@ -357,3 +357,26 @@ SELECT to_timestamp(h) AS hour_start, count(*) AS requests,
            AND to_timestamp(r.time) < d.detection_time + INTERVAL 600 SECOND)) AS banned_requests
 FROM r GROUP BY h
 """
+
+
+def episode_label_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ban episode: requests stored as bot and not, and how late the first bot label came."""
+    archive = tables.click_archive(spark, folder).where(
+        F.col("ip").isNotNull() & F.col("time").isNotNull())
+    return labels.episode_label_lag(archive, _episodes(spark, folder))
+
+
+EPISODE_LABEL_LAG_SQL = f"""
+WITH e AS ({_EPISODES}),
+h AS (SELECT e.ip, e.ban_start, e.ban_end, a.is_bot, a.time FROM e JOIN click_archive a
+      ON a.ip = e.ip AND a.type IS NOT NULL AND a.time IS NOT NULL
+      AND to_timestamp(a.time) >= e.ban_start AND to_timestamp(a.time) < e.ban_end),
+t AS (SELECT ip, ban_start, ban_end, count(*) AS requests,
+             count(*) FILTER (WHERE is_bot) AS stored_bot,
+             min(time) FILTER (WHERE is_bot) AS first_bot FROM h GROUP BY ALL)
+SELECT e.ip, e.ban_start, e.ban_end, coalesce(t.requests, 0) AS requests,
+       coalesce(t.stored_bot, 0) AS stored_bot,
+       coalesce(t.requests, 0) - coalesce(t.stored_bot, 0) AS stored_not_bot,
+       t.first_bot - epoch_us(e.ban_start) / 1e6 AS label_lag_seconds
+FROM e LEFT JOIN t ON t.ip = e.ip AND t.ban_start = e.ban_start AND t.ban_end = e.ban_end
+"""
