@@ -53,14 +53,11 @@ class AppTables:
         return f"{self.root}/_checkpoints/{name}"
 
 
-LOG_SCHEMA = ("ip string, window_start timestamp, window_end timestamp, events_count bigint, "
-              "detection_time timestamp, batch_id bigint")
-
-
 def logged_bans(path: str):
-    """The ``ip, detection_time`` rows of the detection log, reread on every call."""
-    def rows(spark: SparkSession) -> DataFrame:
-        return sinks.read_sink(spark, path, LOG_SCHEMA).select("ip", "detection_time")
+    """The detection log's ``ip, detection_time`` rows in ``(since, until]``,
+    reread on every call."""
+    def rows(spark: SparkSession, since: int, until: int) -> DataFrame:
+        return detector.read_log_between(spark, path, since, until).select("ip", "detection_time")
     return rows
 
 

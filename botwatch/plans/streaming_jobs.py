@@ -65,13 +65,7 @@ def start_quarantine(decoded: DataFrame, path: str, checkpoint: str,
     return sinks.start(decoded, sinks.batch_sink(path, transform=rejects), checkpoint, "append", trigger)
 
 
-LOG_SCHEMA = ("ip string, window_start timestamp, window_end timestamp, events_count bigint, "
-              "detection_time timestamp, batch_id bigint")
-
-
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The detection log a detector wrote at ``path`` (empty before its first batch)."""
-    return sinks.read_sink(spark, path, LOG_SCHEMA).select(*detector.LOG_COLUMNS)
+read_log = detector.read_log
 
 
 def run_detection(spark: SparkSession, decoded: DataFrame, paths: RunPaths, emit: str,
@@ -188,14 +182,15 @@ def topic_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ban_rows(folder: str, log_path: str | None = None, with_store: bool = True,
               with_log: bool = True):
-    """The ban rows a labeller reads afresh in every micro-batch."""
-    def rows(spark: SparkSession) -> DataFrame:
+    """The ban rows a labeller reads afresh in every micro-batch, for
+    detections in ``(since, until]``."""
+    def rows(spark: SparkSession, since: int, until: int) -> DataFrame:
         parts = []
         if with_store:
             parts.append(tables.ban_store(spark, folder).select("ip", "detection_time"))
         if with_log:
             log = (tables.detection_log(spark, folder) if log_path is None
-                   else read_log(spark, log_path))
+                   else detector.read_log_between(spark, log_path, since, until))
             parts.append(log.select("ip", "detection_time"))
         out = parts[0]
         for p in parts[1:]:

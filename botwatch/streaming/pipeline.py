@@ -64,22 +64,23 @@ def start_click_table(decoded: DataFrame, table: str, quarantine: str, checkpoin
     return sinks.start(decoded, sink, checkpoint, "append", trigger)
 
 
-def history_labeller(ban_rows: Callable[[SparkSession], DataFrame], ban_seconds: int = 600):
+def history_labeller(ban_rows: Callable[[SparkSession, int, int], DataFrame],
+                     ban_seconds: int = 600):
     """Label events true when a ban covered their time (point in time).
 
-    ``ban_rows`` returns the current ``ip, detection_time`` rows; it is
-    called inside every micro-batch so the batch sees the bans committed
-    up to then.  Only detections that can cover the batch's events, those
-    in ``(oldest event - ban, newest event]``, are read: the range filter
-    reaches the log's Parquet scan, so a batch never rereads the whole
-    history.
+    ``ban_rows(spark, since, until)`` returns the current ``ip,
+    detection_time`` rows, at least those in ``(since, until]`` (epoch
+    seconds); it is called inside every micro-batch so the batch sees the
+    bans committed up to then.  Only detections that can cover the
+    batch's events, those in ``(oldest event - ban, newest event]``, are
+    asked for and kept, so a batch never rereads the whole history.
     """
     def label(events: DataFrame) -> DataFrame:
         span = events.agg(F.min("event_seconds").alias("lo"), F.max("event_seconds").alias("hi"))
         lo, hi = span.collect()[0]
         if lo is None:
             return events.withColumn("is_bot", F.lit(False))
-        rows = bans.detections_of(ban_rows(events.sparkSession))
+        rows = bans.detections_of(ban_rows(events.sparkSession, lo - ban_seconds, hi))
         rows = rows.where((F.col("detection_time") > F.timestamp_seconds(F.lit(lo - ban_seconds)))
                           & (F.col("detection_time") <= F.timestamp_seconds(F.lit(hi))))
         episodes = bans.ban_episodes(rows, ban_seconds)
@@ -87,7 +88,8 @@ def history_labeller(ban_rows: Callable[[SparkSession], DataFrame], ban_seconds:
     return label
 
 
-def snapshot_labeller(ban_rows: Callable[[SparkSession], DataFrame], ban_seconds: int = 600):
+def snapshot_labeller(ban_rows: Callable[[SparkSession, int, int], DataFrame],
+                      ban_seconds: int = 600):
     """Label events true when their address is banned at the batch's newest event time.
 
     This is how a live archive labels: against the ban list as it stands
@@ -98,7 +100,8 @@ def snapshot_labeller(ban_rows: Callable[[SparkSession], DataFrame], ban_seconds
         if newest is None:
             return events.withColumn("is_bot", F.lit(False))
         as_of = F.timestamp_seconds(F.lit(newest))
-        listed = bans.banned_ips(bans.detections_of(ban_rows(events.sparkSession)), as_of, ban_seconds)
+        rows = ban_rows(events.sparkSession, newest - ban_seconds, newest)
+        listed = bans.banned_ips(bans.detections_of(rows), as_of, ban_seconds)
         listed = listed.select(F.col("ip").alias("_ban_ip"))
         joined = events.join(listed, events["ip"] == listed["_ban_ip"], "left")
         return joined.withColumn("is_bot", F.col("_ban_ip").isNotNull()).drop("_ban_ip")
