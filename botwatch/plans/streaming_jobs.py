@@ -112,7 +112,8 @@ def _panel(spark: SparkSession, folder: str, job: str, build, keys: list[str]) -
                           "update"))
     written = sinks.read_sink(spark, paths.table(job))
     if written is None:
-        return build(accepted(decode.decode_topic(tables.click_topic(spark, folder).limit(0))))
+        empty = tables.click_topic(spark, folder).where(F.lit(False))
+        return build(accepted(decode.decode_topic(empty)))
     return sinks.latest_per_key(written, keys).drop("batch_id")
 
 
