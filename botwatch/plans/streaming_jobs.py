@@ -39,6 +39,14 @@ class RunPaths:
         return f"{self.root}/checkpoints/{name}"
 
 
+# A landed click table after its position columns: the click, its UTC
+# event date and the micro-batch that wrote it.
+CLICK_TABLE = ("event_time timestamp, category_id int, ip string, event_type string, "
+               "event_date date, batch_id bigint")
+ARCHIVE_TABLE = ("id string, type string, ip string, is_bot boolean, time bigint, "
+                 "category_id int, event_date date, batch_id bigint")
+
+
 def new_run(spark: SparkSession, job: str) -> RunPaths:
     return RunPaths(run_dir(spark, job))
 
@@ -110,10 +118,9 @@ def _panel(spark: SparkSession, folder: str, job: str, build, keys: list[str]) -
     panel = build(accepted(decoded_topic_stream(spark, folder)))
     sinks.run(sinks.start(panel, sinks.batch_sink(paths.table(job)), paths.checkpoint(job),
                           "update"))
-    written = sinks.read_sink(spark, paths.table(job))
-    if written is None:
-        empty = tables.click_topic(spark, folder).where(F.lit(False))
-        return build(accepted(decode.decode_topic(empty)))
+    empty = build(accepted(decode.decode_topic(tables.click_topic(spark, folder).where(F.lit(False)))))
+    schema = empty.schema.add("batch_id", "long")
+    written = sinks.read_sink(spark, paths.table(job), schema)
     return sinks.latest_per_key(written, keys).drop("batch_id")
 
 
@@ -154,9 +161,7 @@ def _closed_episodes(spark: SparkSession, folder: str, job: str) -> DataFrame:
     episodes = stream_bans.closed_episodes(log, 600, 600)
     sinks.run(sinks.start(episodes, sinks.batch_sink(paths.table("episodes")),
                           paths.checkpoint("episodes"), "append"))
-    written = sinks.read_sink(spark, paths.table("episodes"))
-    if written is None:
-        return spark.createDataFrame([], stream_bans.EPISODE_OUTPUT)
+    written = sinks.read_sink(spark, paths.table("episodes"), stream_bans.EPISODE_TABLE)
     return written.drop("batch_id")
 
 
@@ -177,8 +182,8 @@ def topic_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     paths = new_run(spark, "topic_ingest_stream")
     sinks.run(pipeline.start_click_table(decoded_topic_stream(spark, folder), paths.table("clicks"),
                                          paths.table("quarantine"), paths.checkpoint("clicks")))
-    return (spark.read.parquet(paths.table("clicks"))
-            .select("partition", "offset", *decode.CLICK_COLUMNS, F.col("event_date").cast("date")))
+    written = sinks.read_sink(spark, paths.table("clicks"), "partition int, offset bigint, " + CLICK_TABLE)
+    return written.select("partition", "offset", *decode.CLICK_COLUMNS, "event_date")
 
 
 def _ban_rows(folder: str, log_path: str | None = None, with_store: bool = True,
@@ -202,7 +207,7 @@ def _ban_rows(folder: str, log_path: str | None = None, with_store: bool = True,
 
 def _read_archive(spark: SparkSession, path: str) -> DataFrame:
     from botwatch.operators.archive import ARCHIVE_COLUMNS
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+    return sinks.read_sink(spark, path, ARCHIVE_TABLE).select(*ARCHIVE_COLUMNS)
 
 
 def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,8 +272,9 @@ def ingest_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths)
     sinks.run(pipeline.start_click_table(decoded, paths.table("clicks"), paths.table("quarantine"),
                                          paths.checkpoint("clicks"), ("file_path", "line_no"),
                                          reject_text="value"))
-    return spark.read.parquet(paths.table("clicks")).select(
-        "file_path", "line_no", *decode.CLICK_COLUMNS)
+    written = sinks.read_sink(spark, paths.table("clicks"),
+                              "file_path string, line_no bigint, " + CLICK_TABLE)
+    return written.select("file_path", "line_no", *decode.CLICK_COLUMNS)
 
 
 def detect_from_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths) -> DataFrame:
@@ -290,9 +296,11 @@ def relay_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths,
     target = target or topic.TopicTarget(mirror_path=paths.table("topic"))
     messages = spool.relay_messages(spool.stream_spool(spark, spool_folder), target.topic)
     sinks.run(topic.publish_stream(messages, target, paths.checkpoint("relay")))
+    schema = "key binary, value binary, topic string, source_file string"
     if target.mirror_path is None:
-        return spark.createDataFrame([], "key binary, value binary, topic string, source_file string")
-    return spark.read.parquet(target.mirror_path).select("key", "value", "topic", "source_file")
+        return spark.createDataFrame([], schema)
+    written = sinks.read_sink(spark, target.mirror_path, schema + ", batch_id bigint")
+    return written.select("key", "value", "topic", "source_file")
 
 
 # SQL statements of the results of the jobs whose output is fixed.  Streams read

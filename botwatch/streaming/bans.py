@@ -24,6 +24,8 @@ from botwatch.settings import BAN_SECONDS
 
 EPISODE_OUTPUT = ("ip string, ban_start timestamp, ban_end timestamp, "
                   "last_detection timestamp, detections long")
+# The episode table as a micro-batch sink stores it.
+EPISODE_TABLE = EPISODE_OUTPUT + ", batch_id long"
 # What the state function emits: times as epoch microseconds, so no value
 # passes through a time zone on its way in or out of Python.
 EPISODE_MICROS = ("ip string, ban_start_us long, ban_end_us long, last_detection_us long, "

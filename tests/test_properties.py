@@ -179,3 +179,35 @@ def test_decoder_follows_the_acceptance_rule(spark, records, spaced):
                 record["unix_time"], record.get("category_id"), record["ip"], record.get("type"))
         else:
             assert i not in got, texts[i]
+
+
+@settings(max_examples=4, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(IPS, st.integers(0, 3000)), min_size=2, max_size=30),
+       parts=st.integers(1, 3))
+def test_stream_episodes_match_batch_episodes(spark, rows, parts):
+    import datetime as dt
+
+    from botwatch.session import run_dir
+    from botwatch.streaming import bans as stream_bans
+    from botwatch.streaming import sinks
+
+    rows = sorted(rows, key=lambda r: r[1])
+    root = run_dir(spark, "episodes-property")
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    size = -(-len(rows) // parts)
+    for k in range(0, len(rows), size):
+        data = [(ip, base + dt.timedelta(seconds=t)) for ip, t in rows[k:k + size]]
+        spark.createDataFrame(data, "ip string, detection_time timestamp").write.mode(
+            "append").parquet(f"{root}/in")
+        stream = spark.readStream.schema("ip string, detection_time timestamp").parquet(f"{root}/in")
+        sinks.use_rocksdb_state(spark)
+        closed = stream_bans.closed_episodes(stream, 600, 600)
+        sinks.run(sinks.start(closed, sinks.batch_sink(f"{root}/out"), f"{root}/ck", "append"))
+    written = sinks.read_sink(spark, f"{root}/out", stream_bans.EPISODE_TABLE)
+    got = sorted((r.ip, seconds(r.ban_start), seconds(r.ban_end), r.detections)
+                 for r in written.collect())
+    # In time order nothing is late; an episode is final once the watermark,
+    # the newest detection less 600 s, reaches its end.
+    watermark = max(t for _, t in rows) - 600
+    assert got == [e for e in brute_episodes(rows) if e[2] <= watermark]

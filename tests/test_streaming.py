@@ -137,3 +137,15 @@ def test_live_app_command_line_backfill(spark, small):
     rejected = spark.read.parquet(f"{root}/out/quarantine").count()
     assert archived + rejected == tables.click_topic(spark, small).count()
     assert read_log(spark, f"{root}/out/detection_log").count() > 0
+
+
+def test_streaming_jobs_on_empty_tables(spark):
+    from botwatch.plans import streaming_jobs as jobs
+    from botwatch.schemas import TABLE_SCHEMAS
+    root = run_dir(spark, "empty-tables")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    for job in (jobs.topic_ingest_stream, jobs.detection_stream, jobs.detection_stream_early,
+                jobs.stream_request_counts, jobs.stream_transitions, jobs.stream_ban_episodes,
+                jobs.stream_releases, jobs.archive_stream, jobs.detect_and_archive_app):
+        assert job(spark, root).count() == 0, job.__name__
