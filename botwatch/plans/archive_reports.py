@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from botwatch.functions.timecols import epoch_seconds
 from botwatch.operators import activity, archive as arch, bans, decode, windows
@@ -75,14 +76,15 @@ def detection_rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 DETECTION_RULE_SWEEP_SQL = """
 WITH e AS (SELECT ip, time, type FROM click_archive WHERE ip IS NOT NULL AND time IS NOT NULL),
+w AS (SELECT * FROM (VALUES (10), (60)) w(window_seconds)),
 c AS (SELECT w.window_seconds, ip, time - time % w.window_seconds AS s, count(type) AS n
-      FROM e, (VALUES (10), (60)) w(window_seconds) GROUP BY 1, 2, 3),
-r AS (SELECT * FROM (VALUES (10), (20), (50)) l(limit_requests))
-SELECT c.window_seconds::INTEGER AS window_seconds, r.limit_requests::INTEGER AS limit_requests,
-       count(*) FILTER (WHERE n > limit_requests) AS detections,
-       count(DISTINCT ip) FILTER (WHERE n > limit_requests) AS ips,
-       coalesce(sum(n) FILTER (WHERE n > limit_requests), 0)::BIGINT AS bot_requests
-FROM c, r GROUP BY 1, 2
+      FROM e, w GROUP BY 1, 2, 3),
+r AS (SELECT window_seconds, limit_requests FROM w, (VALUES (10), (20), (50)) l(limit_requests))
+SELECT r.window_seconds::INTEGER AS window_seconds, r.limit_requests::INTEGER AS limit_requests,
+       count(c.ip) FILTER (WHERE c.n > r.limit_requests) AS detections,
+       count(DISTINCT c.ip) FILTER (WHERE c.n > r.limit_requests) AS ips,
+       coalesce(sum(c.n) FILTER (WHERE c.n > r.limit_requests), 0)::BIGINT AS bot_requests
+FROM r LEFT JOIN c ON c.window_seconds = r.window_seconds GROUP BY 1, 2
 """
 
 
@@ -265,8 +267,8 @@ def archive_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the archive partitioned by event date; returns the written table."""
     out = run_dir(spark, "archive_by_date")
     arch.write_by_date(arch.with_event_date(tables.click_archive(spark, folder)), out)
-    return (spark.read.parquet(out)
-            .select(*arch.ARCHIVE_COLUMNS, F.col("event_date").cast("date")))
+    schema = T.StructType([*arch.ARCHIVE_ROW.fields, T.StructField("event_date", T.DateType())])
+    return spark.read.schema(schema).parquet(out).select(*arch.ARCHIVE_COLUMNS, "event_date")
 
 
 ARCHIVE_BY_DATE_SQL = """

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from botwatch.operators import activity, decode
 from botwatch.plans.topic_reports import TOPIC_DECODED, TOPIC_DETECTIONS_SQL
@@ -119,7 +120,7 @@ def _panel(spark: SparkSession, folder: str, job: str, build, keys: list[str]) -
     sinks.run(sinks.start(panel, sinks.batch_sink(paths.table(job)), paths.checkpoint(job),
                           "update"))
     empty = build(accepted(decode.decode_topic(tables.click_topic(spark, folder).where(F.lit(False)))))
-    schema = empty.schema.add("batch_id", "long")
+    schema = T.StructType([*empty.schema.fields, T.StructField("batch_id", T.LongType())])
     written = sinks.read_sink(spark, paths.table(job), schema)
     return sinks.latest_per_key(written, keys).drop("batch_id")
 

@@ -61,3 +61,21 @@ def test_jobs_do_not_depend_on_the_session_time_zone(spark, small, job, sql):
         spark.conf.set(zone, before)
     expected = compare.duckdb_rows(sql, small, df.columns)
     assert got == expected, compare.diff(got, expected)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark):
+    from botwatch.schemas import TABLE_SCHEMAS
+    from botwatch.session import run_dir
+    root = run_dir(spark, "empty-tables")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job, sql", JOBS)
+def test_job_matches_sql_on_empty_tables(spark, empty_tables, job, sql):
+    df = job(spark, empty_tables)
+    got = compare.spark_rows(df)
+    expected = compare.duckdb_rows(sql, empty_tables, df.columns)
+    assert got == expected, compare.diff(got, expected)
