@@ -115,15 +115,20 @@ def late_drops(decoded_topic: DataFrame, lateness_seconds: int = 600, batch_seco
     the batches before ``k`` minus the lateness; an accepted record is
     dropped when its window ends at or before that watermark.  Batch
     maxima form a small table (one row per batch) whose prefix maximum is
-    attached to the records by a join on the batch number.
+    attached to the records by a join on the batch number.  The decoded
+    columns are materialised once, so the topic is parsed once.
 
     ``decoded_topic`` must keep ``timestamp``.  Output: ``ip, window_start,
     dropped, dropped_requests``.
     """
     b_us = batch_seconds * MICROS
+    shared_dir(decoded_topic.sparkSession)
+    # The few decoded columns both branches need are written once (a
+    # reliable checkpoint), so the payloads are parsed once.
     rows = (decoded_topic.where("accepted")
-            .withColumn("_k", F.floor(micros("timestamp") / b_us))
-            .withColumn("_t", F.unix_seconds("event_time")))
+            .select("ip", "event_type", F.floor(micros("timestamp") / b_us).alias("_k"),
+                    F.unix_seconds("event_time").alias("_t"))
+            .checkpoint())
     per_batch = rows.groupBy("_k").agg(F.max("_t").alias("_m"))
     before = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("_k", (F.max("_m").over(before) - lateness_seconds).alias("_wm"))
