@@ -117,7 +117,6 @@ def test_archive_pipelines(spark, small, job, ban_sql):
     assert len({r.id for r in rows}) == len(rows)
     assert archive_without_ids(out) == Counter(duck(small, ARCHIVED))
     if ban_sql is None:
-        ban_sql = topic_reports.TOPIC_DETECTIONS_SQL + "SELECT ip, detection_time FROM d2"
         ban_sql = ("WITH d2 AS (" + topic_reports.TOPIC_DETECTIONS_SQL + ") "
                    "SELECT ip, detection_time FROM d2")
     expected = Counter(duck(small, f"""
