@@ -30,8 +30,11 @@ THRESHOLD_PERCENT = 75
 
 PLACES = 64
 TREES = 10
-LEAF_SETS = 256
-MAX_LEVELS = 12
+LEAF_SETS = 512
+
+# Sets that are still together after so many levels are mostly near-duplicates
+# of each other, which further levels would not part.
+MAX_LEVELS = 4
 
 # Sets that agree in fewer places are not compared in full: at the threshold,
 # about one pair in a hundred thousand agrees in less than half of them.
@@ -98,8 +101,9 @@ def _children(node: pd.Series, minima: pd.Series) -> pd.Series:
 def _leaves(sets: DataFrame, trees: int, leaf_sets: int) -> DataFrame:
     """``node, set`` for all nodes that are small enough to be compared.
 
-    A group that no level can split (all its samples agree) is dealt into
-    blocks that share one of its sets, so no node is ever large.
+    A node that is still large after the last level is dealt into blocks
+    that share one of its sets, so no node is ever large.  Each tree deals
+    differently.
     """
     spark, folder = sets.sparkSession, run_dir(sets.sparkSession, "paths")
     roots = F.explode(F.array(*(F.lit(tree).cast("long") for tree in range(trees))))
@@ -185,11 +189,11 @@ def _linked(clusters: DataFrame, sets: DataFrame, docs: DataFrame, threshold: in
 
 
 def _edges(full: dict[bytes, tuple[int, np.ndarray]], threshold: int) -> list[tuple]:
-    """Links between sets, as many as it takes to join all that are connected."""
+    """Groups of sets that links connect, as edges from each member to the first."""
+    full = dict(sorted(full.items(), key=lambda item: (item[1][0] or 0, item[0])))
     names, ids, runs = list(full), [d for d, _ in full.values()], [r for _, r in full.values()]
     sizes = np.array([len(r) for r in runs])
     part = np.arange(len(runs))
-    edges = []
     for i in range(len(runs) - 1):
         others = np.flatnonzero(part[i + 1:] != part[i]) + i + 1
         if not len(others):
@@ -199,10 +203,8 @@ def _edges(full: dict[bytes, tuple[int, np.ndarray]], threshold: int) -> list[tu
         starts = np.concatenate([[0], np.cumsum(sizes[others])[:-1]])
         shared = np.add.reduceat((runs[i][at] == flat).astype(np.int64), starts)
         for j in others[100 * shared >= threshold * (sizes[i] + sizes[others] - shared)]:
-            if part[j] != part[i]:
-                part[part == part[j]] = part[i]
-                edges.append((ids[i], names[i], ids[j], names[j]))
-    return edges
+            part[(part == part[j]) | (part == part[i])] = min(part[i], part[j])
+    return [(ids[i], names[i], ids[j], names[j]) for j, i in enumerate(part) if i != j]
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT, trees: int = TREES,
