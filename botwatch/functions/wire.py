@@ -8,10 +8,12 @@ A record is accepted when its text is exactly one JSON object in which
 * ``type`` is absent, null, or a string.
 
 Other keys are ignored.  Text is kept exactly: no trimming, case folding or
-Unicode normalisation.  The text is parsed once into a VARIANT with
+Unicode normalisation.  The text is parsed into a VARIANT with
 ``try_parse_json`` (invalid JSON gives null instead of failing the job);
 the JSON type of each field is then read from the variant, so a quoted
-number or a numeric address is rejected rather than coerced.
+number or a numeric address is rejected rather than coerced.  The parser
+stops after the first value, so the text is parsed inside an object and
+inside an array: text after the value breaks at least one of them.
 """
 
 from __future__ import annotations
@@ -44,15 +46,17 @@ def parse_wire(df: DataFrame, text: str = "value_text") -> DataFrame:
     """
     t = F.col(text)
     trimmed = F.btrim(t, F.lit(JSON_BLANKS))
-    parsed = df.withColumn("_wire", F.try_parse_json(t))
+    inside = F.try_parse_json(F.concat(F.lit('{"record":'), t, F.lit(',"end":1}')))
+    parsed = df.withColumn("_wire", F.variant_get(inside, "$.record", "variant"))
     v = F.col("_wire")
+    alone = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",1]"))).isNotNull()
     ut_type, ip_type = _field_type(v, "unix_time"), _field_type(v, "ip")
     cat_type, type_type = _field_type(v, "category_id"), _field_type(v, "type")
     unix_time = F.try_variant_get(v, "$.unix_time", "bigint")
     category = F.try_variant_get(v, "$.category_id", "bigint")
     reason = (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty payload"))
-        .when(v.isNull() | ~trimmed.startswith("{") | ~trimmed.endswith("}"),
+        .when(v.isNull() | ~trimmed.startswith("{") | ~trimmed.endswith("}") | ~alone,
               F.lit("not one JSON object"))
         .when((ut_type != "BIGINT") | ut_type.isNull()
               | ~unix_time.between(MIN_UNIX_TIME, MAX_UNIX_TIME),

@@ -230,13 +230,14 @@ def category_outliers(events: DataFrame, min_requests: int = 20, min_share: floa
     ``min_requests`` requests is reported for a category when that category
     holds at least ``min_share`` of its requests and at least ``min_lift``
     times the category's share of all requests in the bucket.  Requests
+    without a category count in both totals but are never reported.  They
     are totalled per bucket, address and category first (a map-side
     combine); the address totals come from a window over those few rows per
     address, and the site-wide shares from a table of buckets by
     categories.  Output: ``hour_start, category_id, ip, requests,
     ip_requests, ip_share, site_share``.
     """
-    requests = events.where(F.col("event_type").isNotNull() & F.col("category_id").isNotNull())
+    requests = events.where(F.col("event_type").isNotNull())
     cells = (requests.groupBy(floor_to("event_seconds", bucket_seconds).alias("_h"), "ip",
                               "category_id")
              .agg(F.count(F.lit(1)).alias("requests")))

@@ -27,27 +27,13 @@ def payload_text(topic: DataFrame) -> DataFrame:
     return topic.select("partition", "offset", F.col("value").cast("string").alias("value_text"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over all task slots when its source has fewer splits.
-
-    Decoding is CPU-bound.  A large source already has many more splits
-    than slots and is left alone (no shuffle); a small one, such as a
-    single Parquet row group, is dealt round-robin to every slot first.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def decode_topic(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every bus record; adds the wire fields and the event time.
 
     Output: ``partition, offset, *keep, value_text, accepted, reject_reason,
     unix_time, event_time, category_id, ip, event_type``.
     """
-    text = spread(topic).select("partition", "offset", *keep,
-                                F.col("value").cast("string").alias("value_text"))
+    text = topic.select("partition", "offset", *keep, F.col("value").cast("string").alias("value_text"))
     return _with_event_time(parse_wire(text, "value_text"))
 
 
@@ -56,7 +42,7 @@ def decode_spool(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     The stored ``value`` is kept unchanged for the reject side.
     """
-    text = spread(lines).select("file_path", "line_no", *keep, "value",
+    text = lines.select("file_path", "line_no", *keep, "value",
                         strip_one_cr(F.col("value")).alias("value_text"))
     return _with_event_time(parse_wire(text, "value_text"))
 

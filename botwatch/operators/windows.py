@@ -175,3 +175,20 @@ def distinct_ips_hourly(events: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count("event_type").alias("requests"),
                  F.approx_count_distinct("ip", rsd).alias("distinct_ips"))
             .select(to_ts("hour").alias("hour_start"), "rows", "requests", "distinct_ips"))
+
+
+def compare_detections(first: DataFrame, second: DataFrame, first_name: str, second_name: str) -> DataFrame:
+    """Per UTC hour, how many detections two sources share and which only one has.
+
+    Detections match when address and window are equal.  Output:
+    ``hour_start, <first>_detections, <second>_detections, found_in_both,
+    <first>_only, <second>_only``.
+    """
+    key = ["ip", "window_start", "window_end"]
+    sides = [side.select(*key, F.lit(1).alias(mark)) for side, mark in ((first, "_a"), (second, "_b"))]
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("window_start") / 3600) * 3600)
+    a, b, both = F.count("_a"), F.count("_b"), F.count(F.col("_a") + F.col("_b"))
+    return (sides[0].join(sides[1], key, "full").groupBy(hour.alias("hour_start"))
+            .agg(a.alias(f"{first_name}_detections"), b.alias(f"{second_name}_detections"),
+                 both.alias("found_in_both"), (a - both).alias(f"{first_name}_only"),
+                 (b - both).alias(f"{second_name}_only")))

@@ -330,7 +330,7 @@ def category_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 CATEGORY_RATE_OUTLIERS_SQL = """
 WITH c AS (SELECT time - time % 3600 AS h, ip, category_id, count(*) AS requests FROM click_archive
-           WHERE ip IS NOT NULL AND time IS NOT NULL AND type IS NOT NULL AND category_id IS NOT NULL
+           WHERE ip IS NOT NULL AND time IS NOT NULL AND type IS NOT NULL
            GROUP BY ALL),
 i AS (SELECT *, sum(requests) OVER (PARTITION BY h, ip) AS ip_requests FROM c),
 s AS (SELECT h, category_id, sum(requests) / sum(sum(requests)) OVER (PARTITION BY h) AS site_share

@@ -200,6 +200,27 @@ FROM c GROUP BY ip, t - t % 10 HAVING count(event_type) > 20
 """
 
 
+def detection_coverage_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, detections found on the topic, in the spool files that feed it, and in both."""
+    rule = DetectionRule(10, limit=20)
+    spool = decode.events_from_clicks(decode.spool_clicks(tables.relayed_spool_lines(spark, folder)))
+    return windows.compare_detections(windows.detect_bots(_topic_events(spark, folder), rule),
+                                      windows.detect_bots(spool, rule), "topic", "spool")
+
+
+DETECTION_COVERAGE_BY_SOURCE_SQL = TOPIC_DECODED + """,
+on_topic AS (SELECT ip, epoch(event_time)::BIGINT // 10 * 10 AS w FROM d WHERE accepted
+      GROUP BY ALL HAVING count(event_type) > 20),
+in_spool AS (""" + SPOOL_DECODED.replace("FROM spool_lines", "FROM relayed_spool_lines") + """
+      SELECT ip, epoch(event_time)::BIGINT // 10 * 10 AS w FROM d WHERE accepted
+      GROUP BY ALL HAVING count(event_type) > 20)
+SELECT to_timestamp(coalesce(on_topic.w, in_spool.w) // 3600 * 3600) AS hour_start, count(on_topic.w) AS topic_detections,
+       count(in_spool.w) AS spool_detections, count(on_topic.w + in_spool.w) AS found_in_both,
+       count(on_topic.w) - count(on_topic.w + in_spool.w) AS topic_only, count(in_spool.w) - count(on_topic.w + in_spool.w) AS spool_only
+FROM on_topic FULL JOIN in_spool USING (ip, w) GROUP BY ALL
+"""
+
+
 def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Records a 10-minute watermark drops when the topic arrives in one-minute batches."""
     return ingest.late_drops(decode.decode_topic(_topic(spark, folder), keep=("timestamp",)), 600, 60, 10)

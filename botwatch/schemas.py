@@ -52,6 +52,7 @@ BAN_STORE = T.StructType([
 TABLE_SCHEMAS = {
     "click_topic": TOPIC_RECORD,
     "spool_lines": SPOOL_LINE,
+    "relayed_spool_lines": SPOOL_LINE,
     "click_archive": ARCHIVE_ROW,
     "detection_log": DETECTION_LOG,
     "ban_store": BAN_STORE,

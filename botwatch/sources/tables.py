@@ -32,6 +32,10 @@ def spool_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "spool_lines")
 
 
+def relayed_spool_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "relayed_spool_lines")
+
+
 def click_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "click_archive")
 

@@ -66,21 +66,24 @@ def publish(messages: DataFrame, target: TopicTarget) -> None:
         _as_messages(messages, target.topic).write.mode("append").parquet(target.mirror_path)
 
 
-def publish_stream(messages: DataFrame, target: TopicTarget, checkpoint: str):
+def publish_stream(messages: DataFrame, target: TopicTarget, checkpoint: str,
+                   trigger: dict | None = None):
     """Continuously publish a streaming frame of messages; returns the query.
 
     The checkpoint records which inputs were published, so each input is
     published once per successful batch; a batch is committed only after
     all of its messages were written.  A mirror folder is written through
     the micro-batch sink, which replaces a retried batch's rows instead of
-    adding them again.
+    adding them again.  Without a ``trigger``, what the source holds is
+    published and the query ends.
     """
     if target.servers:
         writer = (messages.select("key", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", target.servers)
                   .option("topic", target.topic))
-        return writer.option("checkpointLocation", checkpoint).start()
+        return (writer.option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
     from botwatch.streaming import sinks
     sink = sinks.batch_sink(target.mirror_path,
                             transform=lambda batch: _as_messages(batch, target.topic))
-    return sinks.start(messages, sink, checkpoint, "append")
+    return sinks.start(messages, sink, checkpoint, "append", trigger)

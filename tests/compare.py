@@ -12,7 +12,8 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-TABLE_NAMES = ("click_topic", "spool_lines", "click_archive", "detection_log", "ban_store")
+TABLE_NAMES = ("click_topic", "spool_lines", "click_archive", "detection_log", "ban_store",
+               "relayed_spool_lines")
 
 
 def _norm(v):

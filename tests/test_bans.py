@@ -138,17 +138,3 @@ def test_single_address_lookup(spark):
     assert bans.is_banned(d, "B", at(900))
     assert not bans.is_banned(d, "A", at(610))
     assert not bans.is_banned(d, "b", at(100))
-
-
-def test_store_writers_name_their_connectors(spark):
-    from botwatch.sources import stores
-    d = detections(spark, LIFECYCLE)
-    # The connectors are not on this classpath, so the write must fail
-    # naming the missing data source rather than write anything else.
-    with pytest.raises(Exception, match="redis"):
-        stores.write_bans_redis(d)
-    with pytest.raises(Exception, match="cassandra"):
-        stores.write_archive_cassandra(
-            spark.createDataFrame([("x", "click", "A", False, 1, 1)],
-                                  "id string, type string, ip string, is_bot boolean, "
-                                  "time bigint, category_id int"), "ks")

@@ -11,7 +11,7 @@ from botwatch.operators import archive, decode
 from botwatch.schemas import SPOOL_LINE, TOPIC_RECORD
 
 # Made-up wire records for the test, each with the outcome it must get.
-GOOD = '{"unix_time": 1562828422, "category_id": 1000, "ip": "172.10.0.57", "type": "click"}'
+GOOD = '{"ip": "198.51.100.23", "type": "view", "unix_time": 1704103384, "category_id": 42}'
 CASES = [
     (GOOD, True),
     ('{"type":"view","ip":"10.0.0.1","unix_time":1,"ua":"x","category_id":7}', True),
@@ -33,6 +33,11 @@ CASES = [
     ('{"unix_time": 5, "ip": "10.0.0.1"', False),
     ('xx{"unix_time": 5, "ip": "10.0.0.1"}', False),
     ('﻿{"unix_time": 5, "ip": "10.0.0.1"}', False),
+    (GOOD + GOOD, False),
+    (GOOD + " x}", False),
+    (GOOD + ",}", False),
+    (GOOD + '] {}', False),
+    (GOOD + ',"end":{}', False),
     ("null", False),
     ("[]", False),
     ('[{"unix_time": 5, "ip": "10.0.0.1"}]', False),
@@ -49,9 +54,9 @@ def topic_frame(spark, payloads):
 
 def test_sample_record_keeps_seconds(spark):
     row = decode.topic_clicks(topic_frame(spark, [GOOD])).collect()[0]
-    assert (row.ip, row.category_id, row.event_type) == ("172.10.0.57", 1000, "click")
+    assert (row.ip, row.category_id, row.event_type) == ("198.51.100.23", 42, "view")
     assert row.event_time.replace(tzinfo=dt.timezone.utc) == dt.datetime(
-        2019, 7, 11, 7, 0, 22, tzinfo=dt.timezone.utc)
+        2024, 1, 1, 10, 3, 4, tzinfo=dt.timezone.utc)
 
 
 def test_accept_and_reject_split_every_record(spark):

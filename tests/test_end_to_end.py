@@ -1,8 +1,8 @@
 """End to end on simulated traffic: calm traffic bans nobody, a burst bans every bot.
 
 Both profiles have 1,000 users sending one request a second and 20 bots,
-over seconds 0 to 299 after T0.  Users live under 172.10/16 and bots under
-172.20/16.  In the calm profile a bot sends one request every other
+over seconds 0 to 299 after T0.  Users have addresses in 2001:db8:a::/48, bots in
+2001:db8:b::/48.  In the calm profile a bot sends one request every other
 second; in the burst profile three every second.
 """
 
@@ -17,14 +17,15 @@ from botwatch.settings import DetectionRule
 from helpers import T0, seconds
 
 
-def address(prefix: str, n):
-    return F.format_string(f"{prefix}.%d.%d", (n / 255).cast("int"), n % 255)
+def address(group: str, n):
+    """An IPv6 documentation address: the group, then the number."""
+    return F.concat(F.lit(f"2001:db8:{group}::"), F.lower(F.hex(n)))
 
 
 def traffic(spark, bot_pace: str):
     ids = spark.range(300_000)
     user, t = F.col("id") % 1000, (F.col("id") / 1000).cast("long")
-    users = ids.select(address("172.10", user).alias("ip"), (t + T0).alias("event_seconds"),
+    users = ids.select(address("a", user).alias("ip"), (t + T0).alias("event_seconds"),
                        (1000 + (user * 7 + t) % 10).cast("int").alias("category_id"),
                        F.when((user + t) % 4 == 0, "click").otherwise("view").alias("event_type"))
     if bot_pace == "calm":
@@ -32,7 +33,7 @@ def traffic(spark, bot_pace: str):
     else:
         rows, bot, bt = 20 * 900, F.col("id") % 20, (F.col("id") / 60).cast("long")
     bots = spark.range(rows).select(
-        address("172.20", bot).alias("ip"), (bt + T0).alias("event_seconds"),
+        address("b", bot).alias("ip"), (bt + T0).alias("event_seconds"),
         (1000 + (bot + bt) % 20).cast("int").alias("category_id"),
         F.when((bot + bt) % 4 != 0, "click").otherwise("view").alias("event_type"))
     return users.unionByName(bots)
@@ -52,7 +53,7 @@ def test_burst_traffic_bans_exactly_the_bots(spark):
     found = windows.detect_bots(events, DetectionRule())
     rows = found.collect()
     assert len(rows) == 600
-    assert {r.ip for r in rows} == {f"172.20.0.{i}" for i in range(20)}
+    assert {r.ip for r in rows} == {f"2001:db8:b::{i:x}" for i in range(20)}
     episodes = bans.ban_episodes(found.select("ip", "detection_time")).collect()
     assert len(episodes) == 20
     assert {(seconds(r.ban_start), seconds(r.ban_end)) for r in episodes} == {(10, 900)}

@@ -13,9 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from botwatch.operators import decode
-from botwatch.plans import archive_reports, compare, streaming_jobs, topic_reports
+from botwatch.plans import archive_reports, streaming_jobs, topic_reports
 from botwatch.sources import tables
 
+import compare
+
 FOLDERS = ["small", "odd"]
 
 

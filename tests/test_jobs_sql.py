@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import pytest
 
-from botwatch.plans import archive_reports, ban_reports, compare, streaming_jobs, topic_reports
+from botwatch.plans import archive_reports, ban_reports, streaming_jobs, topic_reports
+
+import compare
 
 MODULES = (archive_reports, ban_reports, topic_reports, streaming_jobs)
 
