@@ -50,18 +50,20 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(runs: DataFrame) -> DataFrame:
-    """Lines that share one of their first runs, by hash, with another line."""
-    first = runs.select("at", F.explode(F.slice("runs", 1, F.floor(F.size("runs") / 4).cast("int") + 1)).alias("run"))
-    return (first.withColumn("lines", F.count("*").over(Window.partitionBy("run")))
-            .where("lines > 1").select("at").distinct())
+    """Places of lines that share one of their first runs, by hash, with a line of similar length."""
+    n = F.size("runs")
+    first = runs.select("at", n.alias("n"), F.explode(F.slice("runs", 1, F.floor(n / 4).cast("int") + 1)).alias("run"))
+    order = Window.partitionBy("run").orderBy("n")
+    # The nearest lengths are the lines before and after.
+    near = (4 * F.lag("n").over(order) >= 3 * F.col("n")) | (4 * F.col("n") >= 3 * F.lead("n").over(order))
+    return first.withColumn("near", near).where("near").select("at").distinct()
 
 
 def _by_rarity(runs: DataFrame) -> DataFrame:
     """``at, n, shared``: each line's runs that occur in other lines, rarest first."""
     each = runs.select("at", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-    counts = each.groupBy("run").agg(F.count("*").alias("lines")).where("lines > 1")
-    return (each.join(counts, "run").groupBy("at", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("lines", "run"))).alias("shared"))
+    return (each.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
+            .groupBy("at", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "run"))).alias("shared"))
             .select("at", "n", F.col("shared.run").alias("shared")))
 
 
@@ -98,8 +100,10 @@ def match_lines(docs: DataFrame) -> DataFrame:
     # One aggregate over one struct: every use below reads the same shuffle.
     distinct = (lines.groupBy("key").agg(F.min(F.struct("at", "line")).alias("first"))
                 .select("key", F.col("first.at").alias("at"), F.col("first.line").alias("line")))
-    runs = distinct.select("at", _runs(F.col("line")).alias("runs"))
-    left = distinct.join(_candidates(runs), "at", "left_semi").select("at", _runs(F.col("line")).alias("runs"))
+    candidates = _candidates(distinct.select("at", _runs(F.col("line")).alias("runs")))
+    # Found by key, the texts of the lines stay where they are.
+    keys = distinct.select("key", "at").join(candidates, "at").select("key")
+    left = distinct.join(keys, "key", "left_semi").select("at", _runs(F.col("line")).alias("runs"))
     _by_rarity(left).write.parquet(f"{folder}/sets")
     pairs = _pairs(spark.read.parquet(f"{folder}/sets"))
     links = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("at"), F.lit(False).alias("later")),
