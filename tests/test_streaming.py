@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from botwatch.plans.streaming_jobs import read_log
 from botwatch.session import run_dir
-from botwatch.settings import DetectionRule
+from botwatch.settings import MAX_UNIX_TIME, DetectionRule
 from botwatch.streaming import bans as stream_bans
 from botwatch.streaming import detector, pipeline, sinks
 
@@ -149,3 +149,16 @@ def test_streaming_jobs_on_empty_tables(spark):
                 jobs.stream_request_counts, jobs.stream_transitions, jobs.stream_ban_episodes,
                 jobs.stream_releases, jobs.archive_stream, jobs.detect_and_archive_app):
         assert job(spark, root).count() == 0, job.__name__
+
+
+def test_log_is_read_for_any_range_of_event_times(spark, tmp_path):
+    path = str(tmp_path / "log")
+    assert detector.read_log_between(spark, path, -600, MAX_UNIX_TIME).count() == 0
+    days = [0, 86_400, 1_704_067_200]
+    rows = spark.createDataFrame([(t + 10,) for t in days], "t bigint").selectExpr(
+        "'a' AS ip", "timestamp_seconds(t - 10) AS window_start", "timestamp_seconds(t) AS window_end",
+        "21L AS events_count", "timestamp_seconds(t) AS detection_time",
+        "CAST(timestamp_seconds(t) AS date) AS detection_date", "0L AS batch_id")
+    rows.write.partitionBy("detection_date", "batch_id").parquet(path)
+    assert detector.read_log_between(spark, path, -600, MAX_UNIX_TIME).count() == 3
+    assert detector.read_log_between(spark, path, 86_400, 90_000).count() == 1
