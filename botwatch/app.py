@@ -68,7 +68,7 @@ def start(records, out: AppTables, rule: DetectionRule = DetectionRule(), emit:
     ``records`` is a function returning a fresh streaming DataFrame of topic
     records each time it is called (one per query).  ``label`` is
     ``history`` (a ban covered the event's time) or ``snapshot`` (the
-    address is banned at the batch's newest event time).
+    address is banned at the batch's median event time).
     """
     def decoded() -> DataFrame:
         return decode.decode_topic(records(), keep=("topic", "timestamp"))

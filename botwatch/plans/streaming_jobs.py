@@ -245,7 +245,7 @@ def live_ban_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Detector and archiver running side by side, as live.
 
     Each archived micro-batch is labelled against the ban list the
-    detector has committed by then, at the batch's newest event time; the
+    detector has committed by then, at the batch's median event time; the
     labels therefore depend on how the two queries interleave.
     """
     paths = new_run(spark, "live_ban_labels")

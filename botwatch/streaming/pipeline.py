@@ -90,17 +90,18 @@ def history_labeller(ban_rows: Callable[[SparkSession, int, int], DataFrame],
 
 def snapshot_labeller(ban_rows: Callable[[SparkSession, int, int], DataFrame],
                       ban_seconds: int = 600):
-    """Label events true when their address is banned at the batch's newest event time.
+    """Label events true when their address is banned at the batch's median event time.
 
     This is how a live archive labels: against the ban list as it stands
-    when the batch is processed.
+    when the batch is processed.  Events with a wrong time, far ahead or
+    far back, don't move the median while they are fewer than the rest.
     """
     def label(events: DataFrame) -> DataFrame:
-        newest = events.agg(F.max("event_seconds").alias("t")).collect()[0]["t"]
-        if newest is None:
+        moment = events.agg(F.percentile_approx("event_seconds", 0.5).alias("t")).collect()[0]["t"]
+        if moment is None:
             return events.withColumn("is_bot", F.lit(False))
-        as_of = F.timestamp_seconds(F.lit(newest))
-        rows = ban_rows(events.sparkSession, newest - ban_seconds, newest)
+        as_of = F.timestamp_seconds(F.lit(moment))
+        rows = ban_rows(events.sparkSession, moment - ban_seconds, moment)
         listed = bans.banned_ips(bans.detections_of(rows), as_of, ban_seconds)
         listed = listed.select(F.col("ip").alias("_ban_ip"))
         joined = events.join(listed, events["ip"] == listed["_ban_ip"], "left")

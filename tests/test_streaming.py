@@ -162,3 +162,18 @@ def test_log_is_read_for_any_range_of_event_times(spark, tmp_path):
     rows.write.partitionBy("detection_date", "batch_id").parquet(path)
     assert detector.read_log_between(spark, path, -600, MAX_UNIX_TIME).count() == 3
     assert detector.read_log_between(spark, path, 86_400, 90_000).count() == 1
+
+
+def test_wrong_event_times_do_not_end_bans(spark):
+    """Two of seven events are dated at the ends of the accepted range."""
+    events = spark.createDataFrame([("A", t) for t in (1000, 1001, 1002, 0, MAX_UNIX_TIME)]
+                                   + [("B", 1000), ("B", 1003)], "ip string, event_seconds bigint")
+    asked = []
+
+    def ban_rows(session, since, until):
+        asked.append((since, until))
+        return session.range(1).select(F.lit("A").alias("ip"), F.timestamp_seconds(F.lit(900)).alias("detection_time"))
+
+    labelled = pipeline.snapshot_labeller(ban_rows, 600)(events).collect()
+    assert len(labelled) == 7 and all(r.is_bot == (r.ip == "A") for r in labelled)
+    assert asked == [(401, 1001)]
