@@ -164,15 +164,17 @@ def ban_timeline(detections: DataFrame, first_minute, minutes: int, step_seconds
     counts an address when one of its bans covers ``m``; each detection is
     spread over the at most ``ban / step`` grid points it covers, and those
     pairs are de-duplicated by the aggregation.  Points without bans are
-    kept with zero counts.  Output: ``minute_start, banned_ips,
-    new_detections``.
+    kept with zero counts.  Detections that reach no step are left out by
+    the scan.  Output: ``minute_start, banned_ips, new_detections``.
     """
     spark = detections.sparkSession
     step_us = step_seconds * MICROS
     start_us = micros(first_minute)
     grid = (spark.range(minutes).select((F.col("id") * step_us).alias("k"))
             .select(F.timestamp_micros(F.col("k") + start_us).alias("minute_start")))
-    d = detections.select("ip", micros("detection_time").alias("d"))
+    in_reach = ((F.col("detection_time") > F.timestamp_micros(start_us - ban_seconds * MICROS))
+                & (F.col("detection_time") < F.timestamp_micros(start_us + minutes * step_us)))
+    d = detections.where(in_reach).select("ip", micros("detection_time").alias("d"))
     first = F.col("d") + F.pmod(-F.col("d"), F.lit(step_us))
     end = F.col("d") + ban_seconds * MICROS - 1
     last = end - F.pmod(end, F.lit(step_us))

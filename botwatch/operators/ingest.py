@@ -41,11 +41,13 @@ def reject_summary(decoded_topic: DataFrame, decoded_spool: DataFrame) -> DataFr
 def repeated_payloads(topic: DataFrame) -> DataFrame:
     """Payloads delivered more than once, compared as exact bytes.
 
-    Output: ``value_text, copies, partitions, first_sent, last_sent``.
+    The few partitions of a topic are gathered as a set, so each payload is
+    shuffled once.  Output: ``value_text, copies, partitions, first_sent,
+    last_sent``.
     """
     return (topic.where(F.col("value").isNotNull()).groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("partition").alias("partitions"),
+                 F.size(F.collect_set("partition")).cast("bigint").alias("partitions"),
                  F.min("timestamp").alias("first_sent"), F.max("timestamp").alias("last_sent"))
             .where(F.col("copies") >= 2)
             .select(F.col("value").cast("string").alias("value_text"), "copies", "partitions",
