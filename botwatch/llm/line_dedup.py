@@ -60,10 +60,14 @@ def _candidates(runs: DataFrame) -> DataFrame:
 
 
 def _by_rarity(runs: DataFrame) -> DataFrame:
-    """``at, n, shared``: each line's runs that occur in other lines, rarest first."""
+    """``at, n, shared``: each line's runs that occur in other lines, rarest first.
+
+    A line of which less than 3/4 occurs in other lines matches none of them and is left out.
+    """
     each = runs.select("at", F.size("runs").alias("n"), F.explode("runs").alias("run"))
     return (each.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
             .groupBy("at", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "run"))).alias("shared"))
+            .where(4 * F.size("shared") >= 3 * F.col("n"))
             .select("at", "n", F.col("shared.run").alias("shared")))
 
 
