@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch.functions.timecols import epoch_seconds
-from botwatch.operators import activity, archive as arch, bans, decode, windows
+from botwatch.operators import activity, archive as arch, bans, behaviour, decode, visits, windows
 from botwatch.session import run_dir
 from botwatch.settings import DetectionRule
 from botwatch.sources import spool, tables
 
 REPORT_TIME = "2024-05-06T00:00:00"
+SCORE_FROM = "2024-05-05T22:00:00"
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,3 +341,33 @@ SELECT to_timestamp(i.h) AS hour_start, i.category_id, ip, requests, ip_requests
 FROM i JOIN s USING (h, category_id)
 WHERE ip_requests >= 20 AND requests / ip_requests >= 0.5 AND requests / ip_requests >= site_share * 3.0
 """
+
+
+def address_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's visits, parted by pauses of more than ten minutes."""
+    return visits.visits(_events(spark, folder), 600)
+
+
+ADDRESS_VISITS_SQL = """
+WITH e AS (SELECT ip, time, type, category_id FROM click_archive WHERE ip IS NOT NULL AND time IS NOT NULL),
+g AS (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY ip ORDER BY time) <= 600 THEN 0 ELSE 1 END AS starts FROM e),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY time ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT ip, to_timestamp(min(time)) AS visit_start, to_timestamp(max(time)) AS visit_end, count(*) AS events,
+       count(type) AS requests, count(*) FILTER (WHERE type = 'click') AS clicks,
+       count(DISTINCT category_id) AS categories,
+       first(category_id ORDER BY time, category_id) FILTER (WHERE category_id IS NOT NULL) AS entry_category,
+       last(category_id ORDER BY time, category_id) FILTER (WHERE category_id IS NOT NULL) AS exit_category
+FROM v GROUP BY ip, visit
+"""
+
+
+def bot_behaviour_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How bot-like each address active since 22:00 behaves, learnt from the labelled traffic before.
+
+    The model is saved, then read back to score with, as later runs do.
+    """
+    split = epoch_seconds(SCORE_FROM)
+    archive = tables.click_archive(spark, folder).where(F.col("ip").isNotNull() & F.col("time").isNotNull())
+    path = f"{run_dir(spark, 'bot_behaviour_score')}/model"
+    behaviour.learn(archive.where(F.col("time") < split), path)
+    return behaviour.score(archive.where(F.col("time") >= split), path)

@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from botwatch.functions.timecols import epoch_seconds
 from botwatch.operators import activity, decode
 from botwatch.plans.topic_reports import TOPIC_DECODED, TOPIC_DETECTIONS_SQL
 from botwatch.session import run_dir
 from botwatch.settings import DetectionRule
 from botwatch.sources import spool, tables, topic
 from botwatch.streaming import bans as stream_bans
-from botwatch.streaming import detector, panels, pipeline, sinks
+from botwatch.streaming import detector, monitor, panels, pipeline, sinks
 
 RULE = DetectionRule(window_seconds=10, limit=20, lateness_seconds=600)
+MONITOR_TIME = "2024-05-06T02:00:00"
 
 
 @dataclass(frozen=True)
@@ -263,6 +265,16 @@ def live_ban_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _read_archive(spark, paths.table("archive"))
 
 
+def live_traffic_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Bans, click rates and transitions of the last ten minutes, as the live monitor keeps them."""
+    paths = new_run(spark, "live_traffic_monitor")
+    decoded = decoded_topic_stream(spark, folder)
+    sinks.run(start_quarantine(decoded, paths.table("quarantine"), paths.checkpoint("quarantine")))
+    sinks.run(monitor.start_monitor(decoded, paths.table("monitor"), paths.checkpoint("monitor"), RULE,
+                                    as_of=epoch_seconds(MONITOR_TIME)))
+    return monitor.report(monitor.read_snapshot(spark, paths.table("monitor")))
+
+
 def ingest_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths) -> DataFrame:
     """Stream a spool folder into a click table with a quarantine of bad lines.
 
@@ -371,3 +383,17 @@ SELECT partition, "offset", event_time, category_id, ip, event_type,
        CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date
 FROM d WHERE accepted
 """
+
+LIVE_TRAFFIC_MONITOR_SQL = TOPIC_DECODED + """,
+c AS (SELECT ip, epoch(event_time)::BIGINT AS t, event_type, category_id FROM d WHERE accepted),
+w AS (SELECT ip, t - t % 10 + 10 AS e FROM c GROUP BY ALL HAVING count(event_type) > 20),
+b AS (SELECT ip, to_timestamp(max(e) + 600) AS banned_until FROM w
+      WHERE e > 1714960800 - 600 AND e <= 1714960800 GROUP BY ip),
+r AS (SELECT ip, count(event_type) AS requests, count(*) FILTER (WHERE event_type = 'click') AS clicks,
+             greatest(count(category_id) - 1, 0) AS transitions
+      FROM c WHERE t >= 1714960800 - 600 AND t < 1714960800 GROUP BY ip)
+SELECT ip, banned_until IS NOT NULL AS is_banned, banned_until, coalesce(requests, 0) AS requests,
+       coalesce(clicks, 0) AS clicks, coalesce(clicks, 0) / 10.0 AS clicks_per_minute,
+       coalesce(transitions, 0) AS transitions
+FROM r FULL JOIN b USING (ip)
+"""

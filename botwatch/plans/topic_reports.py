@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botwatch.functions.timecols import epoch_seconds
-from botwatch.operators import activity, decode, ingest, windows
+from botwatch.operators import activity, decode, ingest, relay, windows
+from botwatch.session import run_dir
 from botwatch.settings import DetectionRule
-from botwatch.sources import tables
+from botwatch.sources import tables, topic
 
 LIVE_REPORT_TIME = "2024-05-06T01:00:00"
 
@@ -234,3 +235,23 @@ w AS (SELECT k, max(mx) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1
 SELECT ip, to_timestamp(t - t % 10) AS window_start, count(*) AS dropped, count(event_type) AS dropped_requests
 FROM b JOIN w USING (k) WHERE t - t % 10 + 10 <= wm GROUP BY ip, t - t % 10
 """
+
+
+def relay_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Spool lines with fewer messages on the topic than copies in the files.
+
+    Every missing copy is also written as a message, ready to be published.
+    """
+    root = run_dir(spark, "relay_loss_report")
+    relay.lost_lines(tables.relayed_spool_lines(spark, folder), _topic(spark, folder)).write.parquet(f"{root}/report")
+    report = spark.read.parquet(f"{root}/report")
+    topic.publish(relay.missing_messages(report), topic.TopicTarget(mirror_path=f"{root}/messages"))
+    return report
+
+
+RELAY_LOSS_REPORT_SQL = """
+WITH l AS (SELECT value, count(*) AS lines, min(file_path) AS first_file FROM relayed_spool_lines GROUP BY value),
+m AS (SELECT value AS payload, count(*) AS n FROM click_topic WHERE value IS NOT NULL GROUP BY value)
+SELECT value, lines, coalesce(n, 0) AS messages, lines - coalesce(n, 0) AS missing, first_file
+FROM l LEFT JOIN m ON encode(value) = payload WHERE lines > coalesce(n, 0)
+"""
