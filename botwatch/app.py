@@ -6,7 +6,8 @@ record shape), then runs side by side:
 * the rate-limit detector, appending detections to the detection log;
 * the archiver, labelling every accepted event against the bans committed
   so far and appending it to the date-partitioned archive;
-* the quarantine of records that cannot be decoded.
+* the quarantine of records that cannot be decoded;
+* the monitor: the current ban list, click rates and category transitions.
 
 Every query keeps its own checkpoint under the tables folder, so a
 restarted job resumes where it stopped, and every sink overwrites the
@@ -28,7 +29,7 @@ from botwatch.operators import decode
 from botwatch.session import apply_settings
 from botwatch.settings import DetectionRule
 from botwatch.sources import tables, topic
-from botwatch.streaming import detector, pipeline, sinks
+from botwatch.streaming import detector, monitor, pipeline, sinks
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,10 @@ class AppTables:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def monitor(self) -> str:
+        return f"{self.root}/monitor"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -63,7 +68,7 @@ def logged_bans(path: str):
 
 def start(records, out: AppTables, rule: DetectionRule = DetectionRule(), emit: str = "early",
           clock: str = "event", label: str = "history", trigger: dict | None = None) -> list:
-    """Start the detector, the archiver and the quarantine; returns their query handles.
+    """Start the detector, the archiver with the quarantine, and the monitor; returns their query handles.
 
     ``records`` is a function returning a fresh streaming DataFrame of topic
     records each time it is called (one per query).  ``label`` is
@@ -82,6 +87,7 @@ def start(records, out: AppTables, rule: DetectionRule = DetectionRule(), emit:
                                 emit, clock, trigger),
         pipeline.start_archiver(decoded(), labeller, out.archive, out.checkpoint("archive"),
                                 out.quarantine, trigger=trigger),
+        monitor.start_monitor(decoded(), out.monitor, out.checkpoint("monitor"), rule, trigger=trigger),
     ]
 
 

@@ -47,8 +47,11 @@ def _read_cells(spark: SparkSession, path: str, since: int, until: int) -> DataF
 
 def ban_list(cells: DataFrame, as_of: int, rule: DetectionRule, ban_seconds: int) -> DataFrame:
     """Addresses banned at ``as_of``, each with its latest detection and the end of its ban."""
-    end = floor_to("event_seconds", rule.window_seconds) + rule.window_seconds
-    return (cells.groupBy("ip", end.alias("end")).agg(F.sum("requests").alias("requests"))
+    first = floor_to("event_seconds", rule.slide) + rule.window_seconds
+    ends = F.array(*(first - rule.slide * i for i in range(-(-rule.window_seconds // rule.slide))))
+    return (cells.select("ip", "event_seconds", "requests", F.explode(ends).alias("end"))
+            .where(F.col("end") > F.col("event_seconds"))
+            .groupBy("ip", "end").agg(F.sum("requests").alias("requests"))
             .where((F.col("requests") > rule.limit) & (F.col("end") > as_of - ban_seconds) & (F.col("end") <= as_of))
             .groupBy("ip").agg(F.max("end").alias("end"))
             .select("ip", to_ts("end").alias("detection_time"), to_ts(F.col("end") + ban_seconds).alias("banned_until")))
@@ -75,11 +78,7 @@ def start_monitor(decoded: DataFrame, root: str, checkpoint: str, rule: Detectio
 
     Snapshots are taken at the latest send time of the micro-batch, which
     no wrong event time can move, or at ``as_of`` (epoch seconds).
-    Windows of ``rule`` must not slide.
     """
-    if rule.slide != rule.window_seconds:
-        raise ValueError("the monitor's windows must not slide")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         now = as_of if as_of is not None else batch.agg(F.max(F.unix_seconds("timestamp")) + 1).first()[0]

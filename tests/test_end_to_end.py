@@ -69,7 +69,7 @@ def test_burst_traffic_through_the_live_app(spark):
     from botwatch.plans.streaming_jobs import read_log
     from botwatch.session import run_dir
     from botwatch.sources import tables
-    from botwatch.streaming import sinks
+    from botwatch.streaming import monitor, sinks
 
     root = run_dir(spark, "burst-app")
     events = traffic(spark, "burst")
@@ -91,3 +91,6 @@ def test_burst_traffic_through_the_live_app(spark):
     reduced = log.groupBy("ip", "window_start").agg(F.max("events_count").alias("n")).collect()
     assert len(reduced) == 600 and {r.n for r in reduced} == {30}
     assert spark.read.parquet(out.archive).count() == 318_000
+    # The traffic ends after the bots' last burst, within their ban.
+    banned = monitor.read_snapshot(spark, out.monitor)["bans"].collect()
+    assert {r.ip for r in banned} == {f"2001:db8:b::{i:x}" for i in range(20)}
