@@ -129,9 +129,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Documents of which nothing but blank lines would be left are dropped;
     those that had no words to begin with stay as they are.
     """
-    found = (match_lines(docs).groupBy(F.col("doc_id").alias("__id"))
-             .agg(F.collect_set(F.when(~F.col("kept"), F.col("line_no"))).alias("__gone"),
-                  F.bool_or("kept").alias("__any")))
+    spark, path = docs.sparkSession, f"{run_dir(docs.sparkSession, 'line_dedup')}/dropped"
+    (match_lines(docs).groupBy(F.col("doc_id").alias("__id"))
+     .agg(F.collect_set(F.when(~F.col("kept"), F.col("line_no"))).alias("__gone"), F.bool_or("kept").alias("__any"))
+     .where(F.size("__gone") > 0).write.parquet(path))
+    # Written first, the list has a known size; if it is small, Spark leaves the texts where they are.
+    found = spark.read.parquet(path)
     text = F.when(F.size("__gone") > 0, F.array_join(F.filter(
         F.split("text", "\n"), lambda line, i: ~F.array_contains("__gone", i)), "\n")).otherwise(F.col("text"))
     return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
