@@ -98,16 +98,16 @@ def _children(node: pd.Series, minima: pd.Series) -> pd.Series:
     return pd.Series([[a, b] if two else [a] for a, b, two in zip(child[0].tolist(), child[1].tolist(), both)])
 
 
-def _leaves(sets: DataFrame, trees: int, leaf_sets: int) -> DataFrame:
-    """``node, set`` for all nodes that are small enough to be compared.
+def _leaves(sets: DataFrame, trees: int, leaf_sets: int) -> tuple[DataFrame, DataFrame | None]:
+    """``node, set`` for all nodes that are small enough to be compared, and for those that stay large.
 
-    A node that is still large after the last level is dealt into blocks
-    that share one of its sets, so no node is ever large.  Each tree deals
-    differently.
+    A node that is still large after the last level is also dealt into
+    blocks that share one of its sets.  They link most of its sets cheaply;
+    ``_open_pairs`` gives the pairs that are then still to be compared.
     """
     spark, folder = sets.sparkSession, run_dir(sets.sparkSession, "paths")
     roots = F.explode(F.array(*(F.lit(tree).cast("long") for tree in range(trees))))
-    parents, leaves = sets.select(roots.alias("node"), "set", "minima"), []
+    parents, leaves, left = sets.select(roots.alias("node"), "set", "minima"), [], None
     for level in range(MAX_LEVELS):
         path = f"{folder}/{level}"
         parents.select(F.explode(_children("node", "minima")).alias("node"), "set").distinct().write.parquet(path)
@@ -121,6 +121,7 @@ def _leaves(sets: DataFrame, trees: int, leaf_sets: int) -> DataFrame:
         if level < MAX_LEVELS - 1:
             parents = rows.select("node", "set").join(sets, "set")
     else:
+        left = rows.select("node", "set")
         blocks = F.ceil(F.col("n") / leaf_sets)
         block = lambda number: F.xxhash64("node", number).alias("node")
         leaves.append(rows.select(block(F.pmod(F.xxhash64("set"), blocks)), "set"))
@@ -129,20 +130,50 @@ def _leaves(sets: DataFrame, trees: int, leaf_sets: int) -> DataFrame:
     every = leaves[0]
     for more in leaves[1:]:
         every = every.unionByName(more)
-    return every
+    return every.withColumn("root", F.xxhash64("set")), left
+
+
+def _open_pairs(nodes: DataFrame, components: DataFrame, leaf_sets: int) -> DataFrame:
+    """``node, set, root``: small nodes in which all sets of a large one meet that no links connect yet.
+
+    The sets outside the largest component of a node are dealt into blocks,
+    and so are those in it.  Each block of the first kind meets every other
+    block in a node of their own.  ``root`` tells the components apart.
+    """
+    spark, folder = nodes.sparkSession, run_dir(nodes.sparkSession, "open_pairs")
+    (nodes.join(components.withColumnRenamed("node", "set"), "set", "left")
+     .select("node", "set", F.xxhash64(F.coalesce("component", "set")).alias("root")).write.parquet(folder))
+    rows = spark.read.schema(f"node bigint, set {SET}, root bigint").parquet(folder)
+    sizes = (rows.groupBy("node", "root").agg(F.count("*").alias("n"))
+             .groupBy("node").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"))
+             .where(F.col("n") > F.col("most.n")))
+    half = max(leaf_sets // 2, 1)
+    outside = F.col("root") != F.col("most.root")
+    n_outside, n_inside = F.ceil((F.col("n") - F.col("most.n")) / half), F.ceil(F.col("most.n") / half)
+    place = F.xxhash64("set")
+    block = F.when(outside, F.pmod(place, n_outside)).otherwise(n_outside + F.pmod(place, n_inside))
+    others = F.sequence(F.lit(0).cast("long"), F.when(outside, n_outside + n_inside).otherwise(n_outside) - 1)
+    return (rows.join(sizes, "node").select("node", "set", "root", block.alias("block"), F.explode(others).alias("other"))
+            .where("block != other")
+            .select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "set", "root"))
 
 
 def _alike(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """``cluster, set``: the sets of a node that agree in enough places, each cluster once."""
+    """``cluster, set``: the sets of a node that agree in enough places, each cluster once.
+
+    Sets with the same ``root`` are linked already and are not compared.
+    """
 
     def clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = []
         for group in _groups(batches, "node"):
             ids = group["set_id"].to_numpy()
+            roots = group["root"].to_numpy()
             values = np.frombuffer(b"".join(group["minima"]), "<u4").reshape(-1, PLACES)
             cluster = np.arange(len(ids))
             for i in range(len(ids) - 1):
-                near = np.flatnonzero((values[i + 1:] == values[i]).mean(axis=1) >= MIN_AGREEMENT) + i + 1
+                near = np.flatnonzero(((values[i + 1:] == values[i]).mean(axis=1) >= MIN_AGREEMENT)
+                                      & (roots[i + 1:] != roots[i])) + i + 1
                 if len(near):
                     joined = np.unique(cluster[[i, *near]])
                     cluster[np.isin(cluster, joined)] = joined[0]
@@ -156,7 +187,7 @@ def _alike(leaves: DataFrame, sets: DataFrame) -> DataFrame:
                 found = []
         yield pd.DataFrame(found, columns=["cluster", "set_id"])
 
-    rows = leaves.join(sets, "set").select("node", "set.set_id", "minima")
+    rows = leaves.join(sets, "set").select("node", "root", "set.set_id", "minima")
     return (rows.repartition("node").sortWithinPartitions("node")
             .mapInPandas(clusters, "cluster binary, set_id binary").distinct())
 
@@ -226,10 +257,20 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT, trees:
      .agg(F.min(F.struct("doc_id", "set_id")).alias("set"), F.first("minima").alias("minima"))
      .select("set", "minima").write.parquet(f"{folder}/sets"))
     sets = spark.read.schema(f"set {SET}, minima binary").parquet(f"{folder}/sets")
-    _alike(_leaves(sets, trees, leaf_sets), sets).write.parquet(f"{folder}/clusters")
-    clusters = spark.read.schema("cluster binary, set_id binary").parquet(f"{folder}/clusters")
-    _linked(clusters, sets, docs, threshold).write.parquet(f"{folder}/links")
-    components = connected_components(spark.read.schema(f"a {SET}, b {SET}").parquet(f"{folder}/links"))
+
+    def links(nodes: DataFrame, name: str) -> DataFrame:
+        _alike(nodes, sets).write.parquet(f"{folder}/{name}_clusters")
+        clusters = spark.read.schema("cluster binary, set_id binary").parquet(f"{folder}/{name}_clusters")
+        _linked(clusters, sets, docs, threshold).write.parquet(f"{folder}/{name}_links")
+        return spark.read.schema(f"a {SET}, b {SET}").parquet(f"{folder}/{name}_links")
+
+    leaves, large = _leaves(sets, trees, leaf_sets)
+    found = links(leaves, "leaf")
+    components = connected_components(found)
+    if large is not None:
+        more = links(_open_pairs(large, components, leaf_sets), "pair")
+        if not more.isEmpty():
+            components = connected_components(found.unionByName(more))
     smallest = (sets.join(components.withColumnRenamed("node", "set"), "set", "left")
                 .select("set.set_id", F.coalesce("component", "set").alias("root")))
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("root.doc_id"))

@@ -59,6 +59,23 @@ def test_near_duplicates(spark, texts, leaf_sets):
     assert wrong == 0 if leaf_sets > len(texts) else wrong <= 0.1 * len(texts)
 
 
+def test_copies_of_one_text_that_differ_from_each_other(spark):
+    # Each copy is linked with the last document only, which joins them all.
+    pick = random.Random(6)
+    base = [f"w{i}" for i in range(204)]
+    copies = []
+    for _ in range(60):
+        copy = base.copy()
+        for place in pick.sample(range(5, 199, 6), 4):
+            copy[place] = f"x{pick.randrange(10 ** 9)}"
+        copies.append(" ".join(copy))
+    docs = [*copies, " ".join(base)]
+    sets = [runs(t) for t in docs]
+    assert all(alike(s, sets[-1]) for s in sets) and sum(alike(a, b) for a, b in itertools.combinations(sets[:-1], 2)) < 200
+    rows = near_dup.near_duplicates(spark.createDataFrame(list(enumerate(docs)), DOCS), leaf_sets=8).collect()
+    assert {r.component_id for r in rows} == {0} and sum(r.kept for r in rows) == 1
+
+
 def test_line_matches(spark, texts):
     rows = line_dedup.match_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
     lines = {(d, i): line for d, t in enumerate(texts) for i, line in enumerate((t or "").split("\n")) if line.strip()}
