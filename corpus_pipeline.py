@@ -14,27 +14,51 @@ from botwatch.llm import jobs, line_dedup, near_dup, packing, perplexity, secret
 from botwatch.session import run_dir
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("__id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+KEY = "__key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row; only rows that are equal throughout share one.
+
+    It is the doc_id, or where rows share a doc_id or have none, the doc_id
+    with hashes of the whole row.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn(KEY, F.col("doc_id"))
+    # Hashes pass over nulls, so where they are counts too.
+    values = [value for c in docs.columns for value in (F.col(c).isNull(), F.col(c))]
+    return docs.withColumn(KEY, F.struct("doc_id", F.xxhash64(*values).alias("h"),
+                                         F.xxhash64(F.lit(1), *values).alias("g")))
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose key is in ``kept``."""
+    keys = kept.select(F.col(KEY).alias("__kept"))
+    return keyed.join(keys, F.col(KEY).eqNullSafe(F.col("__kept")), "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _only(docs, perplexity.apply_rules(jobs.in_batches(docs)).where("kept"))
+    keyed = _keyed(jobs.in_batches(docs))
+    return _only(keyed, perplexity.apply_rules(keyed, key=KEY).where("kept")).drop(KEY)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier line repeats or nearly repeats."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    keyed = _keyed(docs).withColumnsRenamed({"doc_id": "__doc_id", KEY: "doc_id"})
+    kept = line_dedup.drop_repeated_lines(keyed).drop("doc_id").withColumnRenamed("__doc_id", "doc_id")
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    kept = _only(docs, near_dup.near_duplicates(jobs.in_batches(docs)).where("kept"))
-    return kept.dropDuplicates(["doc_id"])
+    keyed = _keyed(jobs.in_batches(docs))
+    number = F.xxhash64(KEY)
+    groups = near_dup.near_duplicates(keyed.select(number.alias("doc_id"), "text"))
+    # In a struct, a null key counts as the smallest.
+    first = (keyed.select(KEY, number.alias("doc_id")).join(groups.select("doc_id", "component_id"), "doc_id")
+             .groupBy("component_id").agg(F.min(F.struct(KEY)).alias("first")).select(f"first.{KEY}"))
+    return _only(keyed, first).dropDuplicates([KEY]).drop(KEY)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,3 +108,25 @@ def test_pipeline_stages(spark, texts, empty):
         assert (rows == 0) == empty
         if number < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
+
+
+def test_pipeline_keeps_documents_without_an_id_of_their_own(spark):
+    pick = random.Random(8)
+    lines = [[" ".join(f"w{pick.randrange(500)}" for _ in range(40)) for _ in range(3)] for _ in range(6)]
+    # The second document repeats a line of the first.
+    lines[1][2] = lines[0][2]
+    ids = [None, None, None, 5, 5, 7]
+    rows = [(i, "\n".join(text), "en", "s", 1) for i, text in zip(ids, lines)]
+    # The same text again, once as an equal row and once under another id.
+    rows += [rows[3], (9, *rows[4][1:])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == columns
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+    # One of the two documents that share a line keeps it.
+    found = sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    want = [[(i or 0, "\n".join(text[:2] if n == short else text)) for n, (i, text) in enumerate(zip(ids, lines))]
+            for short in (0, 1)]
+    assert found in [sorted(w) for w in want]
