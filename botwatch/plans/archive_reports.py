@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch.functions.timecols import epoch_seconds
-from botwatch.operators import activity, archive as arch, bans, behaviour, decode, visits, windows
+from botwatch.operators import (activity, archive as arch, bans, behaviour, billing, bursts, decode, summaries, visits,
+                                windows)
 from botwatch.session import run_dir
 from botwatch.settings import DetectionRule
 from botwatch.sources import spool, tables
@@ -371,3 +372,43 @@ def bot_behaviour_score(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'bot_behaviour_score')}/model"
     behaviour.learn(archive.where(F.col("time") < split), path)
     return behaviour.score(archive.where(F.col("time") >= split), path)
+
+
+def rate_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of more than 20 requests in any 10 seconds, wherever they start."""
+    return bursts.rate_bursts(_events(spark, folder))
+
+
+RATE_BURSTS_SQL = """
+WITH c AS (SELECT ip, time AS t, count(*) AS n FROM click_archive
+           WHERE ip IS NOT NULL AND time IS NOT NULL AND type IS NOT NULL GROUP BY ALL),
+s AS (SELECT ip, t - k AS s, sum(n) AS n FROM c, range(10) r(k) GROUP BY ALL HAVING sum(n) > 20),
+g AS (SELECT *, CASE WHEN s <= lag(s) OVER w + 10 THEN 0 ELSE 1 END AS fresh FROM s WINDOW w AS (PARTITION BY ip ORDER BY s)),
+i AS (SELECT *, sum(fresh) OVER (PARTITION BY ip ORDER BY s) AS burst FROM g),
+b AS (SELECT ip, burst, min(s) AS s, max(s) + 10 AS e, max(n) AS peak FROM i GROUP BY ALL)
+SELECT b.ip, to_timestamp(min(t)) AS burst_start, to_timestamp(max(t)) AS burst_end, sum(n)::BIGINT AS requests,
+       max(peak)::BIGINT AS peak_requests
+FROM b JOIN c ON b.ip = c.ip AND t >= s AND t < e GROUP BY b.ip, burst
+"""
+
+
+def valid_click_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and category, the clicks that can be charged for."""
+    return billing.click_statement(_events(spark, folder))
+
+
+VALID_CLICK_STATEMENT_SQL = """
+WITH e AS (SELECT id, ip, time AS t, type, category_id FROM click_archive WHERE ip IS NOT NULL AND time IS NOT NULL),
+d AS (SELECT ip, t - t % 10 AS s FROM e GROUP BY ALL HAVING count(type) > 20),
+bad AS (SELECT DISTINCT id FROM e JOIN d USING (ip) WHERE t >= s AND t < s + 610)
+SELECT to_timestamp(t - t % 3600) AS hour_start, category_id, count(*) AS clicks,
+       count(*) FILTER (WHERE id NOT IN (FROM bad)) AS valid_clicks
+FROM e WHERE type = 'click' GROUP BY t - t % 3600, category_id
+"""
+
+
+def traffic_range_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic of the last 3 and 6 hours at each hour's end, from stored hourly summaries."""
+    path = f"{run_dir(spark, 'traffic_summaries')}/hours"
+    summaries.write_summaries(summaries.hourly_summaries(_events(spark, folder)), path)
+    return summaries.range_report(summaries.read_summaries(spark, path))

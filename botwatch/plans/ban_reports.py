@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.functions.timecols import epoch_seconds, ts_literal
-from botwatch.operators import activity, bans, decode, labels
+from botwatch.operators import activity, ban_filter, bans, case_files, decode, labels
 from botwatch.session import run_dir
 from botwatch.sources import tables
 
@@ -380,3 +380,26 @@ SELECT e.ip, e.ban_start, e.ban_end, coalesce(t.requests, 0) AS requests,
        t.first_bot - epoch_us(e.ban_start) / 1e6 AS label_lag_seconds
 FROM e LEFT JOIN t ON t.ip = e.ip AND t.ban_start = e.ban_start AND t.ban_end = e.ban_end
 """
+
+
+def ban_case_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the banned addresses did, from an archive kept by address."""
+    path = f"{run_dir(spark, 'archive_by_address')}/archive"
+    case_files.write_by_address(tables.click_archive(spark, folder), path)
+    return case_files.case_histories(case_files.read_by_address(spark, path), tables.ban_store(spark, folder))
+
+
+BAN_CASE_HISTORIES_SQL = """
+SELECT a.*, b.detection_time AS banned_at FROM click_archive a JOIN ban_store b ON a.ip = b.ip
+"""
+
+
+def gatekeeper_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """What a stored filter of the banned addresses says of every archived address."""
+    path = f"{run_dir(spark, 'gatekeeper_filter')}/filter"
+    store = tables.ban_store(spark, folder)
+    ban_filter.write_filter(ban_filter.build_filter(store), path)
+    seen = tables.click_archive(spark, folder).where(F.col("ip").isNotNull()).select("ip").distinct()
+    listed = store.select("ip", F.lit(True).alias("_listed")).distinct()
+    known = seen.join(listed, "ip", "left").select("ip", F.col("_listed").isNotNull().alias("is_banned"))
+    return ban_filter.blocked(known, ban_filter.read_filter(spark, path))

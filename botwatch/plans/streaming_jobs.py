@@ -46,6 +46,7 @@ class RunPaths:
 # event date and the micro-batch that wrote it.
 CLICK_TABLE = ("event_time timestamp, category_id int, ip string, event_type string, "
                "event_date date, batch_id bigint")
+SPOOL_CLICKS = "file_path string, line_no bigint, " + CLICK_TABLE
 ARCHIVE_TABLE = ("id string, type string, ip string, is_bot boolean, time bigint, "
                  "category_id int, event_date date, batch_id bigint")
 
@@ -281,19 +282,27 @@ def ingest_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths)
     Returns the click table: ``file_path, line_no, event_time, category_id,
     ip, event_type``.
     """
-    decoded = decode.decode_spool(spool.stream_spool(spark, spool_folder))
-    sinks.run(pipeline.start_click_table(decoded, paths.table("clicks"), paths.table("quarantine"),
-                                         paths.checkpoint("clicks"), ("file_path", "line_no"),
-                                         reject_text="value"))
-    written = sinks.read_sink(spark, paths.table("clicks"),
-                              "file_path string, line_no bigint, " + CLICK_TABLE)
+    sinks.run(pipeline.start_click_table(
+        spool.stream_spool(spark, spool_folder), paths.table("clicks"), paths.table("quarantine"),
+        paths.checkpoint("clicks"), ("file_path", "line_no"), reject_text="value",
+        prepare=lambda batch: decode.decode_spool(spool.number_lines(batch))))
+    written = sinks.read_sink(spark, paths.table("clicks"), SPOOL_CLICKS)
     return written.select("file_path", "line_no", *decode.CLICK_COLUMNS)
 
 
+def ingest_log(spark: SparkSession, log: str, paths: RunPaths) -> DataFrame:
+    """Load one large log file into a click table, and its bad lines into a quarantine.
+
+    Returns the clicks: ``line_no, event_time, category_id, ip, event_type``.
+    """
+    return ingest_spool_folder(spark, log, paths).drop("file_path")
+
+
 def detect_from_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths) -> DataFrame:
-    """Prompt detection straight from a spool folder; returns the reduced log."""
-    decoded = decode.decode_spool(spool.stream_spool(spark, spool_folder))
-    run_detection(spark, decoded, paths, "early", position=("file_path", "line_no"))
+    """Prompt detection on a spool folder's click table; returns the reduced log."""
+    ingest_spool_folder(spark, spool_folder, paths)
+    clicks = sinks.stream_sink(spark, paths.table("clicks"), SPOOL_CLICKS)
+    sinks.run(detector.start_detector(clicks, RULE, paths.table("detection_log"), paths.checkpoint("detector"), "early"))
     return detector.reduce_log(read_log(spark, paths.table("detection_log"))).select(
         *detector.LOG_COLUMNS)
 
@@ -307,8 +316,9 @@ def relay_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths,
     commits.  Returns the published messages when the target is a mirror.
     """
     target = target or topic.TopicTarget(mirror_path=paths.table("topic"))
-    messages = spool.relay_messages(spool.stream_spool(spark, spool_folder), target.topic)
-    sinks.run(topic.publish_stream(messages, target, paths.checkpoint("relay")))
+    sinks.run(topic.publish_stream(
+        spool.stream_spool(spark, spool_folder), target, paths.checkpoint("relay"),
+        to_messages=lambda batch: spool.relay_messages(spool.number_lines(batch), target.topic)))
     schema = "key binary, value binary, topic string, source_file string"
     if target.mirror_path is None:
         return spark.createDataFrame([], schema)

@@ -1,53 +1,70 @@
-"""Spool directories: text log files dropped by edge hosts, one event per line.
-
-A spool file is read whole and split on line feeds, which gives exact
-1-based line numbers; spool files are small (one per host per few
-minutes), so a file never outgrows one row.  Carriage returns and
-byte-order marks are kept in the line text; decoding decides about them.
+"""Spool directories and large logs: text files with one event per line.
+
+Files are read in blocks, so several tasks share a large one.  Spark's
+reader tells which block a line comes from, but not its number, and it
+leaves out a byte-order mark at the start of a file.  :func:`number_lines`
+restores both from the lines and bytes of each block.  Lines end at line
+feeds only; carriage returns stay in the text, and decoding decides about
+them.  A compressed file is a single block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botwatch.sources.topic import CLICK_TOPIC
 
+BYTE_ORDER_MARK = "\ufeff"
+BLOCK = ["file_path", "block_start"]
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.select("value", F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("block_start"),
+                        F.col("_metadata.file_size").alias("file_size"))
+
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Files (``file_path, content``) as lines: ``file_path, line_no, value``.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Placed lines (``value, file_path, block_start, file_size``) as ``file_path, line_no, value``.
 
-    A final line feed ends the last line rather than starting an empty one.
+    The text is read twice, the first time to count; only one row for each
+    block is shuffled.  Numbers start at 1 in each file.  A final line feed
+    ends the last line rather than starting an empty one, and a file that
+    holds nothing but a byte-order mark has no lines.
     """
-    content = F.col("content")
-    body = F.when(content.endswith("\n"),
-                  F.substring(content, F.lit(1), F.length(content) - 1)).otherwise(content)
-    return (files.where(F.length(content) > 0)
-            .select("file_path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"))
-            .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    blocks = rows.groupBy(*BLOCK).agg(
+        F.min("_row").alias("first"), F.count(F.lit(1)).alias("lines"), F.max("file_size").alias("file_size"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"))
+    file = Window.partitionBy("file_path")
+    earlier = F.sum("lines").over(file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1))
+    # The last line may lack its line feed; a mark is three bytes long.
+    marked = F.col("file_size") - F.sum("bytes").over(file) >= 2
+    starts = blocks.select(*BLOCK, (F.coalesce(earlier, F.lit(0)) + 1 - F.col("first")).alias("_shift"),
+                           marked.alias("_marked"))
+    line_no = F.col("_row") + F.col("_shift")
+    text = F.when(F.col("_marked") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
+    return rows.join(starts, BLOCK).select("file_path", line_no.alias("line_no"), text.alias("value"))
+
+
+def _reader(reader, glob: str | None):
+    reader = reader.format("text").option("lineSep", "\n")
+    return reader.option("pathGlobFilter", glob) if glob else reader
 
 
 def read_spool(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Batch read of every file in a spool folder as lines."""
-    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("file_path"),
-                                       F.col("value").alias("content"))
-    return split_files(files)
+    """Every line of every file in a folder: ``file_path, line_no, value``."""
+    return number_lines(_placed(_reader(spark.read, glob).option("recursiveFileLookup", "true").load(folder)))
 
 
 def stream_spool(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                  glob: str | None = None) -> DataFrame:
-    """Stream new files of a spool folder as lines; each file is read once."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    """Stream the lines of new files; :func:`number_lines` completes each micro-batch."""
+    reader = _reader(spark.readStream, glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("file_path"),
-                                       F.col("value").alias("content"))
-    return split_files(files)
+    return _placed(reader.load(folder))
 
 
 def write_click_log(records: DataFrame, folder: str) -> None:
@@ -56,7 +73,7 @@ def write_click_log(records: DataFrame, folder: str) -> None:
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read large JSON-lines files line by line (splittable; no line numbers).
+    """Read JSON-lines files whose line numbers don't matter.
 
     Output: ``file_path, line_no`` (null), ``value``.
     """

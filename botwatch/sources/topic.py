@@ -10,6 +10,7 @@ mirror folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +67,12 @@ def publish(messages: DataFrame, target: TopicTarget) -> None:
         _as_messages(messages, target.topic).write.mode("append").parquet(target.mirror_path)
 
 
-def publish_stream(messages: DataFrame, target: TopicTarget, checkpoint: str,
-                   trigger: dict | None = None):
+def publish_stream(records: DataFrame, target: TopicTarget, checkpoint: str,
+                   trigger: dict | None = None, to_messages: Callable[[DataFrame], DataFrame] | None = None):
     """Continuously publish a streaming frame of messages; returns the query.
 
+    ``to_messages`` turns each micro-batch of other records into messages.
+
     The checkpoint records which inputs were published, so each input is
     published once per successful batch; a batch is committed only after
     all of its messages were written.  A mirror folder is written through
@@ -77,13 +80,9 @@ def publish_stream(messages: DataFrame, target: TopicTarget, checkpoint: str,
     adding them again.  Without a ``trigger``, what the source holds is
     published and the query ends.
     """
-    if target.servers:
-        writer = (messages.select("key", "value").writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", target.servers)
-                  .option("topic", target.topic))
-        return (writer.option("checkpointLocation", checkpoint)
-                .trigger(**(trigger or {"availableNow": True})).start())
     from botwatch.streaming import sinks
-    sink = sinks.batch_sink(target.mirror_path,
-                            transform=lambda batch: _as_messages(batch, target.topic))
-    return sinks.start(messages, sink, checkpoint, "append", trigger)
+    prepare = to_messages or (lambda batch: batch)
+    if target.servers:
+        return sinks.start(records, lambda batch, batch_id: publish(prepare(batch), target), checkpoint, "append", trigger)
+    sink = sinks.batch_sink(target.mirror_path, transform=lambda batch: _as_messages(prepare(batch), target.topic))
+    return sinks.start(records, sink, checkpoint, "append", trigger)

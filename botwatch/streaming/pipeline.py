@@ -46,14 +46,17 @@ def _split(batch: DataFrame, position: tuple[str, ...], quarantine: str | None,
 
 def start_click_table(decoded: DataFrame, table: str, quarantine: str, checkpoint: str,
                       position: tuple[str, ...] = ("partition", "offset"),
-                      reject_text: str = "value_text", trigger: dict | None = None):
+                      reject_text: str = "value_text", trigger: dict | None = None,
+                      prepare: Callable[[DataFrame], DataFrame] | None = None):
     """Land decoded records: clicks partitioned by ``event_date``, rejects aside.
 
+    ``prepare`` decodes each micro-batch, for sources that can't be decoded as a stream.
+
     Output rows: ``*position, event_time, category_id, ip, event_type,
     event_date``.  Late records are kept (no watermark).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = _slim(batch, position, reject_text).persist()
+        batch = _slim(prepare(batch) if prepare else batch, position, reject_text).persist()
         try:
             clicks = _split(batch, position, quarantine, batch_id, reject_text).select(
                 *position, "event_time", "category_id", "ip", "event_type",

@@ -94,6 +94,13 @@ def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
+def stream_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stream what another query's sink writes, from the beginning."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep each key's row from its latest micro-batch (update-mode sinks)."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
