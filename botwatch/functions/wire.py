@@ -37,9 +37,20 @@ def _field_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
 
 
-def parse_wire(df: DataFrame, text: str = "value_text") -> DataFrame:
+def _is_number(v: Column, key: str, json_type: Column, repair: bool) -> Column:
+    """Whether the field is a JSON integer; with ``repair`` also text of digits alone."""
+    if not repair:
+        return json_type == "BIGINT"
+    digits = F.try_variant_get(v, f"$.{key}", "string").rlike("^[0-9]+$")
+    return (json_type == "BIGINT") | ((json_type == "STRING") & digits)
+
+
+def parse_wire(df: DataFrame, text: str = "value_text", repair: bool = False) -> DataFrame:
     """Add the decoded wire fields of column ``text`` to ``df``.
 
+    With ``repair``, numbers may be given as text, and a ``unix_time`` past
+    the valid range counts as milliseconds.
+
     Adds ``accepted`` (never null), ``reject_reason`` (null when accepted),
     and ``unix_time``, ``category_id``, ``ip``, ``event_type``, which are
     null for rejected records.
@@ -53,17 +64,20 @@ def parse_wire(df: DataFrame, text: str = "value_text") -> DataFrame:
     ut_type, ip_type = _field_type(v, "unix_time"), _field_type(v, "ip")
     cat_type, type_type = _field_type(v, "category_id"), _field_type(v, "type")
     unix_time = F.try_variant_get(v, "$.unix_time", "bigint")
+    if repair:
+        unix_time = F.when(unix_time > MAX_UNIX_TIME, ((unix_time - unix_time % 1000) / 1000).cast("bigint")).otherwise(unix_time)
     category = F.try_variant_get(v, "$.category_id", "bigint")
     reason = (
         F.when(t.isNull() | (F.length(t) == 0), F.lit("empty payload"))
         .when(v.isNull() | ~trimmed.startswith("{") | ~trimmed.endswith("}") | ~alone,
               F.lit("not one JSON object"))
-        .when((ut_type != "BIGINT") | ut_type.isNull()
+        .when(~_is_number(v, "unix_time", ut_type, repair) | ut_type.isNull() | unix_time.isNull()
               | ~unix_time.between(MIN_UNIX_TIME, MAX_UNIX_TIME),
               F.lit("unix_time missing, not an integer or out of range"))
         .when(ip_type.isNull() | (ip_type != "STRING"), F.lit("ip missing or not a string"))
         .when(cat_type.isNotNull() & (cat_type != "VOID")
-              & ((cat_type != "BIGINT") | ~category.between(INT_MIN, INT_MAX)),
+              & (~_is_number(v, "category_id", cat_type, repair) | category.isNull()
+                 | ~category.between(INT_MIN, INT_MAX)),
               F.lit("category_id not an int"))
         .when(type_type.isNotNull() & (type_type != "VOID") & (type_type != "STRING"),
               F.lit("type not a string"))

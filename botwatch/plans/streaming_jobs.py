@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch.functions.timecols import epoch_seconds
-from botwatch.operators import activity, decode
+from botwatch.operators import activity, archive, decode, recovery
 from botwatch.plans.topic_reports import TOPIC_DECODED, TOPIC_DETECTIONS_SQL
 from botwatch.session import run_dir
 from botwatch.settings import DetectionRule
 from botwatch.sources import spool, tables, topic
 from botwatch.streaming import bans as stream_bans
-from botwatch.streaming import detector, monitor, panels, pipeline, sinks
+from botwatch.streaming import clock, corrections, detector, monitor, panels, pipeline, saved_state, sinks
 
 RULE = DetectionRule(window_seconds=10, limit=20, lateness_seconds=600)
 MONITOR_TIME = "2024-05-06T02:00:00"
@@ -326,6 +326,48 @@ def relay_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths,
     return written.select("key", "value", "topic", "source_file")
 
 
+def label_correction_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that the archive stored too early, corrected once their detections are in.
+
+    The first run reads both tables to their end.  The second resumes from
+    its checkpoint with a clock tick, which settles the labels still open.
+    The corrected archive is written beside the corrections.
+    """
+    paths = new_run(spark, "label_correction_stream")
+    for moment in (F.timestamp_seconds(F.lit(0)), None):
+        clock.record_tick(spark, paths.table("ticks"), moment)
+        found = corrections.label_corrections(
+            tables.stream_table(spark, folder, "click_archive"), tables.stream_table(spark, folder, "detection_log"),
+            clock.recorded_clock(spark, paths.table("ticks")))
+        sinks.use_rocksdb_state(spark)
+        sinks.run(sinks.start(found, sinks.batch_sink(paths.table("corrections")), paths.checkpoint("corrections")))
+    written = sinks.read_sink(spark, paths.table("corrections"), corrections.CORRECTION).drop("batch_id")
+    archive.write_by_date(archive.with_event_date(corrections.corrected(tables.click_archive(spark, folder), written)),
+                          paths.table("archive"))
+    return written
+
+
+def open_window_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that a stopped detector still holds, and which of them are over the limit."""
+    paths = new_run(spark, "open_window_report")
+    run_detection(spark, decoded_topic_stream(spark, folder), paths, "final", quarantine=False)
+    return saved_state.open_windows(spark, paths.checkpoint("detector"), RULE.limit)
+
+
+def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks recovered from the topic's quarantine, as added to the click table."""
+    paths = new_run(spark, "quarantine_recovery")
+    position = "partition int, offset bigint, "
+    sinks.run(pipeline.start_click_table(decoded_topic_stream(spark, folder), paths.table("clicks"),
+                                         paths.table("quarantine"), paths.checkpoint("clicks")))
+    quarantine = sinks.stream_sink(spark, paths.table("quarantine"),
+                                   position + "value_text string, reason string, batch_id bigint")
+    sinks.run(pipeline.start_click_table(recovery.repair(quarantine), paths.table("recovered"),
+                                         paths.table("unrepaired"), paths.checkpoint("recovered")))
+    written = sinks.read_sink(spark, paths.table("recovered"), position + CLICK_TABLE)
+    return written.select("partition", "offset", *decode.CLICK_COLUMNS)
+
+
 # SQL statements of the results of the jobs whose output is fixed.  Streams read
 # the whole topic in one micro-batch, so nothing is late; final emission
 # keeps windows that end at or before the final watermark.
@@ -407,3 +449,19 @@ SELECT ip, banned_until IS NOT NULL AS is_banned, banned_until, coalesce(request
        coalesce(transitions, 0) AS transitions
 FROM r FULL JOIN b USING (ip)
 """
+
+LABEL_CORRECTION_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT ip, detection_time AS d FROM detection_log),
+banned AS (SELECT DISTINCT id FROM click_archive a JOIN d ON a.ip = d.ip AND to_timestamp(time) >= d
+           AND to_timestamp(time) < d + INTERVAL 600 SECOND),
+r AS (SELECT a.id, ip, time, is_bot AS stored_is_bot, b.id IS NOT NULL AS is_bot
+      FROM click_archive a LEFT JOIN banned b ON a.id = b.id)
+FROM r WHERE stored_is_bot IS DISTINCT FROM is_bot
+"""
+
+OPEN_WINDOW_REPORT_SQL = TOPIC_DECODED + """,
+c AS (SELECT ip, epoch(event_time)::BIGINT AS t, event_type FROM d WHERE accepted)
+SELECT ip, to_timestamp(t - t % 10) AS window_start, count(event_type) AS requests, count(event_type) > 20 AS over_limit
+FROM c WHERE t - t % 10 + 10 > (SELECT max(t) - 600 FROM c)
+GROUP BY ip, t - t % 10 HAVING count(event_type) > 0
+"""
