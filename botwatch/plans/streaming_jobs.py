@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch.functions.timecols import epoch_seconds
-from botwatch.operators import activity, archive, decode, recovery
+from botwatch.operators import activity, archive, ban_table, decode, recovery
 from botwatch.plans.topic_reports import TOPIC_DECODED, TOPIC_DETECTIONS_SQL
 from botwatch.session import run_dir
 from botwatch.settings import DetectionRule
 from botwatch.sources import spool, tables, topic
 from botwatch.streaming import bans as stream_bans
-from botwatch.streaming import clock, corrections, detector, monitor, panels, pipeline, saved_state, sinks
+from botwatch.streaming import ban_feed, clock, corrections, detector, monitor, panels, pipeline, saved_state, sinks
 
 RULE = DetectionRule(window_seconds=10, limit=20, lateness_seconds=600)
 MONITOR_TIME = "2024-05-06T02:00:00"
@@ -347,6 +347,20 @@ def label_correction_stream(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def ban_command_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Block and unblock commands for every ban that the topic's traffic leads to.
+
+    The detector writes its log, and the feed streams from there; it also
+    keeps the ban list.
+    """
+    paths = new_run(spark, "ban_command_feed")
+    run_detection(spark, decoded_topic_stream(spark, folder), paths, "early")
+    log = sinks.stream_sink(spark, paths.table("detection_log"), detector.LOG_SCHEMA)
+    table = ban_table.BanTable(spark, paths.table("bans"))
+    sinks.run(ban_feed.start_ban_feed(log, table, paths.table("commands"), paths.checkpoint("commands")))
+    return ban_feed.read_commands(spark, paths.table("commands"))
+
+
 def open_window_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts that a stopped detector still holds, and which of them are over the limit."""
     paths = new_run(spark, "open_window_report")
@@ -465,3 +479,13 @@ SELECT ip, to_timestamp(t - t % 10) AS window_start, count(event_type) AS reques
 FROM c WHERE t - t % 10 + 10 > (SELECT max(t) - 600 FROM c)
 GROUP BY ip, t - t % 10 HAVING count(event_type) > 0
 """
+
+BAN_COMMAND_FEED_SQL = TOPIC_DECODED + """,
+c AS (SELECT ip, epoch(event_time)::BIGINT AS t, event_type FROM d WHERE accepted),
+w AS (SELECT ip, t - t % 10 + 10 AS s FROM c GROUP BY ALL HAVING count(event_type) > 20),
+g AS (SELECT ip, s, CASE WHEN s <= lag(s) OVER (PARTITION BY ip ORDER BY s) + 600 THEN 0 ELSE 1 END AS fresh FROM w),
+n AS (SELECT ip, s, sum(fresh) OVER (PARTITION BY ip ORDER BY s) AS ban FROM g),
+b AS (SELECT ip, min(s) AS s, max(s) + 600 AS e FROM n GROUP BY ip, ban)
+SELECT ip, 'block' AS command, to_timestamp(s) AS command_time FROM b
+UNION ALL SELECT ip, 'unblock', to_timestamp(e) FROM b
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botwatch.sources import files
+
 
 def open_windows(spark: SparkSession, checkpoint: str, limit: int) -> DataFrame:
     """Windows counted but not closed when the detector last stopped.
@@ -14,6 +16,8 @@ def open_windows(spark: SparkSession, checkpoint: str, limit: int) -> DataFrame:
     request are left out.  Output: ``ip, window_start, requests,
     over_limit``.
     """
+    if not files.matching(spark, f"{checkpoint}/commits/[0-9]*"):
+        return spark.createDataFrame([], "ip string, window_start timestamp, requests bigint, over_limit boolean")
     state = spark.read.format("statestore").load(checkpoint)
     count = F.col(f"value.`{state.schema['value'].dataType.names[0]}`")
     key = state.schema["key"].dataType.names
