@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import (byte_bpe, line_dedup, near_dup, packing, perplexity, secret_scan, sharding,
-                          token_counts)
+from botwatch.llm import (byte_bpe, divergence, line_dedup, near_dup, packing, perplexity, phrases, secret_scan, sharding,
+                          token_counts, vector_dup)
 from botwatch.session import run_dir
 
 # The end-of-text token of the byte-level vocabulary, and the token that
@@ -96,3 +96,18 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"),
                                   DOCUMENT_END, special=END_OF_TEXT)
     return packing.pack(pieces)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and in which words."""
+    return divergence.source_divergence(documents(spark, folder))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of every language."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return vector_dup.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
