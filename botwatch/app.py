@@ -1,7 +1,8 @@
 """The live detector as a deployable job.
 
 Reads the click topic (Kafka, or a Parquet mirror folder of the same
-record shape), then runs side by side:
+record shape), decodes each record once into a table, and streams from
+there side by side:
 
 * the rate-limit detector, appending detections to the detection log;
 * the archiver, labelling every accepted event against the bans committed
@@ -38,6 +39,10 @@ class AppTables:
 
     root: str
 
+    @property
+    def decoded(self) -> str:
+        return f"{self.root}/decoded"
+
     @property
     def detection_log(self) -> str:
         return f"{self.root}/detection_log"
@@ -68,21 +73,28 @@ def logged_bans(path: str):
 
 def start(records, out: AppTables, rule: DetectionRule = DetectionRule(), emit: str = "early",
           clock: str = "event", label: str = "history", trigger: dict | None = None) -> list:
-    """Start the detector, the archiver with the quarantine, and the monitor; returns their query handles.
+    """Start the decoder, the detector, the archiver with the quarantine, and the monitor.
 
-    ``records`` is a function returning a fresh streaming DataFrame of topic
-    records each time it is called (one per query).  ``label`` is
+    Returns their query handles.  ``records`` is a function returning a
+    streaming DataFrame of topic records.  With an ``availableNow`` trigger
+    everything is decoded before the other queries start.  ``label`` is
     ``history`` (a ban covered the event's time) or ``snapshot`` (the
     address is banned at the batch's median event time).
     """
+    source = decode.decode_topic(records(), keep=("topic", "timestamp"))
+    decoder = pipeline.start_landing(source, out.decoded, out.checkpoint("decoded"), trigger)
+    if trigger is None or "availableNow" in trigger:
+        sinks.run(decoder)
+
     def decoded() -> DataFrame:
-        return decode.decode_topic(records(), keep=("topic", "timestamp"))
+        return pipeline.landed(source, out.decoded)
 
     clicks = decoded().where("accepted").select("partition", "offset", *decode.CLICK_COLUMNS)
     bans_of = logged_bans(out.detection_log)
     labeller = (pipeline.history_labeller(bans_of, 600) if label == "history"
                 else pipeline.snapshot_labeller(bans_of, 600))
     return [
+        decoder,
         detector.start_detector(clicks, rule, out.detection_log, out.checkpoint("detector"),
                                 emit, clock, trigger),
         pipeline.start_archiver(decoded(), labeller, out.archive, out.checkpoint("archive"),

@@ -57,7 +57,7 @@ def merge_batches(spark: SparkSession, archive: str, merged: str) -> int:
     folders = sorted(_batches(spark, archive) - _manifest(spark, merged).keys())
     if folders:
         merge = uuid.uuid4().hex
-        write_by_date(_read(spark, archive, folders), f"{merged}/data/{merge}")
+        write_by_date(_read(spark, archive, folders), f"{merged}/data/merge={merge}")
         _commit(spark, merged, merge, folders)
     return len(folders)
 
@@ -65,8 +65,8 @@ def merge_batches(spark: SparkSession, archive: str, merged: str) -> int:
 def read_archive(spark: SparkSession, archive: str, merged: str) -> DataFrame:
     """Every archived event once, with its ``event_date``: merged files, and the batches not merged yet."""
     done = _manifest(spark, merged)
-    rows = spark.createDataFrame([], DATED_ROW)
-    for merge in sorted(set(done.values())):
-        rows = rows.unionByName(spark.read.schema(DATED_ROW).parquet(f"{merged}/data/{merge}"))
+    merges = [f"{merged}/data/merge={merge}" for merge in sorted(set(done.values()))]
+    rows = (spark.read.schema(DATED_ROW + ", merge string").option("basePath", f"{merged}/data").parquet(*merges)
+            .drop("merge") if merges else spark.createDataFrame([], DATED_ROW))
     left = sorted(_batches(spark, archive) - done.keys())
     return rows.unionByName(_read(spark, archive, left)) if left else rows

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from botwatch.functions.timecols import epoch_seconds
+from botwatch.functions.timecols import epoch_seconds, ts_literal
 from botwatch.operators import activity, archive, ban_table, decode, recovery
 from botwatch.plans.topic_reports import TOPIC_DECODED, TOPIC_DETECTIONS_SQL
 from botwatch.session import run_dir
@@ -230,15 +230,19 @@ def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
 def detect_and_archive_app(spark: SparkSession, folder: str) -> DataFrame:
     """The whole detector: decode, detect, keep the log, archive labelled events.
 
-    The detector runs first and commits its detections; the archiver then
+    Records are decoded once, into a table that the other queries stream
+    from.  The detector runs first and commits its detections; the archiver then
     labels each event against the log as committed and writes the rejected
     records to the quarantine.
     """
     paths = new_run(spark, "detect_and_archive")
-    run_detection(spark, decoded_topic_stream(spark, folder), paths, "early", quarantine=False)
+    source = decoded_topic_stream(spark, folder)
+    sinks.run(pipeline.start_landing(source, paths.table("decoded"), paths.checkpoint("decoded")))
+    decoded = pipeline.landed(source, paths.table("decoded"))
+    run_detection(spark, decoded, paths, "early", quarantine=False)
     labeller = pipeline.history_labeller(
         _ban_rows(folder, paths.table("detection_log"), with_store=False), 600)
-    sinks.run(pipeline.start_archiver(decoded_topic_stream(spark, folder), labeller,
+    sinks.run(pipeline.start_archiver(decoded, labeller,
                                       paths.table("archive"), paths.checkpoint("archive"),
                                       paths.table("quarantine")))
     return _read_archive(spark, paths.table("archive"))
@@ -273,7 +277,7 @@ def live_traffic_monitor(spark: SparkSession, folder: str) -> DataFrame:
     sinks.run(start_quarantine(decoded, paths.table("quarantine"), paths.checkpoint("quarantine")))
     sinks.run(monitor.start_monitor(decoded, paths.table("monitor"), paths.checkpoint("monitor"), RULE,
                                     as_of=epoch_seconds(MONITOR_TIME)))
-    return monitor.report(monitor.read_snapshot(spark, paths.table("monitor")))
+    return monitor.report(monitor.read_snapshot(spark, paths.table("monitor")), ts_literal(MONITOR_TIME))
 
 
 def ingest_spool_folder(spark: SparkSession, spool_folder: str, paths: RunPaths) -> DataFrame:

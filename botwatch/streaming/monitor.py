@@ -24,8 +24,9 @@ TRANSITIONS = "ip string, from_category int, to_category int, transitions bigint
 # Written in this order; a snapshot is complete once its last table is.
 SNAPSHOTS = {"bans": BANS, "rates": RATES, "transitions": TRANSITIONS}
 
-# Clocks may differ: events dated up to this long after the bus's clock are kept.
-AHEAD_SECONDS = 3600
+# Events dated too far ahead, as kept aside.
+AHEAD = "partition int, offset bigint, event_time timestamp, ip string, event_type string, category_id int, batch_id bigint"
+AHEAD_COLUMNS = [column.split()[0] for column in AHEAD.split(", ")][:-1]
 
 
 def _cells(clicks: DataFrame) -> DataFrame:
@@ -73,11 +74,14 @@ def transitions(cells: DataFrame) -> DataFrame:
 
 def start_monitor(decoded: DataFrame, root: str, checkpoint: str, rule: DetectionRule = DetectionRule(),
                   ban_seconds: int = 600, lookback_seconds: int = 600, as_of: int | None = None,
-                  trigger: dict | None = None):
+                  ahead_seconds: int = 3600, trigger: dict | None = None):
     """Keep the monitor's tables under ``root`` from a decoded topic stream with its send ``timestamp``.
 
     Snapshots are taken at the latest send time of the micro-batch, which
-    no wrong event time can move, or at ``as_of`` (epoch seconds).
+    no wrong event time can move, or at ``as_of`` (epoch seconds).  Clocks
+    may differ, so events dated up to ``ahead_seconds`` after it are counted
+    for later snapshots.  Those dated further ahead go to a quarantine,
+    which :func:`read_ahead` reads.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -86,7 +90,9 @@ def start_monitor(decoded: DataFrame, root: str, checkpoint: str, rule: Detectio
             return
         banned_since, seen_since = now - ban_seconds - rule.window_seconds, now - lookback_seconds
         since = min(banned_since, seen_since)
-        recent = (F.col("event_time") >= to_ts(F.lit(since))) & (F.col("event_time") < to_ts(F.lit(now + AHEAD_SECONDS)))
+        ahead = F.col("event_time") >= to_ts(F.lit(now + ahead_seconds))
+        sinks.write_batch(batch.where(F.col("accepted") & ahead).select(*AHEAD_COLUMNS), f"{root}/ahead", batch_id)
+        recent = (F.col("event_time") >= to_ts(F.lit(since))) & ~ahead
         sinks.write_batch(_cells(batch.where(F.col("accepted") & recent)), f"{root}/cells", batch_id, ("hour",))
         cells = _read_cells(spark, f"{root}/cells", since, now)
         lately = cells.where(F.col("event_seconds") >= seen_since)
@@ -109,8 +115,19 @@ def read_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             for name, schema in SNAPSHOTS.items()}
 
 
-def report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per address that is banned or was seen lately, from a snapshot's tables."""
+def read_ahead(spark: SparkSession, root: str) -> DataFrame:
+    """Events that the monitor left out because their time was too far ahead."""
+    return sinks.read_sink(spark, f"{root}/ahead", AHEAD).select(*AHEAD_COLUMNS)
+
+
+def report(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
+    """One row per address that is banned or was seen lately, from a snapshot's tables.
+
+    A ban counts until its end by the reader's clock, or by ``as_of`` (a
+    timestamp column), though no later snapshot has been written.
+    """
+    now = F.current_timestamp() if as_of is None else as_of
+    tables = {**tables, "bans": tables["bans"].where(F.col("banned_until") > now)}
     moves = tables["transitions"].groupBy("ip").agg(F.sum("transitions").alias("transitions"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     return (tables["rates"].join(tables["bans"], "ip", "full").join(moves, "ip", "left")

@@ -44,6 +44,24 @@ def _split(batch: DataFrame, position: tuple[str, ...], quarantine: str | None,
     return batch.where("accepted")
 
 
+def start_landing(decoded: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Write a decoded stream once, so that several queries can read it without decoding again.
+
+    Spark's own file sink lists the files of each finished micro-batch, and
+    :func:`landed` reads by that list, so a retried batch isn't read twice.
+    Only rejected records keep their text.
+    """
+    text = F.when(~F.col("accepted"), F.col("value_text"))
+    return (decoded.withColumn("value_text", text).writeStream.format("parquet").outputMode("append")
+            .option("path", table).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or sinks.AVAILABLE_NOW)).start())
+
+
+def landed(decoded: DataFrame, table: str) -> DataFrame:
+    """Stream what :func:`start_landing` wrote of ``decoded``."""
+    return sinks.stream_sink(decoded.sparkSession, table, decoded.schema)
+
+
 def start_click_table(decoded: DataFrame, table: str, quarantine: str, checkpoint: str,
                       position: tuple[str, ...] = ("partition", "offset"),
                       reject_text: str = "value_text", trigger: dict | None = None,
@@ -67,6 +85,19 @@ def start_click_table(decoded: DataFrame, table: str, quarantine: str, checkpoin
     return sinks.start(decoded, sink, checkpoint, "append", trigger)
 
 
+def event_spans(events: DataFrame) -> list[tuple[int, int]]:
+    """First and last event second of each run of consecutive UTC days that has events."""
+    days = (events.where(F.col("event_seconds").isNotNull()).groupBy(F.floor(F.col("event_seconds") / 86400).alias("day"))
+            .agg(F.min("event_seconds").alias("lo"), F.max("event_seconds").alias("hi")).orderBy("day").collect())
+    spans: list[tuple[int, int]] = []
+    for place, row in enumerate(days):
+        if place and row.day == days[place - 1].day + 1:
+            spans[-1] = (spans[-1][0], row.hi)
+        else:
+            spans.append((row.lo, row.hi))
+    return spans
+
+
 def history_labeller(ban_rows: Callable[[SparkSession, int, int], DataFrame],
                      ban_seconds: int = 600):
     """Label events true when a ban covered their time (point in time).
@@ -74,18 +105,20 @@ def history_labeller(ban_rows: Callable[[SparkSession, int, int], DataFrame],
     ``ban_rows(spark, since, until)`` returns the current ``ip,
     detection_time`` rows, at least those in ``(since, until]`` (epoch
     seconds); it is called inside every micro-batch so the batch sees the
-    bans committed up to then.  Only detections that can cover the
-    batch's events, those in ``(oldest event - ban, newest event]``, are
-    asked for and kept, so a batch never rereads the whole history.
+    bans committed up to then.  It is asked only for detections that can
+    cover the batch's events, day by day, so one event with an old or far
+    time doesn't make the batch reread everything in between.
     """
     def label(events: DataFrame) -> DataFrame:
-        span = events.agg(F.min("event_seconds").alias("lo"), F.max("event_seconds").alias("hi"))
-        lo, hi = span.collect()[0]
-        if lo is None:
+        spans = event_spans(events)
+        if not spans:
             return events.withColumn("is_bot", F.lit(False))
-        rows = bans.detections_of(ban_rows(events.sparkSession, lo - ban_seconds, hi))
-        rows = rows.where((F.col("detection_time") > F.timestamp_seconds(F.lit(lo - ban_seconds)))
-                          & (F.col("detection_time") <= F.timestamp_seconds(F.lit(hi))))
+        rows = None
+        for lo, hi in spans:
+            part = bans.detections_of(ban_rows(events.sparkSession, lo - ban_seconds, hi))
+            part = part.where((F.col("detection_time") > F.timestamp_seconds(F.lit(lo - ban_seconds)))
+                              & (F.col("detection_time") <= F.timestamp_seconds(F.lit(hi))))
+            rows = part if rows is None else rows.unionByName(part)
         episodes = bans.ban_episodes(rows, ban_seconds)
         return labels.flag_banned(events, episodes, "is_bot")
     return label

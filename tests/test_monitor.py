@@ -45,6 +45,7 @@ def test_monitor_bans_and_releases(spark, slide):
     # A window's count is completed by a later micro-batch; a wrong time far ahead changes nothing.
     assert step(0, 20, [("bot", 3, 1)] * 15 + [("calm", 4, 1), ("far", 10 ** 9, 1)]) == (
         {}, {"bot": 15, "calm": 1}, {("bot", 1, 1): 14})
+    assert [(r.offset, r.ip) for r in monitor.read_ahead(spark, f"{root}/out").collect()] == [(16, "far")]
     assert step(100, 30, [("bot", 3, 1)] * 6 + [("calm", 5, 2)]) == (
         {"bot": 610}, {"bot": 21, "calm": 2}, {("bot", 1, 1): 20, ("calm", 1, 2): 1})
     # One second before the release, and at it.
@@ -52,6 +53,16 @@ def test_monitor_bans_and_releases(spark, slide):
     assert step(300, 609, [("calm", 601, 3)]) == ({}, {"calm": 2}, {("calm", 3, 3): 1})
 
 
+def test_report_releases_by_the_clock(spark):
+    """A snapshot may be old; its bans end all the same."""
+    ban = spark.createDataFrame([("a", T0, T0 + 600)], "ip string, d bigint, u bigint").select(
+        "ip", F.timestamp_seconds("d").alias("detection_time"), F.timestamp_seconds("u").alias("banned_until"))
+    tables_ = {name: spark.createDataFrame([], schema) for name, schema in monitor.SNAPSHOTS.items()} | {"bans": ban}
+    at = lambda t: [r.ip for r in monitor.report(tables_, F.timestamp_seconds(F.lit(T0 + t))).collect()]
+    assert (at(599), at(600)) == (["a"], [])
+    assert monitor.report(tables_).isEmpty()
+
+
 def test_empty_monitor(spark):
     assert all(t.isEmpty() for t in monitor.read_snapshot(spark, run_dir(spark, "monitor")).values())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from botwatch.plans.streaming_jobs import read_log
 from botwatch.session import run_dir
 from botwatch.settings import MAX_UNIX_TIME, DetectionRule
+from botwatch.sources import tables
 from botwatch.streaming import bans as stream_bans
 from botwatch.streaming import detector, pipeline, sinks
 
@@ -177,3 +178,37 @@ def test_wrong_event_times_do_not_end_bans(spark):
     labelled = pipeline.snapshot_labeller(ban_rows, 600)(events).collect()
     assert len(labelled) == 7 and all(r.is_bot == (r.ip == "A") for r in labelled)
     assert asked == [(401, 1001)]
+
+
+def test_labeller_reads_only_the_days_with_events(spark):
+    """One event at the epoch among today's doesn't make it ask for the days in between."""
+    asked = []
+
+    def ban_rows(session, since, until):
+        asked.append((since, until))
+        return session.createDataFrame([("a", dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc))],
+                                       "ip string, detection_time timestamp")
+
+    noon = 1704110400
+    events = spark.createDataFrame([("a", 0), ("a", noon + 5), ("a", noon + 86400), ("b", noon)], "ip string, event_seconds bigint")
+    rows = pipeline.history_labeller(ban_rows, 600)(events).collect()
+    assert asked == [(-600, 0), (noon - 600, noon + 86400)]
+    assert {(r.ip, r.event_seconds) for r in rows if r.is_bot} == {("a", noon + 5)} and len(rows) == 4
+
+
+def test_app_decodes_each_record_once(spark, small):
+    """Only the decoder's plan reads the topic; the other queries read its table."""
+    from botwatch import app
+    out = app.AppTables(run_dir(spark, "decode-once"))
+    reads = []
+
+    def records():
+        reads.append(1)
+        return tables.stream_table(spark, small, "click_topic")
+
+    queries = app.start(records, out, trigger={"availableNow": True})
+    for query in queries:
+        sinks.run(query)
+    sources = [query.lastProgress.sources[0].description for query in queries]
+    assert len(reads) == 1
+    assert [out.decoded in source for source in sources] == [False, True, True, True]
