@@ -340,11 +340,9 @@ def label_correction_stream(spark: SparkSession, folder: str) -> DataFrame:
     paths = new_run(spark, "label_correction_stream")
     for moment in (F.timestamp_seconds(F.lit(0)), None):
         clock.record_tick(spark, paths.table("ticks"), moment)
-        found = corrections.label_corrections(
+        sinks.run(corrections.start_corrections(
             tables.stream_table(spark, folder, "click_archive"), tables.stream_table(spark, folder, "detection_log"),
-            clock.recorded_clock(spark, paths.table("ticks")))
-        sinks.use_rocksdb_state(spark)
-        sinks.run(sinks.start(found, sinks.batch_sink(paths.table("corrections")), paths.checkpoint("corrections")))
+            clock.recorded_clock(spark, paths.table("ticks")), paths.table("corrections"), paths.checkpoint("corrections")))
     written = sinks.read_sink(spark, paths.table("corrections"), corrections.CORRECTION).drop("batch_id")
     archive.write_by_date(archive.with_event_date(corrections.corrected(tables.click_archive(spark, folder), written)),
                           paths.table("archive"))

@@ -116,12 +116,8 @@ def start_ban_feed(detections: DataFrame, table: BanTable, commands: str, checkp
         finally:
             batch.unpersist()
     # Micro-batches without records let timers fire, and would keep a bounded run going for ever.
-    before = spark.conf.get(IDLE_BATCHES)
-    spark.conf.set(IDLE_BATCHES, str(trigger is not None).lower())
-    try:
+    with sinks.query_settings(spark, {IDLE_BATCHES: str(trigger is not None).lower()}):
         return sinks.start(steps, sink, checkpoint, "append", trigger)
-    finally:
-        spark.conf.set(IDLE_BATCHES, before)
 
 
 def read_commands(spark: SparkSession, commands: str) -> DataFrame:

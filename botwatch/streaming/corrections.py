@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from botwatch.functions.timecols import plus_seconds, to_ts
 from botwatch.operators.archive import ARCHIVE_COLUMNS
 from botwatch.settings import BAN_SECONDS, MAX_UNIX_TIME, MIN_UNIX_TIME
+from botwatch.streaming import sinks
+
+# One state store for each partition of the join instead of four, and no disk
+# space set aside for each before it holds anything.
+JOIN_STATE = {"spark.sql.streaming.join.stateFormatVersion": "3",
+              "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 CORRECTION = "id string, ip string, time bigint, stored_is_bot boolean, is_bot boolean, batch_id bigint"
 
@@ -64,6 +70,16 @@ def label_corrections(archive: DataFrame, detections: DataFrame, ticks: DataFram
     return labelled.unionByName(never).where(~F.col("stored_is_bot").eqNullSafe(F.col("is_bot")))
 
 
+def start_corrections(archive: DataFrame, detections: DataFrame, ticks: DataFrame, table: str, checkpoint: str,
+                      trigger: dict | None = None):
+    """Write :func:`label_corrections` to ``table``; returns the query."""
+    spark = archive.sparkSession
+    sinks.use_rocksdb_state(spark)
+    found = label_corrections(archive, detections, ticks)
+    with sinks.query_settings(spark, JOIN_STATE):
+        return sinks.start(found, sinks.batch_sink(table), checkpoint, "append", trigger)
+
+
 def corrected(archive: DataFrame, corrections: DataFrame) -> DataFrame:
     """The archive with its corrections applied; the other rows are unchanged."""
     fixes = corrections.select("id", F.col("is_bot").alias("_right"))

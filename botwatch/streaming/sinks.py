@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(CHANGELOG, "true")
 
 
+@contextmanager
+def query_settings(spark: SparkSession, settings: dict[str, str]):
+    """Session settings for the queries started inside; the session gets its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch under ``batch_id``, replacing any earlier attempt.
 

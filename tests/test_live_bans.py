@@ -167,10 +167,10 @@ def test_corrections_do_not_depend_on_which_stream_runs_ahead(spark, first):
             folders[name].write.mode("append").parquet(f"{root}/{name}")
         if not step:
             clock.record_tick(spark, f"{root}/ticks")
-        found = corrections.label_corrections(
+        sinks.run(corrections.start_corrections(
             tables.stream_folder(spark, f"{root}/archive", "click_archive"),
-            tables.stream_folder(spark, f"{root}/detections", "detection_log"), clock.recorded_clock(spark, f"{root}/ticks"))
-        sinks.run(sinks.start(found, sinks.batch_sink(f"{root}/found"), f"{root}/checkpoint"))
+            tables.stream_folder(spark, f"{root}/detections", "detection_log"), clock.recorded_clock(spark, f"{root}/ticks"),
+            f"{root}/found", f"{root}/checkpoint"))
     written = sinks.read_sink(spark, f"{root}/found", corrections.CORRECTION)
     assert sorted((r.id, r.is_bot) for r in written.collect()) == [
         ("end", False), ("next slot", True), ("no ip", False), ("no time", False), ("other", False), ("start", True)]
