@@ -1,162 +1,177 @@
 """Quality rules for documents, with an n-gram language model of the corpus.
 
-The model is a modified Kneser-Ney model over groups of four characters,
-one for each language, counted over the whole corpus.  Characters are
-folded to 32 symbols, so a language has at most 2^20 such groups and the
-model can be broadcast whatever the size of the corpus.  A document whose
-perplexity lies far outside the band usual for its language is rejected.
+The model is a modified Kneser-Ney model over groups of five characters,
+counted by Spark over the whole corpus.  It grows with the corpus and stays
+distributed.  Texts are dealt into blocks of bounded size; each block gets the
+log-probabilities of the groups it holds, as a sorted array of hashes, and
+its texts are scored against that.
+
+A document's perplexity is taken per letter or digit, so symbols between or
+after words count against it.  Documents far outside the band usual for their
+language are rejected.
 """
 
 from __future__ import annotations
 
-import math
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from botwatch.llm.words import mix, runs
 from botwatch.session import run_dir
 
-ORDER = 4
-SYMBOLS = 32
+ORDER = 5
 
-# Languages with a model of their own; all others share one.
-LANGUAGES = ("en", "de", "fr", "es")
-SHARED = "other"
+# A block is closed once its texts have this many characters.
+BLOCK_CHARS = 8_000_000
 
 # A document needs as many words, and may have at most this share of them in
 # repeated three-word windows.
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# How many times above the upper or below the lower quartile of its language
-# a document's perplexity may lie.  Texts in two languages stay inside.
-BAND_FACTOR = 2.5
+# How many times the distance between the quartiles of its language a
+# document's log-perplexity may lie outside them.  Where texts are much
+# alike, the distance counts as at least MIN_SPREAD.
+BAND_WIDTH = 4
+MIN_SPREAD = 0.04
 
 SYMBOL_CHARS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _symbol(char: str) -> int:
-    """0 space, 1-26 Latin letters without accents, then digits, punctuation and the rest."""
-    base = unicodedata.normalize("NFKD", char)[0].lower()
-    if "a" <= base <= "z":
-        return ord(base) - 96
-    if char.isspace():
-        return 0
-    if char.isdigit():
-        return 27
-    if char in ".,;:!?'\"()-":
-        return 28
-    return 30 if char.isalpha() else 29
+def _codes(text: str) -> np.ndarray:
+    """The code points of ``text`` after four spaces, so that each ends a group."""
+    return np.frombuffer((" " * (ORDER - 1) + text).encode("utf-32-le"), "<u4")
 
 
-# Symbols of the Latin blocks; later characters all count as 31.
-_FOLD = np.array([_symbol(chr(c)) for c in range(0x250)] + [31], dtype=np.int64)
+def _hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash for each group of ``ORDER`` code points in a row."""
+    return runs(mix(codes.astype(np.uint64)), ORDER)
 
 
-def ngrams(text: str) -> np.ndarray:
-    """The groups of four symbols in ``text``, each as one number, after three spaces."""
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
-    codes = np.concatenate([np.zeros(ORDER - 1, np.int64), _FOLD[np.minimum(codes, 0x250)]])
-    keys = codes[ORDER - 1:].copy()
-    for back in range(1, ORDER):
-        keys += codes[ORDER - 1 - back:len(codes) - back] * SYMBOLS ** back
-    return keys
+class _Groups:
+    """The different groups of characters in a block of texts, with their counts."""
 
+    def __init__(self):
+        self.chars = 0
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-def model_language(languages: tuple[str, ...]):
-    return F.when(F.col("lang").isin(*languages), F.col("lang")).otherwise(F.lit(SHARED))
+    def add(self, texts: list[str]) -> None:
+        codes = [_codes(text) for text in texts if text]
+        if codes:
+            groups = np.concatenate([np.lib.stride_tricks.sliding_window_view(c, ORDER) for c in codes])
+            hashes, first, n = np.unique(np.concatenate([_hashes(c) for c in codes]),
+                                         return_index=True, return_counts=True)
+            self.parts.append((hashes, groups[first], n))
+            self.chars += len(groups)
 
+    def counts(self) -> tuple[list[str], np.ndarray]:
+        if not self.parts:
+            return [], np.zeros(0, np.int64)
+        hashes, groups, n = map(np.concatenate, zip(*self.parts))
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        joined = groups[first].tobytes().decode("utf-32-le")
+        return ([joined[i:i + ORDER] for i in range(0, len(joined), ORDER)],
+                np.bincount(which, n).astype(np.int64))
 
-def count_ngrams(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
-    """``model, ngram, n``: how often each group occurs, by language."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, np.ndarray] = {}
+def deal_blocks(docs: DataFrame, key: str) -> DataFrame:
+    """Rows of two kinds, both with their ``block``.
+
+    Texts: ``key, lang, text`` and the features.  Groups of characters:
+    ``gram, n``, each once a block.
+    """
+    texts = docs.select(F.col(key).alias("key"), F.coalesce("lang", F.lit("")).alias("lang"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    schema = T.StructType([*(T.StructField(field.name, field.dataType) for field in texts.schema),
+                           *(T.StructField(name, T.LongType()) for name in FEATURES),
+                           T.StructField("block", T.LongType()), T.StructField("gram", T.StringType()),
+                           T.StructField("n", T.LongType())])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, groups, key_type = TaskContext.get().partitionId() << 32, _Groups(), pa.null()
+
+        def rows(size: int, **columns) -> pa.RecordBatch:
+            types = {"key": key_type, "lang": pa.string(), "text": pa.string(), "gram": pa.string()}
+            return pa.RecordBatch.from_arrays(
+                [columns[name] if name in columns else pa.nulls(size, types.get(name, pa.int64()))
+                 for name in schema.names], schema.names)
+
+        def found() -> Iterator[pa.RecordBatch]:
+            grams, n = groups.counts()
+            for start in range(0, len(grams), 100_000):
+                part = grams[start:start + 100_000]
+                yield rows(len(part), block=pa.array([block] * len(part), pa.int64()),
+                           gram=pa.array(part, pa.string()), n=pa.array(n[start:start + 100_000]))
+
         for batch in batches:
-            for model, text in zip(batch["model"], batch["text"]):
-                if model not in counts:
-                    counts[model] = np.zeros(SYMBOLS ** ORDER, np.int64)
-                np.add.at(counts[model], ngrams(text), 1)
-        for model, n in counts.items():
-            seen = np.flatnonzero(n)
-            yield pd.DataFrame({"model": model, "ngram": seen, "n": n[seen]})
-
-    return (docs.where(F.col("text").isNotNull()).select(model_language(languages).alias("model"), "text")
-            .mapInPandas(count, "model string, ngram bigint, n bigint")
-            .groupBy("model", "ngram").agg(F.sum("n").alias("n")))
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take off counts of 0, 1, 2 and 3 or more (Chen and Goodman's estimate)."""
-    n = [int((counts == i).sum()) for i in range(1, 5)]
-    if not all(n):
-        return np.array([0, 0.5, 0.75, 0.9])
-    y = n[0] / (n[0] + 2 * n[1])
-    return np.array([0, *(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3))])
-
-
-class KneserNey:
-    """Log-probabilities by n-gram: for each order, sorted n-grams with their
-    values, and the weight of the next lower order after each context."""
-
-    def __init__(self, seen: np.ndarray, n: np.ndarray):
-        """``seen`` are the longest n-grams, ``n`` their counts."""
-        counts = np.zeros(SYMBOLS ** ORDER)
-        counts[seen] = n
-        by_order = {ORDER: counts}
-        for order in range(ORDER - 1, 0, -1):
-            # Shorter n-grams count by how many different symbols stand before them.
-            by_order[order] = (by_order[order + 1] > 0).reshape(SYMBOLS, -1).sum(axis=0).astype(float)
-        lower = np.full(1, 1 / SYMBOLS)
-        self.levels = []
-        for order in range(1, ORDER + 1):
-            table = by_order[order].reshape(-1, SYMBOLS)
-            total = np.maximum(table.sum(axis=1, keepdims=True), 1e-9)
-            off = _discounts(table)[np.minimum(table, 3).astype(int)]
-            weight = np.where(table.any(axis=1, keepdims=True), off.sum(axis=1, keepdims=True) / total, 1.0)
-            # n-grams that differ in the first symbol only share the next lower one.
-            full = (table - off) / total + weight * np.resize(lower, table.shape)
-            keys = np.flatnonzero(table)
-            contexts = np.flatnonzero(table.any(axis=1))
-            self.levels.append((keys.astype(np.int32), np.log(full.ravel()[keys]).astype(np.float32),
-                                contexts.astype(np.int32), np.log(weight.ravel()[contexts]).astype(np.float32)))
-            lower = full.ravel()
-
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        result = np.zeros(len(keys), np.float32)
-        rest, keys = np.arange(len(keys)), keys.astype(np.int32)
-        for order in range(ORDER, 0, -1):
-            known, values, contexts, weights = self.levels[order - 1]
-            hit, at = _find(known, keys)
-            result[rest[hit]] += values[at[hit]]
-            rest, keys = rest[~hit], keys[~hit]
-            if not len(rest):
-                return result
-            met, at = _find(contexts, keys // SYMBOLS)
-            result[rest[met]] += weights[at[met]]
-            keys = keys % SYMBOLS ** (order - 1)
-        result[rest] -= np.log(SYMBOLS)
-        return result
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which ``keys`` are in the sorted ``table``, and where."""
-    if not len(table):
-        return np.zeros(len(keys), bool), np.zeros(len(keys), int)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return table[at] == keys, at
-
-
-def train(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> dict[str, KneserNey]:
-    """A model for each language; at most 2^20 counts a language reach the caller."""
-    counts = count_ngrams(docs, languages).toPandas()
-    return {model: KneserNey(c["ngram"].to_numpy(), c["n"].to_numpy()) for model, c in counts.groupby("model")}
+            key_type = batch.column(0).type
+            values = batch.column(2).to_pylist()
+            groups.add(values)
+            features = zip(*map(text_features, values)) if values else [()] * len(FEATURES)
+            yield rows(len(values), key=batch.column(0), lang=batch.column(1), text=batch.column(2),
+                       block=pa.array([block] * len(values), pa.int64()),
+                       **{name: pa.array(column, pa.int64()) for name, column in zip(FEATURES, features)})
+            if groups.chars >= BLOCK_CHARS:
+                yield from found()
+                block, groups = block + 1, _Groups()
+        yield from found()
+
+    return texts.mapInArrow(deal, schema)
+
+
+def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
+    """What to take off counts of 1, 2 and 3 or more (Chen and Goodman's estimate)."""
+    if not (n1 and n2 and n3 and n4):
+        return 0.5, 0.75, 0.9
+    y = n1 / (n1 + 2 * n2)
+    raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return tuple(min(max(value, 0.05), most - 0.05) for most, value in enumerate(raw, 1))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``gram, p``: the probability of each group's last character after the others.
+
+    ``counts`` has ``gram, n``, all of ``ORDER`` characters.  A group found
+    once in the whole corpus says nothing about the text that it comes from,
+    so it gets the probability of the shorter group inside it.
+    """
+    levels = {ORDER: counts}
+    for order in range(ORDER - 1, 0, -1):
+        # Shorter groups count by how many different characters stand before them.
+        levels[order] = (levels[order + 1].groupBy(F.substring("gram", 2, order).alias("gram"))
+                         .agg(F.count(F.lit(1)).alias("n")))
+    tallies = None
+    for order, level in levels.items():
+        tally = level.agg(F.lit(order).alias("order"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)))
+        tallies = tally if tallies is None else tallies.union(tally)
+    discounts = {order: _discounts(*n) for order, *n in tallies.collect()}
+    discounts[ORDER] = (1.0, *discounts[ORDER][1:])
+
+    lower = None
+    for order in range(1, ORDER + 1):
+        one, two, more = discounts[order]
+        off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        # At most one row for each character there is.
+        context = Window.partitionBy(F.substring("gram", 1, order - 1))
+        level = levels[order].select(
+            "gram", F.substring("gram", 2, order - 1).alias("shorter"),
+            ((F.col("n") - off) / F.sum("n").over(context)).alias("own"),
+            (F.sum(off).over(context) / F.sum("n").over(context)).alias("rest"),
+            (1 / F.count(F.lit(1)).over(context)).alias("even"))
+        if lower is None:
+            lower = level.select("gram", (F.col("own") + F.col("rest") * F.col("even")).alias("p"))
+        else:
+            lower = (level.join(lower.withColumnRenamed("gram", "shorter"), "shorter")
+                     .select("gram", (F.col("own") + F.col("rest") * F.col("p")).alias("p")))
+    return lower
 
 
 def text_features(text: str) -> tuple[int, int, int, int, int]:
@@ -175,41 +190,53 @@ def text_features(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
-def score(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, key: str = "doc_id") -> DataFrame:
-    """``key``, ``model``, the features and ``log_perplexity`` (null without text) of every row."""
-    models = docs.sparkSession.sparkContext.broadcast(train(docs, languages))
+def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
+    """Add up the log-probabilities of each text of a block."""
+    joined = "".join(model.column("gram").to_pylist())
+    known = _hashes(np.frombuffer(joined.encode("utf-32-le"), "<u4"))[::ORDER]
+    order = np.argsort(known)
+    known, values = known[order], -np.log(model.column("p").to_numpy())[order]
+    result = []
+    for text in texts.column("text").to_pylist():
+        letters = sum(map(str.isalnum, text))
+        result.append(float(values[np.searchsorted(known, _hashes(_codes(text)))].sum()) / letters if letters else None)
+    return texts.drop_columns(["text", "block"]).append_column("log_perplexity", pa.array(result, pa.float64()))
 
-    @F.pandas_udf(", ".join(f"{name} bigint" for name in FEATURES) + ", log_perplexity double")
-    def scores(model: pd.Series, text: pd.Series) -> pd.DataFrame:
-        rows = [(*text_features(t), -float(models.value[m].log_probabilities(ngrams(t)).mean()) if t else None)
-                for m, t in zip(model, text)]
-        return pd.DataFrame(rows, columns=[*FEATURES, "log_perplexity"])
 
-    scored = docs.select(F.col(key), model_language(languages).alias("model"), F.coalesce("text", F.lit("")).alias("text"))
-    return (scored.select(key, "model", scores("model", "text").alias("s"))
-            .select(key, "model", *(f"s.{name}" for name in FEATURES), "s.log_perplexity"))
+def score(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key, lang``, the features and ``log_perplexity`` (null without letters) of every row."""
+    spark = docs.sparkSession
+    folder = run_dir(spark, "language_model")
+    deal_blocks(docs, key).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    grams = spark.read.parquet(f"{folder}/blocks").where("gram IS NOT NULL").select("block", "gram", "n")
+    grams.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    model = kneser_ney(spark.read.parquet(f"{folder}/counts"))
+    needed = grams.select("block", "gram").join(model, "gram")
+    texts = spark.read.parquet(f"{folder}/blocks").where("gram IS NULL").select("key", "lang", "text", *FEATURES, "block")
+    schema = T.StructType([*texts.drop("text", "block").schema.fields, T.StructField("log_perplexity", T.DoubleType())])
+    return texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_score_block, schema)
 
 
-def apply_rules(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, key: str = "doc_id") -> DataFrame:
-    """Every row's features, with ``base_failed`` and ``kept``.
+def apply_rules(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Every row's features and perplexity, with ``base_failed`` and ``kept``.
 
     ``base_failed``: too few words, or too many in repeated windows.  Other
     rows are kept if their perplexity is in the band of their language.
-    Null and empty texts have no words and fail; a null ``lang`` is a
-    language of the shared model.  Repeated rows each get their row.
+    Null and empty texts have no words and fail; texts without letters or
+    digits have no perplexity and are not kept; a null ``lang`` counts as a
+    language of its own.  Repeated rows each get their row.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "quality")
-    score(docs, languages, key).write.parquet(folder)
+    score(docs, key).write.parquet(folder)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     scored = spark.read.parquet(folder).withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10_000))
-    bands = (scored.where(~F.col("base_failed")).groupBy("model").agg(quartiles.alias("q"))
-             .select("model", F.col("q")[0].alias("low"), F.col("q")[1].alias("high")))
-    slack = math.log(BAND_FACTOR)
+    bands = (scored.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
+             .select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high")))
+    slack = BAND_WIDTH * F.greatest(F.col("high") - F.col("low"), F.lit(MIN_SPREAD))
     inside = F.col("log_perplexity").between(F.col("low") - slack, F.col("high") + slack)
-    # One row for each model, so the bands are always small.
-    return (scored.join(F.broadcast(bands), "model", "left")
+    return (scored.join(bands, "lang", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-            .select(key, *FEATURES, "base_failed", "kept", F.exp("log_perplexity").alias("perplexity"), "model"))
+            .select(F.col("key").alias(key), *FEATURES, "base_failed", "kept", F.exp("log_perplexity").alias("perplexity")))

@@ -145,14 +145,6 @@ def test_quality_rules_keep_plain_texts(spark):
     assert perplexity.text_features("a b c\n \na b c\nx#") == (7, 8, 1, 1, 6)
 
 
-def test_model_probabilities_sum_to_one():
-    seen = np.unique(np.random.default_rng(0).integers(0, 32 ** 4, 3000))
-    model = perplexity.KneserNey(seen, np.ones(len(seen), int) + seen % 5)
-    for context in (0, seen[5] // 32, 31 * 32 ** 2):
-        total = np.exp(model.log_probabilities(context * 32 + np.arange(32))).sum()
-        assert total == pytest.approx(1, abs=1e-4)
-
-
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.slot_table(names, 2003), sharding.slot_table(names[:-1], 2003)
