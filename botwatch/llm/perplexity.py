@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ from botwatch.session import run_dir
 ORDER = 5
 
 # A block is closed once its texts have this many characters.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 32_000_000
 
 # A document needs as many words, and may have at most this share of them in
 # repeated three-word windows.
@@ -143,11 +143,14 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     once in the whole corpus says nothing about the text that it comes from,
     so it gets the probability of the shorter group inside it.
     """
+    spark = counts.sparkSession
+    folder = run_dir(spark, "shorter_groups")
     levels = {ORDER: counts}
     for order in range(ORDER - 1, 0, -1):
         # Shorter groups count by how many different characters stand before them.
-        levels[order] = (levels[order + 1].groupBy(F.substring("gram", 2, order).alias("gram"))
-                         .agg(F.count(F.lit(1)).alias("n")))
+        (levels[order + 1].groupBy(F.substring("gram", 2, order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+         .write.parquet(f"{folder}/{order}"))
+        levels[order] = spark.read.parquet(f"{folder}/{order}")
     tallies = None
     for order, level in levels.items():
         tally = level.agg(F.lit(order).alias("order"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)))
@@ -155,23 +158,19 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     discounts = {order: _discounts(*n) for order, *n in tallies.collect()}
     discounts[ORDER] = (1.0, *discounts[ORDER][1:])
 
-    lower = None
+    # Without any context, all characters are equally likely.
+    lower = levels[1].agg(F.lit("").alias("shorter"), (1 / F.count(F.lit(1))).alias("p"))
     for order in range(1, ORDER + 1):
         one, two, more = discounts[order]
         off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        # At most one row for each character there is.
-        context = Window.partitionBy(F.substring("gram", 1, order - 1))
-        level = levels[order].select(
-            "gram", F.substring("gram", 2, order - 1).alias("shorter"),
-            ((F.col("n") - off) / F.sum("n").over(context)).alias("own"),
-            (F.sum(off).over(context) / F.sum("n").over(context)).alias("rest"),
-            (1 / F.count(F.lit(1)).over(context)).alias("even"))
-        if lower is None:
-            lower = level.select("gram", (F.col("own") + F.col("rest") * F.col("even")).alias("p"))
-        else:
-            lower = (level.join(lower.withColumnRenamed("gram", "shorter"), "shorter")
-                     .select("gram", (F.col("own") + F.col("rest") * F.col("p")).alias("p")))
-    return lower
+        context = F.substring("gram", 1, order - 1).alias("context")
+        contexts = levels[order].groupBy(context).agg(F.sum("n").alias("total"), F.sum(off).alias("rest"))
+        lower = (levels[order].select("gram", (F.col("n") - off).alias("own"), context,
+                                      F.substring("gram", 2, order - 1).alias("shorter"))
+                 .join(contexts, "context").join(lower, "shorter")
+                 .select(F.col("gram").alias("shorter"),
+                         ((F.col("own") + F.col("rest") * F.col("p")) / F.col("total")).alias("p")))
+    return lower.withColumnRenamed("shorter", "gram")
 
 
 def text_features(text: str) -> tuple[int, int, int, int, int]:
