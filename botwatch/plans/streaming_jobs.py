@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from botwatch.functions.timecols import epoch_seconds, ts_literal
 from botwatch.operators import activity, archive, ban_table, decode, recovery
@@ -115,17 +114,14 @@ def processing_clock_detections(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, paths.table("detection_log"))
 
 
-def _panel(spark: SparkSession, folder: str, job: str, build, keys: list[str]) -> DataFrame:
+def _panel(spark: SparkSession, folder: str, job: str, build, keys: list[str],
+           moment: str = "window_start") -> DataFrame:
     """Run an update-mode panel on the topic stream; returns each key's latest row."""
     paths = new_run(spark, job)
     sinks.use_rocksdb_state(spark)
     panel = build(accepted(decoded_topic_stream(spark, folder)))
-    sinks.run(sinks.start(panel, sinks.batch_sink(paths.table(job)), paths.checkpoint(job),
-                          "update"))
-    empty = build(accepted(decode.decode_topic(tables.click_topic(spark, folder).where(F.lit(False)))))
-    schema = T.StructType([*empty.schema.fields, T.StructField("batch_id", T.LongType())])
-    written = sinks.read_sink(spark, paths.table(job), schema)
-    return sinks.latest_per_key(written, keys).drop("batch_id")
+    sinks.run(panels.start_panel(panel, paths.table(job), paths.checkpoint(job), moment))
+    return panels.read_panel(spark, paths.table(job), panel.schema, keys)
 
 
 def stream_request_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +144,7 @@ def stream_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """
     cells = _panel(spark, folder, "stream_transitions",
                    lambda c: panels.category_cells(c, 600),
-                   ["ip", "event_seconds", "category_id"])
+                   ["ip", "event_seconds", "category_id"], "timestamp_seconds(event_seconds)")
     return activity.windowed_transitions(cells, 600, 60)
 
 

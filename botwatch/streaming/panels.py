@@ -2,15 +2,24 @@
 transitions and distinct addresses per window.
 
 All run in update mode, so every changed window is rewritten each
-micro-batch; readers keep each window's row from its latest batch.
+micro-batch; readers keep each window's row from its latest batch.  Panels
+are stored by hour, so a reader of the live windows opens only their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from botwatch.functions.timecols import epoch_seconds
 from botwatch.settings import CLICK, VIEW
+from botwatch.streaming import sinks
+
+# The whole hours since 1970 of a row's window, which a panel is stored by.
+HOUR = "panel_hour"
 
 
 def _window(size: int, slide: int | None = None):
@@ -69,3 +78,27 @@ def distinct_ips(clicks: DataFrame, window_seconds: int = 60, lateness_seconds:
             .agg(F.count(F.lit(1)).alias("records"), F.count("event_type").alias("requests"),
                  F.approx_count_distinct("ip", rsd).alias("distinct_ips"))
             .select(F.col("w.start").alias("window_start"), "records", "requests", "distinct_ips"))
+
+
+def start_panel(panel: DataFrame, path: str, checkpoint: str, moment: str, trigger: dict | None = None):
+    """Keep ``panel`` up to date at ``path``; ``moment`` is the SQL of the time that places a row in an hour.
+
+    It must depend on the row's key only, so that all versions of a row lie
+    in one hour.
+    """
+    hour = F.floor(F.unix_seconds(F.expr(moment)) / 3600)
+    sink = sinks.batch_sink(path, (HOUR,), lambda batch: batch.withColumn(HOUR, hour))
+    return sinks.start(panel, sink, checkpoint, "update", trigger)
+
+
+def read_panel(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+               since: str | datetime | None = None) -> DataFrame:
+    """Each key's latest row, of all hours or of those from the hour of ``since`` on.
+
+    ``schema`` is the panel's own.  Only files of the hours asked for are read.
+    """
+    stored = T.StructType([*schema.fields, T.StructField(HOUR, T.LongType()), T.StructField("batch_id", T.LongType())])
+    written = sinks.read_sink(spark, path, stored)
+    if since is not None:
+        written = written.where(F.col(HOUR) >= epoch_seconds(since) // 3600)
+    return sinks.latest_per_key(written.drop(HOUR), keys).drop("batch_id")

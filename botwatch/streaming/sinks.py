@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Default trigger: process what is available now, in as few batches as the
@@ -117,5 +117,5 @@ def stream_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep each key's row from its latest micro-batch (update-mode sinks)."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    latest = [F.max_by(c, "batch_id").alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*latest).select(df.columns)
