@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from botwatch.operators import decode
 from botwatch.plans import archive_reports, streaming_jobs, topic_reports
 from botwatch.sources import tables
+from botwatch.streaming import pipeline, sinks
 
 import compare
 
@@ -153,6 +154,17 @@ def test_live_ban_labels_keep_every_event(spark, small):
     assert {r.ip for r in out.where("is_bot").collect()} <= detected
 
 
+def test_finished_detections_flag_later_events(spark, small):
+    paths = streaming_jobs.new_run(spark, "labels_after_detection")
+    decoded = streaming_jobs.decoded_topic_stream(spark, small)
+    log = paths.table("detection_log")
+    streaming_jobs.run_detection(spark, decoded, paths, "early", quarantine=False)
+    labeller = pipeline.snapshot_labeller(streaming_jobs._ban_rows(small, log, with_store=False), 600)
+    sinks.run(pipeline.start_archiver(decoded, labeller, paths.table("archive"), paths.checkpoint("archive")))
+    flagged = {r.ip for r in spark.read.parquet(paths.table("archive")).where("is_bot").collect()}
+    assert flagged and flagged <= {r.ip for r in spark.read.parquet(log).collect()}
+
+
 def test_stream_distinct_ips_within_five_percent(spark, small):
     exact = {r[0]: r[1:] for r in duck(small, topic_reports.TOPIC_DECODED + """
         SELECT epoch(event_time)::BIGINT - epoch(event_time)::BIGINT % 60, count(*),
