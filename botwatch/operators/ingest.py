@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.timecols import MICROS, floor_ts, micros
-from botwatch.session import shared_dir
+from botwatch.session import run_dir, shared_dir
 
 
 def ingest_rate(decoded_topic: DataFrame) -> DataFrame:
@@ -66,46 +66,43 @@ def event_type_profile(clicks: DataFrame) -> DataFrame:
             .withColumn("is_request", F.col("event_type").isNotNull()))
 
 
-def late_arrivals(decoded_topic: DataFrame, lateness_seconds: int = 600,
-                  ranges: int | None = None) -> DataFrame:
+def late_arrivals(decoded_topic: DataFrame, lateness_seconds: int = 600) -> DataFrame:
     """Accepted records that arrived more than the lateness behind the newest
     event already delivered.
 
-    Records are ordered by ``(timestamp, partition, offset)``, which is
-    unique per record.  The order is cut into ``ranges`` contiguous ranges
-    by sampling (a range repartition), so the ranges hold similar numbers
-    of records even when many records share one send time.  The running
-    maximum of event time over all earlier records is then the running
-    maximum inside the record's range (a window over that range) combined
-    with the maximum over all earlier ranges (a prefix maximum over one
-    row per range).  No step orders more than one range in a task.  Only
-    accepted records carry an event time, so only they take part.
+    Records are delivered in the order ``(timestamp, partition, offset)``.
+    A prefix maximum over one row per send second gives the newest event of
+    all earlier seconds, which settles most records.  Only a second that
+    itself brings a newer event, far enough ahead of its oldest, is looked
+    into: there, the first record of each newer event time is compared with
+    the late ones.  No step sorts the topic, and a busy second is spread over
+    tasks.
 
     ``decoded_topic`` must keep ``timestamp``.  Output: ``partition, offset,
     ip, event_time, send_time, lag_seconds``.
     """
     spark = decoded_topic.sparkSession
-    shared_dir(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["timestamp", "partition", "offset"]
-    rows = (decoded_topic.where(F.col("accepted"))
-            .select(*order, "ip", "event_time", F.unix_seconds("event_time").alias("_t"))
-            .repartitionByRange(n, *order)
-            .withColumn("_r", F.spark_partition_id()))
-    inside = Window.partitionBy("_r").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # Range bounds come from sampling, so the ranged rows are written once
-    # (a reliable checkpoint in the shared folder) and both branches below
-    # read the same assignment of records to ranges.
-    ranked = rows.withColumn("_within", F.max("_t").over(inside)).checkpoint()
-    per_range = ranked.groupBy("_r").agg(F.max("_t").alias("_rmax"))
-    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_range.select("_r", F.max("_rmax").over(before).alias("_earlier"))
-    prior = ranked.join(prefix, "_r", "left").withColumn(
-        "prior_max", F.greatest("_within", "_earlier"))
-    late = prior.where(F.col("prior_max") - F.col("_t") > lateness_seconds)
-    return late.select("partition", "offset", "ip", "event_time",
-                       F.col("timestamp").alias("send_time"),
-                       (F.col("prior_max") - F.col("_t")).cast("bigint").alias("lag_seconds"))
+    folder = run_dir(spark, "late_arrivals")
+    # Written once, so the payloads are parsed once.  Records without a send time count as the first.
+    (decoded_topic.where("accepted")
+     .select("timestamp", "partition", "offset", "ip", "event_time", F.unix_seconds("event_time").alias("_t"),
+             F.coalesce(F.unix_seconds("timestamp"), F.lit(-2 ** 62)).alias("_sent"))
+     .write.parquet(folder))
+    rows = spark.read.parquet(folder)
+    before = Window.orderBy("_sent").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (rows.groupBy("_sent").agg(F.max("_t").alias("_newest"), F.min("_t").alias("_oldest"))
+               .withColumn("_earlier", F.max("_newest").over(before)))
+    newer = F.col("_earlier").isNull() | (F.col("_t") > F.col("_earlier"))
+    place = F.struct("timestamp", "partition", "offset")
+    risers = (rows.join(seconds.where(F.col("_newest") - F.col("_oldest") > lateness_seconds), "_sent").where(newer)
+              .groupBy("_sent", "_t").agg(F.min(place).alias("first"))
+              .groupBy("_sent").agg(F.collect_list(F.struct("first", F.col("_t").alias("t"))).alias("_risers")))
+    passed = F.array_max(F.transform(F.filter("_risers", lambda r: r["first"] < place), lambda r: r["t"]))
+    behind = F.greatest("_earlier", "_newest") - F.col("_t") > lateness_seconds
+    late = (rows.join(seconds, "_sent").where(behind).join(risers, "_sent", "left")
+            .withColumn("_lag", F.greatest("_earlier", passed) - F.col("_t")).where(F.col("_lag") > lateness_seconds))
+    return late.select("partition", "offset", "ip", "event_time", F.col("timestamp").alias("send_time"),
+                       F.col("_lag").cast("bigint").alias("lag_seconds"))
 
 
 def late_drops(decoded_topic: DataFrame, lateness_seconds: int = 600, batch_seconds: int = 60,
