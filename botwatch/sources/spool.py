@@ -45,7 +45,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
                            marked.alias("_marked"))
     line_no = F.col("_row") + F.col("_shift")
     text = F.when(F.col("_marked") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
-    return rows.join(starts, BLOCK).select("file_path", line_no.alias("line_no"), text.alias("value"))
+    return rows.join(F.broadcast(starts), BLOCK).select("file_path", line_no.alias("line_no"), text.alias("value"))
 
 
 def _reader(reader, glob: str | None):

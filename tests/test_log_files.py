@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from botwatch.sources import spool
+from botwatch.streaming import sinks
 
 BLOCK = "spark.sql.files.maxPartitionBytes"
 
@@ -42,3 +43,13 @@ def test_large_file_is_shared_by_tasks(spark, tmp_path):
         assert lines.count() == content.count(b"\n") + 1
     finally:
         spark.conf.set(BLOCK, before)
+
+
+def test_lines_stay_in_the_task_that_reads_them(spark, tmp_path):
+    (tmp_path / "large").write_bytes(b"a line\n" * 20000)
+    with sinks.query_settings(spark, {BLOCK: "14000", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                                      "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        blocks = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+        lines = spool.read_spool(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() == blocks > 8
+        assert lines.count() == 20000
