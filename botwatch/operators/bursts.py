@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.timecols import to_ts
+from botwatch.session import task_count
 
 
 def _point(*values: Column) -> Column:
@@ -49,14 +50,15 @@ def rate_bursts(events: DataFrame, span_seconds: int = 10, limit: int = 20,
         raise ValueError("a bucket must be at least one span long")
     reach = span_seconds - 1
     t, n, nothing = F.col("t"), F.col("n"), F.lit(0)
-    cells = (events.where(F.col("event_type").isNotNull()).groupBy("ip", F.col("event_seconds").alias("t"))
-             .agg(F.count(F.lit(1)).alias("n")))
+    requests = events.where(F.col("event_type").isNotNull()).select("ip", F.col("event_seconds").alias("t"))
+    tasks = task_count(requests)
+    cells = requests.repartition(tasks, "ip", "t").groupBy("ip", "t").agg(F.count(F.lit(1)).alias("n"))
     home = F.floor(t / bucket_seconds)
     placed = cells.select("ip", "t", "n", home.alias("home"), F.explode(
         F.sequence(F.floor((t - reach) / bucket_seconds), home)).alias("bucket"))
     begin, end = F.col("bucket") * bucket_seconds, (F.col("bucket") + 1) * bucket_seconds
     own = F.when(F.col("home") == F.col("bucket"), n).otherwise(0)
-    points = (placed.repartition("ip", "bucket")
+    points = (placed.repartition(tasks, "ip", "bucket")
               .select("ip", "bucket", F.inline(F.array(
                   _point(F.greatest(t - reach, begin), n, nothing, own, t),
                   _point(t + 1, nothing, n, nothing, F.lit(None)))))

@@ -30,3 +30,22 @@ def seconds(ts) -> float:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=dt.timezone.utc)
     return ts.timestamp() - T0
+
+
+def most_tasks(spark: SparkSession, job) -> int:
+    """Runs ``job()`` and returns the number of tasks of its widest stage."""
+    import uuid
+    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {stage for found in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(found).stageIds}
+    return max(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+
+def many_events(spark: SparkSession) -> DataFrame:
+    """1,300,000 clicks of 100 addresses over 13,000 seconds, one a second each."""
+    return spark.range(1_300_000, numPartitions=2).selectExpr(
+        "cast(id % 100 AS string) AS ip", f"{T0} + id div 100 AS event_seconds", "1 AS category_id", "'click' AS event_type")

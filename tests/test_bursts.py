@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from botwatch.operators import bursts
+from botwatch.streaming import sinks
 
 import helpers
 
@@ -50,3 +51,9 @@ def test_bursts_equal_brute_force(spark, times):
     rows = [(ip, t, 1, "click") for ip, seconds in times.items() for t in seconds]
     expected = {ip: b for ip, seconds in times.items() if (b := brute_force(seconds, 5, 3))}
     assert found(spark, rows, span_seconds=5, limit=3, bucket_seconds=7) == expected
+
+
+def test_tasks_grow_with_the_requests(spark):
+    """A session with a single shuffle partition does not put all requests into one task."""
+    with sinks.query_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert helpers.most_tasks(spark, lambda: bursts.rate_bursts(helpers.many_events(spark)).collect()) >= 6
