@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from botwatch.operators import windows
 from botwatch.settings import DetectionRule
+from botwatch.streaming import sinks
 
-from helpers import T0, events, seconds
+from helpers import T0, events, many_events, most_tasks, seconds
 
 
 def threshold_events(spark):
@@ -91,3 +92,17 @@ def test_bursts_describe_their_mix(spark):
     assert (r.requests, r.clicks, r.views, r.categories, r.seconds_active) == (21, 15, 5, 3, 3)
     assert abs(r.click_share - 15 / 21) < 1e-12
     assert T0 == int(r.window_start.timestamp()) or seconds(r.window_start) == 0
+
+
+def test_tasks_of_sliding_counts_grow_with_the_events(spark):
+    """A session with a single shuffle partition does not put all events into one task."""
+    counted = lambda: windows.detect_bots(many_events(spark), DetectionRule(60, 10, limit=120)).collect()
+    with sinks.query_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert most_tasks(spark, counted) >= 6
+
+
+def test_windows_that_cross_a_block(spark):
+    """A request counts in all six windows that hold it, in whichever block they start."""
+    for t in range(-T0 % 3600 - 20, -T0 % 3600 + 70, 10):
+        got = found(windows.request_counts(events(spark, [("A", t, 1, "click")] * 2), DetectionRule(60, 10)))
+        assert got == [("A", t - t % 10 - 10 * k, 2) for k in range(5, -1, -1)]
