@@ -12,6 +12,9 @@ matching pairs are found:
   quarter are candidates if their lengths and the places of the run allow
   enough other runs in common.
 * Candidates are verified on their full sets.
+
+Each step is written before the next begins, and what was shuffled for it is
+freed, so that the disk never holds the shuffled rows of all steps at once.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.session import run_dir
+from botwatch.session import run_dir, stored, work_dir
 
 RUN_WORDS = 5
 
@@ -42,17 +45,19 @@ def _runs(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``at`` (document and line number, from 0), ``key`` and ``line`` of all lines with words."""
+    """``at`` (document and line number, from 0), two hashes ``h, g`` and ``line`` of all lines with words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    key = F.struct(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     return (lines.where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))
-            .select(F.struct("doc_id", "line_no").alias("at"), key.alias("key"), "line"))
+            .select(F.struct("doc_id", "line_no").alias("at"), F.xxhash64("line").alias("h"),
+                    F.xxhash64(F.lit(1), "line").alias("g"), "line"))
 
 
 def _candidates(runs: DataFrame) -> DataFrame:
     """Places of lines that share one of their first runs, by hash, with a line of similar length."""
     n = F.size("runs")
     first = runs.select("at", n.alias("n"), F.explode(F.slice("runs", 1, F.floor(n / 4).cast("int") + 1)).alias("run"))
+    # Part of the hash will do: a chance match only adds a candidate.
+    first = first.withColumn("run", F.shiftright("run", 24))
     order = Window.partitionBy("run").orderBy("n")
     # The nearest lengths are the lines before and after.
     near = (4 * F.lag("n").over(order) >= 3 * F.col("n")) | (4 * F.col("n") >= 3 * F.lead("n").over(order))
@@ -60,15 +65,30 @@ def _candidates(runs: DataFrame) -> DataFrame:
 
 
 def _by_rarity(runs: DataFrame) -> DataFrame:
-    """``at, n, shared``: each line's runs that occur in other lines, rarest first.
+    """``id, n, shared``: each line's runs that occur in other lines, rarest first.
 
     A line of which less than 3/4 occurs in other lines matches none of them and is left out.
     """
-    each = runs.select("at", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    each = runs.select("id", F.size("runs").alias("n"), F.explode("runs").alias("run"))
     return (each.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
-            .groupBy("at", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "run"))).alias("shared"))
+            .groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "run"))).alias("shared"))
             .where(4 * F.size("shared") >= 3 * F.col("n"))
-            .select("at", "n", F.col("shared.run").alias("shared")))
+            .select("id", "n", F.col("shared.run").alias("shared")))
+
+
+def _sets(lines: DataFrame, folder: str) -> DataFrame:
+    """``at, n, shared`` of the different lines that may match others, each at its first place."""
+    runs = _runs(F.col("line")).alias("runs")
+    # One aggregate over one struct: every use below reads the same shuffle.
+    distinct = (lines.groupBy("h", "g").agg(F.min(F.struct("at", "line")).alias("first"))
+                .select("h", "g", F.col("first.at").alias("at"), F.col("first.line").alias("line")))
+    # Found by hash, the texts of the lines stay where they are.
+    found = distinct.select("h", "g", "at").join(_candidates(distinct.select("at", runs)), "at").select("h", "g")
+    # Short numbers stand for the lines in all rows about their runs.
+    left = stored(distinct.join(found, ["h", "g"], "left_semi")
+                  .select(F.monotonically_increasing_id().alias("id"), "at", "line"), f"{folder}/left")
+    shared = stored(_by_rarity(left.select("id", runs)), f"{folder}/shared")
+    return stored(shared.join(left.select("id", "at"), "id").drop("id"), f"{folder}/sets")
 
 
 def _pairs(sets: DataFrame) -> DataFrame:
@@ -99,25 +119,16 @@ def match_lines(docs: DataFrame) -> DataFrame:
     ordered by document and number, a null doc_id first.  Rows that share a
     doc_id share their places.  Null texts have no lines.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line_dedup")
-    lines = _lines(docs)
-    # One aggregate over one struct: every use below reads the same shuffle.
-    distinct = (lines.groupBy("key").agg(F.min(F.struct("at", "line")).alias("first"))
-                .select("key", F.col("first.at").alias("at"), F.col("first.line").alias("line")))
-    candidates = _candidates(distinct.select("at", _runs(F.col("line")).alias("runs")))
-    # Found by key, the texts of the lines stay where they are.
-    keys = distinct.select("key", "at").join(candidates, "at").select("key")
-    left = distinct.join(keys, "key", "left_semi").select("at", _runs(F.col("line")).alias("runs"))
-    _by_rarity(left).write.parquet(f"{folder}/sets")
-    pairs = _pairs(spark.read.parquet(f"{folder}/sets"))
-    links = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("at"), F.lit(False).alias("later")),
-                                            F.struct(F.col("b").alias("at"), F.lit(True).alias("later")))).alias("l"))
-             .groupBy("l.at").agg(F.count("*").alias("n_links"), F.max("l.later").alias("later")))
-    links.write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    classes = (lines.groupBy("key").agg(F.min("at").alias("class")).join(
+    spark, lines = docs.sparkSession, _lines(docs)
+    with work_dir(spark, "line_sets") as work:
+        pairs = _pairs(_sets(lines, work))
+        links = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("at"), F.lit(False).alias("later")),
+                                                F.struct(F.col("b").alias("at"), F.lit(True).alias("later")))).alias("l"))
+                 .groupBy("l.at").agg(F.count("*").alias("n_links"), F.max("l.later").alias("later")))
+        links = stored(links, f"{run_dir(spark, 'line_dedup')}/links")
+    classes = (lines.groupBy("h", "g").agg(F.min("at").alias("class")).join(
         links.withColumnRenamed("at", "class"), "class", "left"))
-    return (lines.select("key", "at").join(classes, "key")
+    return (lines.select("h", "g", "at").join(classes, ["h", "g"])
             .select("at.doc_id", "at.line_no", F.col("class.doc_id").alias("class_doc_id"),
                     F.col("class.line_no").alias("class_line_no"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     ((F.col("at") == F.col("class")) & ~F.coalesce("later", F.lit(False))).alias("kept")))
@@ -129,12 +140,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Documents of which nothing but blank lines would be left are dropped;
     those that had no words to begin with stay as they are.
     """
-    spark, path = docs.sparkSession, f"{run_dir(docs.sparkSession, 'line_dedup')}/dropped"
-    (match_lines(docs).groupBy(F.col("doc_id").alias("__id"))
-     .agg(F.collect_set(F.when(~F.col("kept"), F.col("line_no"))).alias("__gone"), F.bool_or("kept").alias("__any"))
-     .where(F.size("__gone") > 0).write.parquet(path))
+    gone = (match_lines(docs).groupBy(F.col("doc_id").alias("__id"))
+            .agg(F.collect_set(F.when(~F.col("kept"), F.col("line_no"))).alias("__gone"), F.bool_or("kept").alias("__any"))
+            .where(F.size("__gone") > 0))
     # Written first, the list has a known size; if it is small, Spark leaves the texts where they are.
-    found = spark.read.parquet(path)
+    found = stored(gone, f"{run_dir(docs.sparkSession, 'line_dedup')}/dropped")
     text = F.when(F.size("__gone") > 0, F.array_join(F.filter(
         F.split("text", "\n"), lambda line, i: ~F.array_contains("__gone", i)), "\n")).otherwise(F.col("text"))
     return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")), "left")

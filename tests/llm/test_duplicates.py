@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import pathlib
 import random
+import time
 
 import pytest
 
 import corpus_pipeline
 from botwatch.llm import line_dedup, near_dup
 from botwatch.llm.components import connected_components
+from botwatch.session import shared_dir
 
 DOCS = "doc_id bigint, text string"
 
@@ -91,6 +94,19 @@ def test_line_matches(spark, texts):
         assert r.kept == (place == own and not any(b < own for b in links[own]))
 
 
+def test_line_matches_free_the_disk(spark, texts):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    tables = pathlib.Path(shared_dir(spark).removeprefix("file:")) / "runs"
+    before, size = set(tables.glob("*/*")), files.getAllFiles().size()
+    line_dedup.match_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    # Only what the result reads is left.
+    assert {path.name for path in set(tables.glob("*/*")) - before} == {"links"}
+    end = time.monotonic() + 20
+    while files.getAllFiles().size() > size and time.monotonic() < end:
+        time.sleep(0.2)
+    assert files.getAllFiles().size() <= size
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(edges).collect()}
