@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch.llm.words import mix, runs
-from botwatch.session import run_dir
+from botwatch.session import run_dir, stored, work_dir
 
 ORDER = 5
 
@@ -159,7 +159,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     discounts[ORDER] = (1.0, *discounts[ORDER][1:])
 
     # Without any context, all characters are equally likely.
-    lower = levels[1].agg(F.lit("").alias("shorter"), (1 / F.count(F.lit(1))).alias("p"))
+    lower = levels[1].agg(F.lit("").alias("shorter"), F.try_divide(F.lit(1), F.count(F.lit(1))).alias("p"))
     for order in range(1, ORDER + 1):
         one, two, more = discounts[order]
         off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
@@ -205,15 +205,16 @@ def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
 def score(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key, lang``, the features and ``log_perplexity`` (null without letters) of every row."""
     spark = docs.sparkSession
-    folder = run_dir(spark, "language_model")
-    deal_blocks(docs, key).write.option("compression", "zstd").parquet(f"{folder}/blocks")
-    grams = spark.read.parquet(f"{folder}/blocks").where("gram IS NOT NULL").select("block", "gram", "n")
-    grams.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
-    model = kneser_ney(spark.read.parquet(f"{folder}/counts"))
-    needed = grams.select("block", "gram").join(model, "gram")
-    texts = spark.read.parquet(f"{folder}/blocks").where("gram IS NULL").select("key", "lang", "text", *FEATURES, "block")
-    schema = T.StructType([*texts.drop("text", "block").schema.fields, T.StructField("log_perplexity", T.DoubleType())])
-    return texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_score_block, schema)
+    with work_dir(spark, "language_model") as folder:
+        blocks = stored(deal_blocks(docs, key), f"{folder}/blocks")
+        grams = blocks.where("gram IS NOT NULL").select("block", "gram", "n")
+        counts = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), f"{folder}/counts")
+        model = stored(kneser_ney(counts), f"{folder}/model")
+        needed = stored(grams.select("block", "gram").join(model, "gram"), f"{folder}/needed")
+        texts = blocks.where("gram IS NULL").select("key", "lang", "text", *FEATURES, "block")
+        schema = T.StructType([*texts.drop("text", "block").schema.fields, T.StructField("log_perplexity", T.DoubleType())])
+        scored = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_score_block, schema)
+        return stored(scored, run_dir(spark, "quality"))
 
 
 def apply_rules(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -225,12 +226,9 @@ def apply_rules(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     digits have no perplexity and are not kept; a null ``lang`` counts as a
     language of its own.  Repeated rows each get their row.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "quality")
-    score(docs, key).write.parquet(folder)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    scored = spark.read.parquet(folder).withColumn("base_failed", failed)
+    scored = score(docs, key).withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10_000))
     bands = (scored.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
              .select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high")))

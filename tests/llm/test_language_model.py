@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import pathlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from botwatch.llm import perplexity
+from botwatch.session import shared_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, gram string"
 TEXTS = ["the cat sat on the mat, the cat sat on the hat", "the hat sat on the cat", "a", "", None, "### | ###",
@@ -74,3 +76,11 @@ def test_verdicts_agree_with_labels(spark):
     kept = {r.quality: r.kept for r in verdicts.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
             .groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[0] < 0.1 and kept[1] > 0.99
+
+
+def test_scores_leave_no_copies_of_the_texts(spark):
+    tables = pathlib.Path(shared_dir(spark).removeprefix("file:")) / "runs"
+    before = set(tables.glob("*/blocks"))
+    rows = [(i, f"some words of text {i}", "en") for i in range(5)]
+    assert perplexity.score(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).count() == 5
+    assert set(tables.glob("*/blocks")) == before
