@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,8 +28,14 @@ from botwatch.session import run_dir, stored, work_dir
 
 ORDER = 5
 
-# A block is closed once its texts have this many characters.
+# A block is closed once its texts have this many characters, or about this many
+# different groups of them.
 BLOCK_CHARS = 32_000_000
+BLOCK_GROUPS = 2_000_000
+
+# Texts are counted and scored by parts of about this many characters.
+PART_CHARS = 500_000
+GROUPS_PER_BATCH = 50_000
 
 # A document needs as many words, and may have at most this share of them in
 # repeated three-word windows.
@@ -56,30 +63,60 @@ def _hashes(codes: np.ndarray) -> np.ndarray:
     return runs(mix(codes.astype(np.uint64)), ORDER)
 
 
+def _different(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each hash among the different ones, and where each of those comes first."""
+    which, _ = pd.factorize(hashes)
+    return which, np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
+
+
 class _Groups:
-    """The different groups of characters in a block of texts, with their counts."""
+    """The different groups of characters in a block of texts, with their counts.
+
+    Memory goes by the different groups and one part of the texts, not by the block.
+    """
 
     def __init__(self):
-        self.chars = 0
+        self.chars = self.waiting = self.rows = 0
+        self.texts: list[np.ndarray] = []
         self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def add(self, texts: list[str]) -> None:
-        codes = [_codes(text) for text in texts if text]
-        if codes:
-            groups = np.concatenate([np.lib.stride_tricks.sliding_window_view(c, ORDER) for c in codes])
-            hashes, first, n = np.unique(np.concatenate([_hashes(c) for c in codes]),
-                                         return_index=True, return_counts=True)
-            self.parts.append((hashes, groups[first], n))
-            self.chars += len(groups)
-
-    def counts(self) -> tuple[list[str], np.ndarray]:
-        if not self.parts:
-            return [], np.zeros(0, np.int64)
+        self.merge_at = PART_CHARS
+
+    def add(self, text: str) -> None:
+        if text:
+            self.texts.append(_codes(text))
+            self.chars += len(text)
+            self.waiting += len(text)
+            if self.waiting >= PART_CHARS:
+                self._count()
+
+    def _count(self) -> None:
+        which, first = _different(np.concatenate([_hashes(codes) for codes in self.texts]))
+        # Each text has four more code points than groups.
+        ends = np.cumsum([len(codes) - ORDER + 1 for codes in self.texts])
+        start = first + (ORDER - 1) * np.searchsorted(ends, first, "right")
+        groups = np.concatenate(self.texts)[start[:, None] + np.arange(ORDER)]
+        self.parts.append((_hashes(groups.ravel())[::ORDER], groups, np.bincount(which)))
+        self.texts, self.waiting, self.rows = [], 0, self.rows + len(first)
+        if self.rows >= self.merge_at:
+            self._merge()
+
+    def _merge(self) -> None:
         hashes, groups, n = map(np.concatenate, zip(*self.parts))
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        joined = groups[first].tobytes().decode("utf-32-le")
-        return ([joined[i:i + ORDER] for i in range(0, len(joined), ORDER)],
-                np.bincount(which, n).astype(np.int64))
+        which, first = _different(hashes)
+        self.parts = [(hashes[first], groups[first], np.bincount(which, n).astype(np.int64))]
+        self.rows = len(first)
+        self.merge_at = max(PART_CHARS, 2 * self.rows)
+
+    def counts(self) -> Iterator[tuple[list[str], np.ndarray]]:
+        """All groups and their counts, some at a time."""
+        if self.texts:
+            self._count()
+        if self.parts:
+            self._merge()
+            _, groups, n = self.parts[0]
+            for start in range(0, len(n), GROUPS_PER_BATCH):
+                joined = groups[start:start + GROUPS_PER_BATCH].tobytes().decode("utf-32-le")
+                yield [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)], n[start:start + GROUPS_PER_BATCH]
 
 
 def deal_blocks(docs: DataFrame, key: str) -> DataFrame:
@@ -105,21 +142,19 @@ def deal_blocks(docs: DataFrame, key: str) -> DataFrame:
                  for name in schema.names], schema.names)
 
         def found() -> Iterator[pa.RecordBatch]:
-            grams, n = groups.counts()
-            for start in range(0, len(grams), 100_000):
-                part = grams[start:start + 100_000]
-                yield rows(len(part), block=pa.array([block] * len(part), pa.int64()),
-                           gram=pa.array(part, pa.string()), n=pa.array(n[start:start + 100_000]))
+            for grams, n in groups.counts():
+                yield rows(len(n), block=pa.array(np.full(len(n), block)), gram=pa.array(grams, pa.string()), n=pa.array(n))
 
         for batch in batches:
             key_type = batch.column(0).type
             values = batch.column(2).to_pylist()
-            groups.add(values)
+            for text in values:
+                groups.add(text)
             features = zip(*map(text_features, values)) if values else [()] * len(FEATURES)
             yield rows(len(values), key=batch.column(0), lang=batch.column(1), text=batch.column(2),
                        block=pa.array([block] * len(values), pa.int64()),
                        **{name: pa.array(column, pa.int64()) for name, column in zip(FEATURES, features)})
-            if groups.chars >= BLOCK_CHARS:
+            if groups.chars >= BLOCK_CHARS or groups.rows >= BLOCK_GROUPS:
                 yield from found()
                 block, groups = block + 1, _Groups()
         yield from found()
@@ -189,16 +224,36 @@ def text_features(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
+def _parts(texts: pa.ChunkedArray) -> Iterator[list[str]]:
+    """``texts`` by parts of about ``PART_CHARS`` characters."""
+    part, chars = [], 0
+    for text in texts:
+        part.append(text.as_py())
+        chars += len(part[-1])
+        if chars >= PART_CHARS:
+            yield part
+            part, chars = [], 0
+    if part:
+        yield part
+
+
 def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
     """Add up the log-probabilities of each text of a block."""
-    joined = "".join(model.column("gram").to_pylist())
-    known = _hashes(np.frombuffer(joined.encode("utf-32-le"), "<u4"))[::ORDER]
+    known = np.concatenate([np.zeros(0, np.uint64), *(
+        _hashes(np.frombuffer("".join(grams.to_pylist()).encode("utf-32-le"), "<u4"))[::ORDER]
+        for grams in model.column("gram").chunks if len(grams))])
     order = np.argsort(known)
     known, values = known[order], -np.log(model.column("p").to_numpy())[order]
     result = []
-    for text in texts.column("text").to_pylist():
-        letters = sum(map(str.isalnum, text))
-        result.append(float(values[np.searchsorted(known, _hashes(_codes(text)))].sum()) / letters if letters else None)
+    for part in _parts(texts.column("text")):
+        codes = [_codes(text) for text in part]
+        hashes = [_hashes(c) for c in codes]
+        joined = np.concatenate(hashes)
+        which, first = _different(joined)
+        logs = np.split(values[np.searchsorted(known, joined[first])][which], np.cumsum([len(h) for h in hashes])[:-1])
+        for c, log in zip(codes, logs):
+            letters = int(np.strings.isalnum(c.view("<U1")).sum())
+            result.append(float(log.sum()) / letters if letters else None)
     return texts.drop_columns(["text", "block"]).append_column("log_perplexity", pa.array(result, pa.float64()))
 
 

@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import pathlib
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -84,3 +85,27 @@ def test_scores_leave_no_copies_of_the_texts(spark):
     rows = [(i, f"some words of text {i}", "en") for i in range(5)]
     assert perplexity.score(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).count() == 5
     assert set(tables.glob("*/blocks")) == before
+
+
+def test_counting_groups_takes_memory_for_a_part_of_the_texts():
+    groups = perplexity._Groups()
+    tracemalloc.start()
+    for i in range(400):
+        groups.add(f"text {i} " + "some words over and over " * 400)
+    counted = sum(int(n.sum()) for _, n in groups.counts())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted == groups.chars > 4_000_000
+    assert peak < 15 * groups.chars
+
+
+def test_blocks_of_many_different_groups_are_closed_early(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "BLOCK_GROUPS", 5)
+    rows = [(i, f"word{i} " * (perplexity.PART_CHARS // 6 + 1), "en") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        blocks = perplexity.deal_blocks(docs, "doc_id").where("gram IS NULL").select("block").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert blocks == 4
