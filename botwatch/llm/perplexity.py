@@ -2,9 +2,9 @@
 
 The model is a modified Kneser-Ney model over groups of five characters,
 counted by Spark over the whole corpus.  It grows with the corpus and stays
-distributed.  Texts are dealt into blocks of bounded size; each block gets the
-log-probabilities of the groups it holds, as a sorted array of hashes, and
-its texts are scored against that.
+distributed.  Texts are dealt into blocks of bounded size and written once, by
+block.  They stay there: each block gets the log-probabilities of the groups it
+holds, as a sorted array of hashes, and its texts are scored against that.
 
 A document's perplexity is taken per letter or digit, so symbols between or
 after words count against it.  Documents far outside the band usual for their
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch.llm.words import mix, runs
-from botwatch.session import run_dir, stored, work_dir
+from botwatch.session import bucketed, run_dir, stored, work_dir
 
 ORDER = 5
 
@@ -260,12 +260,13 @@ def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
 def score(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key, lang``, the features and ``log_perplexity`` (null without letters) of every row."""
     spark = docs.sparkSession
-    with work_dir(spark, "language_model") as folder:
-        blocks = stored(deal_blocks(docs, key), f"{folder}/blocks")
-        grams = blocks.where("gram IS NOT NULL").select("block", "gram", "n")
-        counts = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), f"{folder}/counts")
-        model = stored(kneser_ney(counts), f"{folder}/model")
-        needed = stored(grams.select("block", "gram").join(model, "gram"), f"{folder}/needed")
+    with (work_dir(spark, "language_model") as folder,
+          bucketed(deal_blocks(docs, key), f"{folder}/blocks", "block") as blocks):
+        counts = stored(blocks.where("gram IS NOT NULL").groupBy("gram")
+                        .agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), f"{folder}/counts")
+        model = stored(kneser_ney(counts.select("gram", "n")), f"{folder}/model")
+        needed = counts.select("gram", "blocks").join(model, "gram").select(F.explode("blocks").alias("block"), "gram", "p")
+        # The texts are long; they stay where they are, and the model's rows come to them.
         texts = blocks.where("gram IS NULL").select("key", "lang", "text", *FEATURES, "block")
         schema = T.StructType([*texts.drop("text", "block").schema.fields, T.StructField("log_perplexity", T.DoubleType())])
         scored = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_score_block, schema)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botwatch.llm import perplexity
-from botwatch.session import shared_dir
+from botwatch.session import bucketed, run_dir, shared_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, gram string"
 TEXTS = ["the cat sat on the mat, the cat sat on the hat", "the hat sat on the cat", "a", "", None, "### | ###",
@@ -109,3 +109,12 @@ def test_blocks_of_many_different_groups_are_closed_early(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert blocks == 4
+
+
+def test_bucketed_rows_are_grouped_where_they_are(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS block", "id")
+    with bucketed(rows, f"{run_dir(spark, 'bucketed')}/rows", "block") as table:
+        counts = table.groupBy("block").count()
+        assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+        assert {r["count"] for r in counts.collect()} == {14, 15}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
