@@ -10,6 +10,8 @@ take their places in the planned sequences.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm import tokens
-from botwatch.session import run_dir
+from botwatch.session import run_dir, stored
 
 CAPACITY = 1024
 
@@ -33,28 +35,34 @@ def token_pieces(docs: DataFrame, rank_path: str, end_token: int, capacity: int
                  keep_ids: bool = False) -> DataFrame:
     """Each document's tokens, then ``end_token``, in pieces of at most ``capacity``.
 
-    Columns: ``key, piece, start, length, ids_crc32, part`` and, with
+    Columns: ``key, piece, start, length, ids_crc32, nth, part`` and, with
     ``keep_ids``, ``ids``.  A null text counts as empty: its one piece holds
-    the end token.  ``part`` numbers the task that made the piece.
+    the end token.  ``part`` numbers the task that made the piece, and
+    ``nth`` the pieces of the same length that it made, from 0.
     """
     rank_file = docs.sparkSession.sparkContext.broadcast(tokens.read_file(rank_path))
     end = np.array([end_token], dtype="<u4").tobytes()
-    shape = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint, ids: binary>>"
+    shape = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint, nth: bigint, ids: binary>>"
 
     @F.pandas_udf(shape)
-    def pieces(texts: pd.Series) -> pd.Series:
-        encode = tokens.encoder(rank_file.value, special).encode
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode, made = tokens.encoder(rank_file.value, special).encode, Counter()
+
+        def number(length: int) -> int:
+            made[length] += 1
+            return made[length] - 1
 
         def of(text: str) -> list[dict]:
             ids = encode(text) + end
             cuts = [(start, length, ids[4 * start:4 * (start + length)])
                     for start, length in cut_points(len(ids) // 4, capacity)]
             return [{"piece": i, "start": start, "length": length, "ids_crc32": zlib.crc32(part),
-                     "ids": part if keep_ids else None} for i, (start, length, part) in enumerate(cuts)]
+                     "nth": number(length), "ids": part if keep_ids else None} for i, (start, length, part) in enumerate(cuts)]
 
-        return texts.map(of)
+        for texts in batches:
+            yield texts.map(of)
 
-    fields = ["piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
+    fields = ["piece", "start", "length", "ids_crc32", "nth", *["ids"] * keep_ids]
     return (docs.select(F.col(key), F.explode(pieces(F.coalesce(F.col(text), F.lit("")))).alias("__piece"))
             .select(key, *(F.col(f"__piece.{f}").alias(f) for f in fields), F.spark_partition_id().alias("part")))
 
@@ -124,16 +132,16 @@ def _places(plan: list[tuple[list[int], int]]) -> pd.DataFrame:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Place ``pieces`` into as few sequences as best-two-fit finds.
 
-    Needs ``length`` (1 to ``capacity``) and ``part``, the number of the
-    task that made the piece; every other column is carried along.  Adds
+    Needs ``length`` (1 to ``capacity``), ``part`` and ``nth`` as
+    ``token_pieces`` gives them; every other column is carried along.  Adds
     ``sequence_id`` and ``offset``: pieces of a sequence follow each other
     without gaps from 0.  The pieces are written to the shared folder
-    first, so that counting and placing see the same rows.
+    first, so that counting and placing see the same rows.  They are placed
+    where they lie: only the counts are shuffled.
     """
     spark = pieces.sparkSession
     folder = run_dir(spark, "pack")
-    pieces.write.parquet(folder)
-    pieces = spark.read.schema(pieces.schema).parquet(folder)
+    pieces = stored(pieces, f"{folder}/pieces")
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("__n"))
     counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("__n").alias("n")).collect()}
     places = spark.sparkContext.broadcast(_places(fillings(counts, capacity)))
@@ -141,10 +149,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # Number the pieces of each length: those of earlier tasks come first.
     earlier = (Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     before = by_part.select("length", "part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
-    others = sorted(c for c in pieces.columns if c not in ("length", "part", "ids"))
-    inside = Window.partitionBy("length", "part").orderBy(*others)
-    ranked = (pieces.withColumn("__row", F.row_number().over(inside) - 1).join(before, ["length", "part"])
-              .withColumn("__rank", F.col("__row") + F.col("__before")))
+    # Written first, the counts have a known size; if they are few, Spark leaves the pieces where they are.
+    ranked = (pieces.join(stored(before, f"{folder}/before"), ["length", "part"])
+              .withColumn("__rank", F.col("nth") + F.col("__before")))
 
     @F.pandas_udf("struct<sequence_id: bigint, offset: bigint>")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -157,7 +164,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                              "offset": found["offset"].to_numpy()})
 
     return (ranked.withColumn("__place", place("length", "__rank"))
-            .select(*(c for c in pieces.columns if c != "part"), "__place.sequence_id", "__place.offset"))
+            .select(*(c for c in pieces.columns if c not in ("part", "nth")), "__place.sequence_id", "__place.offset"))
 
 
 def sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:

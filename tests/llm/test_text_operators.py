@@ -91,6 +91,13 @@ def test_packing_covers_every_document(spark, files):
     assert (whole.ids.map(len) == 4 * whole.n_tokens).all() and whole.n_tokens.sum() == rows.length.sum()
 
 
+def test_packing_moves_tokens_once(spark, files):
+    pieces = packing.token_pieces(docs(spark, ["a few words"] * 20), files[1], 2, capacity=32, keep_ids=True)
+    plan = packing.sequences(packing.pack(pieces, 32))._jdf.queryExecution().executedPlan().toString()
+    # Only the sequences are put together by a shuffle.
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_two_pieces_replace_the_shortest():
     # 6 + 3 leaves a gap of 1; 6 + 2 + 2 fills it.
     assert packing.fillings({6: 1, 3: 1, 2: 2}, 10)[0] == ([6, 2, 2], 1)
