@@ -11,6 +11,9 @@ matching pairs are found:
   common to many lines come last.  Lines that share a run in the first
   quarter are candidates if their lengths and the places of the run allow
   enough other runs in common.
+* Lines that differ only in runs of no other line match the same lines.  They
+  are compared as one, so that many copies of a line, each with a change of
+  its own in the same place, make no pairs with each other.
 * Candidates are verified on their full sets.
 
 Each step is written before the next begins, and what was shuffled for it is
@@ -76,8 +79,14 @@ def _by_rarity(runs: DataFrame) -> DataFrame:
             .select("id", "n", F.col("shared.run").alias("shared")))
 
 
-def _sets(lines: DataFrame, folder: str) -> DataFrame:
-    """``at, n, shared`` of the different lines that may match others, each at its first place."""
+def _kinds(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The different lines that may match others, and the kinds they fall into.
+
+    Lines of the same number of runs, of which the same ones occur in other
+    lines, match the same lines, so they are compared as one kind.  Gives
+    ``h, g, at, kind`` of each line, at its first place, and ``kind, n,
+    shared`` of each kind.
+    """
     runs = _runs(F.col("line")).alias("runs")
     # One aggregate over one struct: every use below reads the same shuffle.
     distinct = (lines.groupBy("h", "g").agg(F.min(F.struct("at", "line")).alias("first"))
@@ -86,30 +95,63 @@ def _sets(lines: DataFrame, folder: str) -> DataFrame:
     found = distinct.select("h", "g", "at").join(_candidates(distinct.select("at", runs)), "at").select("h", "g")
     # Short numbers stand for the lines in all rows about their runs.
     left = stored(distinct.join(found, ["h", "g"], "left_semi")
-                  .select(F.monotonically_increasing_id().alias("id"), "at", "line"), f"{folder}/left")
-    shared = stored(_by_rarity(left.select("id", runs)), f"{folder}/shared")
-    return stored(shared.join(left.select("id", "at"), "id").drop("id"), f"{folder}/sets")
+                  .select(F.monotonically_increasing_id().alias("id"), "h", "g", "at", "line"), f"{folder}/left")
+    shared = stored(_by_rarity(left.select("id", runs)).withColumn("kind", F.xxhash64("n", "shared")), f"{folder}/shared")
+    members = stored(shared.select("id", "kind").join(left.select("id", "h", "g", "at"), "id").drop("id"), f"{folder}/members")
+    return members, stored(shared.select("kind", "n", "shared").distinct(), f"{folder}/kinds")
+
+
+def _parities(runs: str) -> list[Column]:
+    """Four numbers whose 256 bits tell if an odd count of ``runs`` fell on each.
+
+    A run that only one of two sets has changes one bit, so the sets differ
+    in at least as many runs as these numbers do in bits.
+    """
+    bit = lambda run: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(run, 2).bitwiseAND(63).cast("int"))
+    return [F.aggregate(F.filter(runs, lambda run: run.bitwiseAND(3) == part), F.lit(0).cast("long"),
+                        lambda bits, run: bits.bitwiseXOR(bit(run))).alias(f"bits{part}") for part in range(4)]
 
 
-def _pairs(sets: DataFrame) -> DataFrame:
-    """``a, b``: all pairs of matching lines, ``a`` before ``b``."""
+def _pairs(kinds: DataFrame) -> DataFrame:
+    """``a, b``: all pairs of different kinds whose lines match, each once."""
     # Runs of no other line come before all shared ones.
-    alone = F.col("n") - F.size("shared")
-    first = (sets.select("at", "n", alone.alias("alone"), F.posexplode("shared").alias("i", "run"))
-             .select("at", "n", "run", (F.col("alone") + F.col("i")).alias("place"))
-             .where(F.col("place") <= F.floor(F.col("n") / 4)))
+    alone = (F.col("n") - F.size("shared")).alias("alone")
+    first = (kinds.select("kind", "n", alone, F.slice("shared", 1, F.floor(F.col("n") / 4).cast("int") + 1 - alone).alias("runs"),
+                          *_parities("shared"))
+             .select("*", F.posexplode("runs").alias("i", "run"))
+             .withColumn("place", F.col("alone") + F.col("i")).withColumn("before", F.slice("runs", 1, F.col("i"))).drop("runs", "i"))
     a, b = first.alias("a"), first.alias("b")
-    left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.at") < F.col("b.at"))
-                    & _enough(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"))
-                    & _enough(left, F.col("a.n"), F.col("b.n")))
-             .select(F.col("a.at").alias("a"), F.col("b.at").alias("b")).distinct())
-    side = lambda x: sets.select(F.col("at").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"runs_{x}"))
+    n_a, n_b = F.col("a.n"), F.col("b.n")
+    apart = F.col("a.alone") + F.col("b.alone")
+    for part in range(4):
+        apart += F.bit_count(F.col(f"a.bits{part}").bitwiseXOR(F.col(f"b.bits{part}")))
+    pairs = (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.kind") < F.col("b.kind"))
+                    & _enough(F.least(n_a - F.col("a.place"), n_b - F.col("b.place")), n_a, n_b)
+                    # With 3/7 of both sizes in common, at most 1/7 is not.
+                    & (7 * apart <= n_a + n_b)
+                    # Only the first run in common makes a pair.
+                    & ~F.arrays_overlap("a.before", "b.before"))
+             .select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b")))
+    side = lambda x: kinds.select(F.col("kind").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"runs_{x}"))
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(_enough(shared, F.col("n_a"), F.col("n_b"))).select("a", "b"))
 
 
+def _links(members: DataFrame, kinds: DataFrame, folder: str) -> DataFrame:
+    """``h, g, n_links, later`` of the lines that match others; ``later`` if one of those comes first."""
+    sizes = members.groupBy("kind").agg(F.count("*").alias("lines"), F.min("at").alias("first"))
+    pairs = stored(_pairs(kinds), f"{folder}/pairs")
+    both = pairs.select(F.col("a").alias("to"), F.col("b").alias("kind")).unionByName(
+        pairs.select(F.col("b").alias("to"), F.col("a").alias("kind")))
+    # Lines of one kind match each other if enough of their runs are shared ones.
+    within = kinds.where(_enough(F.size("shared"), F.col("n"), F.col("n"))).select(F.col("kind").alias("to"), "kind")
+    near = (both.unionByName(within).join(sizes, "kind").groupBy("to")
+            .agg((F.sum("lines") - F.max((F.col("kind") == F.col("to")).cast("int"))).alias("n_links"), F.min("first").alias("first")))
+    return (members.join(near.withColumnRenamed("to", "kind"), "kind").where("n_links > 0")
+            .select("h", "g", "n_links", (F.col("first") < F.col("at")).alias("later")))
+
+
 def match_lines(docs: DataFrame) -> DataFrame:
     """One row for each line with words, in ``docs`` with ``doc_id`` and ``text``.
 
@@ -121,13 +163,8 @@ def match_lines(docs: DataFrame) -> DataFrame:
     """
     spark, lines = docs.sparkSession, _lines(docs)
     with work_dir(spark, "line_sets") as work:
-        pairs = _pairs(_sets(lines, work))
-        links = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("at"), F.lit(False).alias("later")),
-                                                F.struct(F.col("b").alias("at"), F.lit(True).alias("later")))).alias("l"))
-                 .groupBy("l.at").agg(F.count("*").alias("n_links"), F.max("l.later").alias("later")))
-        links = stored(links, f"{run_dir(spark, 'line_dedup')}/links")
-    classes = (lines.groupBy("h", "g").agg(F.min("at").alias("class")).join(
-        links.withColumnRenamed("at", "class"), "class", "left"))
+        links = stored(_links(*_kinds(lines, work), work), f"{run_dir(spark, 'line_dedup')}/links")
+    classes = lines.groupBy("h", "g").agg(F.min("at").alias("class")).join(links, ["h", "g"], "left")
     return (lines.select("h", "g", "at").join(classes, ["h", "g"])
             .select("at.doc_id", "at.line_no", F.col("class.doc_id").alias("class_doc_id"),
                     F.col("class.line_no").alias("class_line_no"), F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -94,6 +94,17 @@ def test_line_matches(spark, texts):
         assert r.kept == (place == own and not any(b < own for b in links[own]))
 
 
+def test_copies_with_a_change_in_one_place_are_compared_as_one(spark, tmp_path):
+    base = [f"w{i}" for i in range(60)]
+    # Each copy has another word of its own in one of three places.
+    copies = [" ".join([*base[:at], f"x{i}", *base[at + 1:]]) for i, at in enumerate([0, 1, 59] * 20)]
+    docs = spark.createDataFrame(list(enumerate([" ".join(base), *copies])), DOCS)
+    members, kinds = line_dedup._kinds(line_dedup._lines(docs), str(tmp_path))
+    assert members.count() == 61 and line_dedup._pairs(kinds).count() == 6
+    rows = line_dedup.match_lines(docs).collect()
+    assert {r.n_links for r in rows} == {60} and [r.doc_id for r in rows if r.kept] == [0]
+
+
 def test_line_matches_free_the_disk(spark, texts):
     files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     tables = pathlib.Path(shared_dir(spark).removeprefix("file:")) / "runs"
