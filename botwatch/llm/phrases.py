Count rare pairs and triples by hash, not as text (op12_collocations)

Symptom: The phrase search shuffled more for each GB the larger the corpus was: 195 MB over 0.10 GB of texts, 1463 MB over 0.51 GB, a power of 1.25.
Evidence: Counting pairs of frequent words wrote 927 MB of that, 51 million rows of text, of which 73,100 were frequent. Longer phrases wrote 273 MB, also nearly all rare.
Fix: Pairs, then triples of frequent pairs, are counted by 32 bits of their hash. Only phrases whose pairs and triples pass are counted as text, in one more reading of the texts. Words are split and hashed with less work.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1196 -> 826 s, shuffle 1.47 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.82 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 14770 -> 7874 s, shuffle 18.94 -> 9.66 GB, spill 16.06 -> 5.48 GB, read 19.83 -> 25.87 GB, longest task 157 -> 64 s, peak JVM execution memory of a task 918 -> 705 MB; with hot keys, at 0.6 GB of input CPU 525 -> 424 s, shuffle 0.34 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.82 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 172 MB.

@@ -1,9 +1,11 @@
 """Phrases whose words belong together, found by growing them word by word.
 
-A phrase is no more frequent than its parts.  So texts are read three
-times: for words, for pairs of frequent words, and for longer phrases made
-of frequent pairs.  What is frequent goes to the tasks as a filter of fixed
-size, which may let others through but never loses one.
+A phrase is no more frequent than its parts.  So texts are read four times:
+for words, for pairs of frequent words, for triples of frequent pairs, and
+for phrases made of what was frequent.  Most pairs and triples are rare, so
+only hashes of them are counted, and phrases as text at the end.  What is
+frequent goes to the tasks as a filter of fixed size, which may let others
+through but never loses one.
 
 Scores are then settled best first.  A phrase that begins with P scores at
 most ``1000 * n / f(P)``, whatever follows.  Pairs are scored first.  After
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -25,35 +28,21 @@ from botwatch.session import run_dir
 
 LONGEST = 5
 
-# Blanks between words become spaces, and what ends a piece a line feed.
-_MARKS = bytes(0x20 if b == 0x09 else 0x0A if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
+# Whatever ends a piece becomes a full stop.
+_MARKS = bytes(b"."[0] if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
 # A filter has 2^27 bits, 16 MB, in blocks of 2^16.
 FILTER_BITS = 27
 BLOCK_BITS = 16
-# Hashes of words that each worker process remembers.
-REMEMBERED = 1_000_000
 
 
 def pieces(text: str) -> list[bytes]:
-    """The lower-case words of a text, with a line feed between its pieces."""
-    marked = text.encode().lower().translate(_MARKS).replace(b"\n", b" \n ")
-    return [word for word in marked.split(b" ") if word]
-
-
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _Hashes()
+    """The lower-case words of a text, with a full stop between its pieces."""
+    return text.encode().lower().translate(_MARKS).replace(b".", b" . ").split()
 
 
 def _hashes(found: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    return np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
 
 
 def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -61,20 +50,20 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def frequent_filter(phrases: DataFrame, size: int) -> np.ndarray:
-    """A filter that lets all ``phrases`` (column ``term``) of ``size`` words through."""
-    def place(batches):
-        for batch in batches:
-            hashes = [words.runs(_hashes(term.encode().split(b" ")), size)[0] for term in batch["term"]]
-            yield pd.DataFrame({"place": (np.array(hashes, np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)})
+def _places(hashes: np.ndarray) -> pd.DataFrame:
+    """The upper halves of 64-bit hashes, as signed numbers."""
+    return pd.DataFrame({"place": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)})
+
 
+def _filter(places: DataFrame) -> np.ndarray:
+    """A filter that lets all hashes through whose upper half is in ``places``."""
     def block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(2 ** BLOCK_BITS, np.uint8)
         bits[rows["place"].to_numpy() % 2 ** BLOCK_BITS] = 1
         return pd.DataFrame({"block": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    places = phrases.select("term").mapInPandas(place, "place bigint").distinct()
-    blocks = places.groupBy((F.shiftright("place", BLOCK_BITS)).alias("block")).applyInPandas(block, "block bigint, bits binary")
+    places = places.select(F.shiftrightunsigned("place", 32 - FILTER_BITS).alias("place")).distinct()
+    blocks = places.groupBy((F.shiftright("place", BLOCK_BITS)).alias("block")).applyInPandas(block, "block int, bits binary")
     bits = np.zeros(2 ** (FILTER_BITS - 3), np.uint8)
     length = 2 ** (BLOCK_BITS - 3)
     for row in blocks.collect():
@@ -82,6 +71,38 @@ def frequent_filter(phrases: DataFrame, size: int) -> np.ndarray:
     return bits
 
 
+def frequent_filter(phrases: DataFrame, size: int) -> np.ndarray:
+    """A filter that lets all ``phrases`` (column ``term``) of ``size`` words through."""
+    def place(batches):
+        for batch in batches:
+            hashes = [words.runs(_hashes(term.encode().split(b" ")), size)[0] for term in batch["term"]]
+            yield _places(np.array(hashes, np.uint64))
+
+    return _filter(phrases.select("term").mapInPandas(place, "place int"))
+
+
+def frequent_runs(docs: DataFrame, least: int, size: int, shorter: Broadcast) -> np.ndarray:
+    """A filter that lets all runs of ``size`` words through that occur ``least`` times.
+
+    ``shorter`` is the filter for runs of one word less.  Runs are counted
+    by half of their hash, in all languages together, so rare ones are never
+    shuffled as text.
+    """
+    def found(text: str) -> np.ndarray:
+        hashes = _hashes(pieces(text))
+        if len(hashes) < size:
+            return hashes[:0]
+        inside = _passes(shorter.value, words.runs(hashes, size - 1))
+        return words.runs(hashes, size)[inside[:-1] & inside[1:]]
+
+    def place(batches):
+        for batch in batches:
+            yield _places(np.concatenate([found(text) for text in batch["text"]]))
+
+    places = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(place, "place int")
+    return _filter(places.groupBy("place").count().where(F.col("count") >= least))
+
+
 def _add_words(text, counts, docs) -> None:
     counts.update(pieces(text))
 
@@ -89,30 +110,29 @@ def _add_words(text, counts, docs) -> None:
 def count_phrases(docs: DataFrame, least: int, stored) -> DataFrame:
     """All words and phrases that occur ``least`` times in their language: ``lang, term, n, size``."""
     context = docs.sparkSession.sparkContext
-    all_words = stored(tally(docs, ["lang"], _add_words).where(F.col("term") != "\n").drop("docs"), "words")
+    all_words = stored(tally(docs, ["lang"], _add_words).where(F.col("term") != ".").drop("docs"), "words")
     frequent_words = all_words.where(F.col("n") >= least)
     known = context.broadcast(frequent_filter(frequent_words, 1))
+    pairs = context.broadcast(frequent_runs(docs, least, 2, known))
+    triples = context.broadcast(frequent_runs(docs, least, 3, pairs))
 
-    def add_pairs(text, counts, docs) -> None:
-        found = pieces(text)
-        inside = _passes(known.value, words.runs(_hashes(found), 1)) & (np.array(found, object) != b"\n")
-        counts.update(found[i] + b" " + found[i + 1] for i in np.flatnonzero(inside[:-1] & inside[1:]).tolist())
-
-    pairs = stored(tally(docs, ["lang"], add_pairs).where(F.col("n") >= least).drop("docs"), "pairs")
-    paired = context.broadcast(frequent_filter(pairs, 2))
-
-    def add_longer(text, counts, docs) -> None:
+    def add_phrases(text, counts, docs) -> None:
         found = pieces(text)
+        if len(found) < 2:
+            return
+        hashes = _hashes(found)
+        paired = _passes(pairs.value, words.runs(hashes, 2))
+        counts.update([b" ".join(found[i:i + 2]) for i in np.flatnonzero(paired).tolist()])
         if len(found) < 3:
             return
-        grown = linked = _passes(paired.value, words.runs(_hashes(found), 2))
+        grown = linked = _passes(triples.value, words.runs(hashes, 3))
         for size in range(3, LONGEST + 1):
+            counts.update([b" ".join(found[i:i + size]) for i in np.flatnonzero(grown).tolist()])
             grown = grown[:-1] & linked[size - 2:]
-            counts.update(b" ".join(found[i:i + size]) for i in np.flatnonzero(grown).tolist())
 
-    longer = stored(tally(docs, ["lang"], add_longer).where((F.col("n") >= least) & ~F.contains("term", F.lit("\n")))
-                    .drop("docs"), "longer")
-    counted = frequent_words.unionByName(pairs).unionByName(longer)
+    phrases = stored(tally(docs, ["lang"], add_phrases).where((F.col("n") >= least) & ~F.contains("term", F.lit(".")))
+                     .drop("docs"), "several_words")
+    counted = frequent_words.unionByName(phrases)
     totals = all_words.groupBy("lang").agg(F.sum("n").alias("all_words"))
     return counted.withColumn("size", F.size(F.split("term", " "))), totals
 

@@ -106,6 +106,23 @@ def test_phrases_equal_brute_force(spark, texts, least, places):
     assert out == expected_phrases(texts, least, places)
 
 
+def test_rare_phrases_of_frequent_words_are_not_counted_as_text(spark, monkeypatch):
+    """Forty frequent words in ever new order, and one phrase that comes back."""
+    rng = random.Random(2)
+    rows = [(" ".join([*rng.sample([f"w{i}" for i in range(40)], 40), ".", "over and over again"]), "en", None) for _ in range(60)]
+    counted, count = [], phrases.tally
+
+    def tally(*given):
+        counted.append(count(*given))
+        return counted[-1]
+
+    monkeypatch.setattr(phrases, "tally", tally)
+    found = phrases.collocations(documents(spark, rows), 30).collect()
+    assert [row.phrase for row in found] == ["over and over again"]
+    several = {row.term for terms in counted for row in terms.where("term LIKE '% %'").collect()}
+    assert several == {"over and", "and over", "over again", "over and over", "and over again", "over and over again"}
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(documents(spark, [])).collect() == []
     assert phrases.collocations(documents(spark, [("a b", "en", None), (None, None, None)])).collect() == []
