Number visits on the totals themselves (address_visits)

Symptom: Splitting an archive of 0.06 GB (2.5 million events) into visits shuffled 177 MB.
Evidence: The plan read the archive twice and had 8 exchanges. Totals per address, ten minutes and category were made once for the ends of visits and again for the report, then both were shuffled once more to be joined.
Fix: Visits are numbered by a window over the totals, so there is no join. Everything after it stays with the address. The plan has one scan and 2 exchanges. A busy address still has at most one row per ten minutes and category.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 293 s, shuffle 1.96 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 273 -> 235 MB; at 6 GB of input CPU 1473 -> 787 s, shuffle 12.59 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.81 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 302 MB; with hot keys, at 1 GB of input CPU 411 -> 267 s, shuffle 1.78 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 226 -> 201 MB.

@@ -15,26 +15,27 @@ def visits(events: DataFrame, pause_seconds: int = 600) -> DataFrame:
     Neighbouring events of a visit are at most ``pause_seconds`` apart.
     All events of an address inside one epoch-aligned bucket of that length
     belong together, so events are totalled per address, bucket and
-    category first.  Only the buckets' ends are put in order per address; a
-    busy address has as many of them as a quiet one.  Output: ``ip,
-    visit_start, visit_end, events, requests, clicks, categories,
+    category first.  Only these totals are put in order per address; how many
+    an address has depends on the time it was active and on its categories,
+    not on how busy it was.  Events without an address or a time are left out.
+    Output: ``ip, visit_start, visit_end, events, requests, clicks, categories,
     entry_category, exit_category``.
     """
     t = F.col("event_seconds")
-    cells = (events.groupBy("ip", floor_to(t, pause_seconds).alias("bucket"), "category_id")
+    cells = (events.where(F.col("ip").isNotNull() & t.isNotNull())
+             .groupBy("ip", floor_to(t, pause_seconds).alias("bucket"), "category_id")
              .agg(F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("events"),
                   F.count("event_type").alias("requests"),
                   F.count_if(F.col("event_type") == CLICK).alias("clicks")))
-    ends = cells.groupBy("ip", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    order = Window.partitionBy("ip").orderBy("bucket")
-    starts = F.coalesce(F.col("first") - F.lag("last").over(order) > pause_seconds, F.lit(True))
-    visit = F.max(F.when(F.col("starts"), F.col("bucket"))).over(order)
-    numbered = ends.withColumn("starts", starts).select("ip", "bucket", visit.alias("visit"))
+    order = Window.partitionBy("ip").orderBy("first")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.coalesce(F.col("first") - F.max("last").over(before) > pause_seconds, F.lit(True))
+    visit = F.max(F.when(F.col("starts"), F.col("first"))).over(order)
 
     def edge(pick, moment: str):
         return pick(F.when(F.col("category_id").isNotNull(), F.struct(moment, "category_id")))["category_id"]
 
-    found = (cells.join(numbered, ["ip", "bucket"]).groupBy("ip", "visit", "category_id")
+    found = (cells.withColumn("starts", starts).withColumn("visit", visit).groupBy("ip", "visit", "category_id")
              .agg(F.min("first").alias("first"), F.max("last").alias("last"),
                   *(F.sum(c).alias(c) for c in ("events", "requests", "clicks")))
              .groupBy("ip", "visit")
