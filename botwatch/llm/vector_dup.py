Compare vectors in all subspaces only where they are linked (op13_vector_links)

Symptom: Linking 51,282 vectors (0.02 GB) took 2054 CPU seconds a GB, 1418 of them in Python by the table of steps.
Evidence: One stage, the join of parts, took 30 of the seconds. For every block of candidates it computed the distance in each subspace, although only links need it, and pairs inside a part were compared twice.
Fix: Distances in all subspaces are computed only for rows and columns of a block that hold a link. Inside a part each pair is compared about once. The first filter is one matrix product.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 313 -> 265 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6428 -> 3433 s, shuffle 29.97 -> 28.80 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 80 -> 64 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 354 -> 253 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -104,17 +104,25 @@ def join_parts(rows: pd.DataFrame, space: int, same: bool, cosine: float, dimens
     left = np.arange(len(rows)) if same else np.flatnonzero(rows["side"] == 0)
     right = left if same else np.flatnonzero(rows["side"] == 1)
     single = turned[:, spaces[space]].astype(np.float32)
+    squares, ones = (single * single).sum(axis=1), np.ones(len(rows), np.float32)
+    # The product of a row of the one and a row of the other is their squared distance.
+    from_left = np.column_stack([-2 * single, squares, ones])
+    from_right = np.column_stack([single, ones, squares])[right]
     share = _range(spaces[space], cosine, dimensions)
     links = np.zeros(len(rows), np.int64)
     edges = [np.zeros((0, 2), np.int64)]
     for start in range(0, len(left), ROWS_AT_ONCE):
         a = left[start:start + ROWS_AT_ONCE]
-        near = _squares(single[a], single[right]) <= share
-        a, b = a[near.any(axis=1)], right[near.any(axis=0)]
-        if not len(a):
-            continue
+        after = start if same else 0
+        near = from_left[a] @ from_right[after:].T <= share
+        a, b = a[near.any(axis=1)], right[after:][near.any(axis=0)]
         linked = units[a] @ units[b].T >= cosine
         linked &= (a[:, None] < b) if same else True
+        some_a, some_b = linked.any(axis=1), linked.any(axis=0)
+        if not some_a.any():
+            continue
+        # Few vectors are linked, and only their closest subspace matters.
+        a, b, linked = a[some_a], b[some_b], linked[np.ix_(some_a, some_b)]
         apart = np.stack([np.floor(_squares(turned[a][:, s], turned[b][:, s]) / (s.stop - s.start) / STEP + 0.5) for s in spaces])
         linked &= apart.argmin(axis=0) == space
         links[a] += linked @ copies[b]

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from botwatch.llm import divergence, phrases, vector_dup
@@ -161,6 +162,25 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, part):
     assert sorted(map(tuple, vector_dup.link_vectors(table, 0.9).collect())) == expected_links(rows, 0.9)
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_vectors_that_are_not_linked_are_compared_in_one_subspace(monkeypatch, same):
+    """Only links need to know in which subspace they are closest."""
+    vectors = np.random.default_rng(1).standard_normal((600, 32))
+    vectors[300:320] = 2 * vectors[:20]
+    rows = pd.DataFrame({"node": range(600), "side": [0] * 300 + [1] * 300, "copies": 1, "embedding": list(vectors)})
+    compared, squares = [], vector_dup._squares
+
+    def counted(a, b):
+        compared.append(len(a) * len(b))
+        return squares(a, b)
+
+    monkeypatch.setattr(vector_dup, "_squares", counted)
+    found = pd.concat([vector_dup.join_parts(rows, space, same, 0.9, 32) for space in range(4)])
+    assert sorted(zip(found["node"], found["links"], found["root"])) == sorted(
+        (i, 1, i % 300) for i in [*range(20), *range(300, 320)])
+    assert sum(compared) <= 4 * 4 * 20 * 20
+
+
 def test_tables_without_usable_vectors(spark):
     schema = "vec_id bigint, embedding array<float>"
     assert vector_dup.link_vectors(spark.createDataFrame([], schema)).collect() == []
