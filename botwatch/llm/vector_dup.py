Join vectors by hash before comparing them whole (op13_vector_links)

Symptom: After distances were made cheaper, giving each of 51,282 vectors its group still took 5 CPU seconds, more JVM time than any other stage.
Evidence: The last join sorts rows by their vectors. Spark rewrites a whole vector for each comparison, so that zeros of either sign are equal. The same join alone, on one core, took 10 to 12 s.
Fix: A hash of the vector is compared first, and the vector only where hashes are equal.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 313 -> 265 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6428 -> 3433 s, shuffle 29.97 -> 28.80 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 80 -> 64 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 354 -> 253 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -224,7 +224,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     known = grouped.join(smallest, "component").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    return (rows.join(known, "embedding", "left")
+    # Rows are sorted for this join, and numbers compare faster than whole vectors.
+    hashed = lambda frame: frame.withColumn("hash", F.xxhash64("embedding"))
+    return (hashed(rows).join(hashed(known), ["hash", "embedding"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

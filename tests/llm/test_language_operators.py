@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from botwatch.llm import divergence, phrases, vector_dup
+from botwatch.streaming import sinks
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, term string, n bigint"
 
@@ -181,6 +182,15 @@ def test_vectors_that_are_not_linked_are_compared_in_one_subspace(monkeypatch, s
     assert sum(compared) <= 4 * 4 * 20 * 20
 
 
+def test_vectors_are_joined_by_hash_first(spark):
+    """Zeros of either sign are equal, so these vectors are copies."""
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, 0.0]), (4, None)]
+    with sinks.query_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = vector_dup.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+        assert "SortMergeJoin [hash#" in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_tables_without_usable_vectors(spark):
     schema = "vec_id bigint, embedding array<float>"
     assert vector_dup.link_vectors(spark.createDataFrame([], schema)).collect() == []
