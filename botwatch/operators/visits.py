Keep tasks small when visits are numbered (address_visits)

Symptom: With fewer shuffles one task held up to 453 MB over 25 million events, 310 MB before that change.
Evidence: By Spark's event log, sorting and totalling now share a task, and Spark merged 60 partitions into 9.
Fix: Totals are dealt by address into the session's number of shuffle partitions, which are not merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 293 s, shuffle 1.96 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 273 -> 235 MB; at 6 GB of input CPU 1473 -> 787 s, shuffle 12.59 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.81 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 302 MB; with hot keys, at 1 GB of input CPU 411 -> 267 s, shuffle 1.78 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 226 -> 201 MB.

@@ -27,6 +27,8 @@ def visits(events: DataFrame, pause_seconds: int = 600) -> DataFrame:
              .agg(F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("events"),
                   F.count("event_type").alias("requests"),
                   F.count_if(F.col("event_type") == CLICK).alias("clicks")))
+    # All later steps share one task's memory, so a given number of tasks keeps small ones from being merged.
+    cells = cells.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ip")
     order = Window.partitionBy("ip").orderBy("first")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     starts = F.coalesce(F.col("first") - F.max("last").over(before) > pause_seconds, F.lit(True))
